@@ -32,3 +32,19 @@ def sum_raw(c: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))
+
+
+_SUM_OPERAND = T.DecimalType(37, 10)
+
+
+def money_minus(a: Column, b: Column) -> Column:
+    """a - b for summed money without losing the tenth place.
+
+    Adding two DECIMAL(38,10) values needs 39 digits, which Spark would fit by dropping a decimal place; totals stay
+    far below 10^27, so narrowing both sides to 37 digits first is exact.
+    """
+    return (a.cast(_SUM_OPERAND) - b.cast(_SUM_OPERAND)).cast(SUM_MONEY)
+
+
+def money_plus(a: Column, b: Column) -> Column:
+    return (a.cast(_SUM_OPERAND) + b.cast(_SUM_OPERAND)).cast(SUM_MONEY)

@@ -59,3 +59,14 @@ def aws_tag_from_key(c: Column) -> Column:
 def is_untagged(c: Column) -> Column:
     """True for NULL, empty, ``untagged`` and ``Unallocated`` cost centres."""
     return c.isNull() | c.isin(*UNTAGGED_VALUES)
+
+
+def tag_map_sql(column: str, mapping: Mapping[str, str] | None = None) -> str:
+    """The map as a SQL CASE over ``column``, for the reference SQL that tests the Spark plans."""
+    mapping = DEFAULT_TAG_MAP if mapping is None else mapping
+    whens = " ".join(f"WHEN {column} = {_sql_text(k)} THEN {_sql_text(v)}" for k, v in mapping.items())
+    return f"CASE {whens} ELSE {column} END"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"

@@ -157,3 +157,42 @@ def quarantine_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_bodies(distinct_responses(responses))
     groups = response_groups(parsed)
     return landing_rows(groups), problems(parsed, groups)
+
+
+# Reference SQL (DuckDB dialect) for the landed rows, over a view named aws_cost_responses: a day with a malformed
+# body or any refused group lands nothing.
+AWS_BILLING_SQL = """
+WITH responses AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS copy FROM aws_cost_responses)
+    WHERE copy = 1),
+parsed AS (
+    SELECT response_id, export_date, body,
+           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+    FROM responses),
+buckets AS (
+    SELECT export_date, unnest(json_extract(body, '$.ResultsByTime[*]')) AS bucket FROM parsed WHERE ok),
+groups AS (
+    SELECT export_date, unnest(json_extract(bucket, '$.Groups[*]')) AS grp FROM buckets),
+checked AS (
+    SELECT export_date,
+           CAST(json_extract(grp, '$.Keys') AS VARCHAR[]) AS keys,
+           json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') AS amount,
+           coalesce(json_array_length(grp, '$.Keys') = 3, false)
+             AND json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') IS NOT NULL
+             AND TRY_CAST(json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') AS DECIMAL(28,10)) IS NOT NULL
+             AS good
+    FROM groups),
+bad_days AS (
+    SELECT export_date FROM parsed WHERE NOT ok
+    UNION SELECT export_date FROM checked WHERE NOT good)
+SELECT export_date,
+       keys[1] AS service_name,
+       keys[2] AS linked_account_id,
+       CASE WHEN replace(keys[3], 'CostCenter$', '') = '' THEN 'untagged'
+            ELSE replace(keys[3], 'CostCenter$', '') END AS cost_center_tag,
+       CAST(amount AS DECIMAL(28,10)) AS line_item_unblended_cost,
+       'Usage' AS line_item_type,
+       keys[2] || '/' || keys[1] AS line_item_resource_id
+FROM checked
+WHERE good AND export_date NOT IN (SELECT export_date FROM bad_days)
+"""

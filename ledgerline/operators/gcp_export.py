@@ -43,3 +43,20 @@ def flatten_export(export: DataFrame, keep_currency: bool = False, label_key: st
     if keep_currency:
         cols.append(F.col("currency"))
     return export.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) for the flattened landing rows, over a view named gcp_billing_export.
+GCP_BILLING_SQL = """
+SELECT CAST(usage_start_time AS DATE) AS usage_start_date,
+       service.description AS service_description,
+       sku.description AS sku_description,
+       project.id AS project_id,
+       resource.name AS resource_name,
+       CAST(cost AS DECIMAL(28,10)) AS cost,
+       CAST(list_sum(list_transform(
+           list_filter(credits, lambda c: c.type = 'COMMITTED_USAGE_DISCOUNT' AND c.amount IS NOT NULL),
+           lambda c: c.amount)) AS DECIMAL(28,10)) AS credits_amount,
+       list_filter(labels, lambda l: l.key = 'cost-centre')[1].value AS label_cost_centre,
+       export_time
+FROM gcp_billing_export
+"""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import hours_between, usage_date, yyyymm
-from ledgerline.functions.money import RAW_SUM, SUM_MONEY, sum_raw
+from ledgerline.functions.money import RAW_SUM, SUM_MONEY, money_minus, sum_raw
 from ledgerline.functions.nested import all_credit_sum
+from ledgerline.operators.gcp_export import GCP_BILLING_SQL
 from ledgerline.operators.staging import keep_latest_with_losses
 
 LATE_HOURS = 72
@@ -122,7 +123,7 @@ def duplicate_report(gcp_landing: DataFrame) -> DataFrame:
     out = per_key.groupBy("usage_start_date").agg(
         F.sum("landed_rows").cast("long").alias("landed_rows"),
         F.sum(F.col("landed_rows") - 1).cast("long").alias("discarded_rows"),
-        F.sum(F.col("landed_cost") - F.col("cost")).cast(SUM_MONEY).alias("discarded_cost"),
+        F.sum(money_minus(F.col("landed_cost"), F.col("cost"))).cast(SUM_MONEY).alias("discarded_cost"),
     )
     return out.withColumn("first_of_month", F.dayofmonth("usage_start_date") == 1)
 
@@ -139,3 +140,78 @@ def late_row_alerts(export: DataFrame, late_hours: int = LATE_HOURS) -> DataFram
         "export_time",
         _delay_hours().alias("delay_hours"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named gcp_billing_export.
+_LATE = "export_time > usage_end_time + INTERVAL 72 HOUR"
+_DELAY_HOURS = "(epoch_us(export_time) - epoch_us(usage_end_time)) / 3600000000.0"
+_RUN_TIME = "CAST(CAST(usage_start_time AS DATE) + 1 AS TIMESTAMPTZ) + INTERVAL 6 HOUR"
+
+LATE_EXPORT_ROWS_SQL = f"""
+SELECT CAST(usage_start_time AS DATE) AS usage_date, count(*) AS rows,
+       count(*) FILTER (WHERE {_LATE}) AS late_rows,
+       coalesce(sum(cost) FILTER (WHERE {_LATE}), 0) AS late_cost,
+       max({_DELAY_HOURS}) AS max_delay_hours
+FROM gcp_billing_export GROUP BY 1
+"""
+
+DAYS_TO_RELOAD_SQL = f"""
+SELECT CAST(usage_start_time AS DATE) AS usage_date,
+       count(*) FILTER (WHERE export_time > {_RUN_TIME}) AS late_rows,
+       sum(cost) FILTER (WHERE export_time > {_RUN_TIME}) AS late_cost,
+       max(export_time) AS last_export_time
+FROM gcp_billing_export GROUP BY 1 HAVING count(*) FILTER (WHERE export_time > {_RUN_TIME}) > 0
+"""
+
+INVOICE_MONTH_MISMATCH_SQL = """
+SELECT strftime(usage_start_time, '%Y%m') AS usage_month, invoice.month AS invoice_month,
+       count(*) AS rows, sum(cost) AS cost
+FROM gcp_billing_export
+WHERE invoice.month IS DISTINCT FROM strftime(usage_start_time, '%Y%m')
+GROUP BY 1, 2
+"""
+
+CREDIT_BREAKDOWN_BY_TYPE_SQL = """
+SELECT usage_month, c.type AS credit_type, count(*) AS credits, sum(c.amount) AS amount
+FROM (SELECT strftime(usage_start_time, '%Y%m') AS usage_month, unnest(credits) AS c FROM gcp_billing_export)
+GROUP BY 1, 2
+"""
+
+PROJECT_MONTHLY_SPEND_SQL = """
+SELECT strftime(usage_start_time, '%Y%m') AS usage_month, project.id AS project_id, currency,
+       count(*) AS rows, sum(cost) AS cost,
+       sum(coalesce(list_sum(list_transform(list_filter(credits, lambda c: c.amount IS NOT NULL),
+                                            lambda c: c.amount)), 0)) AS credits
+FROM gcp_billing_export GROUP BY 1, 2, 3
+"""
+
+UNIT_COST_BY_SKU_SQL = """
+SELECT strftime(usage_start_time, '%Y%m') AS usage_month, service.description AS service_description,
+       sku.id AS sku_id, sku.description AS sku_description, usage.unit AS unit, currency,
+       sum(usage.amount) AS usage_amount, sum(cost) AS cost,
+       CASE WHEN sum(usage.amount) <> 0 THEN CAST(sum(cost) AS DOUBLE) / sum(usage.amount) END AS unit_cost
+FROM gcp_billing_export GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+LABEL_KEY_VARIANTS_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS rid, labels, cost FROM gcp_billing_export),
+elements AS (SELECT rid, cost, unnest(labels) AS l FROM numbered),
+variants AS (
+    SELECT rid, cost, l.key AS label_key FROM elements
+    WHERE l.key <> 'cost-centre' AND replace(lower(l.key), '_', '-') IN ('cost-centre', 'cost-center')),
+per_row AS (SELECT rid, label_key, count(*) AS n, any_value(cost) AS cost FROM variants GROUP BY 1, 2)
+SELECT label_key, sum(n) AS labels, count(*) AS rows, sum(cost) AS cost FROM per_row GROUP BY 1
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY usage_start_date, resource_name, service_description
+        ORDER BY export_time DESC NULLS LAST, cost DESC NULLS LAST, project_id DESC NULLS LAST,
+                 sku_description DESC NULLS LAST, credits_amount DESC NULLS LAST,
+                 label_cost_centre DESC NULLS LAST) AS rn
+    FROM ({GCP_BILLING_SQL}))
+SELECT usage_start_date, count(*) AS landed_rows, count(*) FILTER (WHERE rn > 1) AS discarded_rows,
+       coalesce(sum(cost) FILTER (WHERE rn > 1), 0) AS discarded_cost, day(usage_start_date) = 1 AS first_of_month
+FROM ranked GROUP BY 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, usage_date
-from ledgerline.functions.money import MONEY, RAW_SUM, sum_money
+from ledgerline.functions.money import MONEY, RAW_SUM, money_minus, sum_money
 from ledgerline.functions.tags import AWS_TAG_PREFIX, aws_tag_from_key, map_tag
 
 ITEM_COLUMNS = [
@@ -167,11 +167,57 @@ def responses_vs_line_items(aws_landing: DataFrame, groups: DataFrame) -> DataFr
         F.when(in_left, F.col("tag")).otherwise(F.col("r_tag")).alias("tag"),
         "response_amount",
         "line_items_amount",
-        (F.coalesce("response_amount", zero) - F.coalesce("line_items_amount", zero))
-        .cast("decimal(38,10)")
-        .alias("difference"),
+        money_minus(F.coalesce("response_amount", zero), F.coalesce("line_items_amount", zero)).alias("difference"),
         F.when(in_left & in_right, F.lit("both"))
         .when(in_left, F.lit("responses_only"))
         .otherwise(F.lit("line_items_only"))
         .alias("status"),
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named aws_line_items.
+CURRENT_LINE_ITEMS_SQL = """
+WITH versions AS (SELECT DISTINCT line_item_id, usage_start_time, linked_account_id, service_name, resource_id,
+                                  cost_center_tag, line_item_type, unblended_cost, currency_code, loaded_at
+                  FROM aws_line_items),
+ranked AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY line_item_id
+               ORDER BY loaded_at DESC NULLS LAST, unblended_cost DESC NULLS LAST,
+                        usage_start_time DESC NULLS LAST, linked_account_id DESC NULLS LAST,
+                        service_name DESC NULLS LAST, resource_id DESC NULLS LAST,
+                        cost_center_tag DESC NULLS LAST, line_item_type DESC NULLS LAST,
+                        currency_code DESC NULLS LAST) AS rn,
+           count(*) OVER (PARTITION BY line_item_id) AS versions
+    FROM versions)
+SELECT line_item_id, CAST(usage_start_time AS DATE) AS usage_date, usage_start_time, linked_account_id,
+       service_name, resource_id, cost_center_tag, line_item_type, unblended_cost, currency_code, loaded_at, versions
+FROM ranked WHERE rn = 1
+"""
+
+LINE_TYPE_SUMMARY_SQL = f"""
+SELECT usage_date, line_item_type, count(*) AS lines, sum(unblended_cost) AS cost,
+       coalesce(line_item_type NOT IN ('Credit', 'Refund'), false) AS kept
+FROM ({CURRENT_LINE_ITEMS_SQL}) GROUP BY 1, 2
+"""
+
+AWS_DAILY_COST_GROUPS_SQL = f"""
+SELECT usage_date, service_name, linked_account_id, 'CostCenter$' || coalesce(cost_center_tag, '') AS tag_key,
+       CAST(sum(unblended_cost) AS DECIMAL(28,10)) AS amount
+FROM ({CURRENT_LINE_ITEMS_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
+RESTATED_LINE_ITEMS_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM aws_line_items),
+ends AS (
+    SELECT line_item_id, loaded_at,
+           first_value(unblended_cost) OVER (PARTITION BY line_item_id ORDER BY loaded_at, unblended_cost)
+             AS first_cost,
+           first_value(unblended_cost) OVER (PARTITION BY line_item_id ORDER BY loaded_at DESC, unblended_cost DESC)
+             AS last_cost
+    FROM versions)
+SELECT line_item_id, count(*) AS versions, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       any_value(first_cost) AS first_cost, any_value(last_cost) AS last_cost,
+       any_value(last_cost) - any_value(first_cost) AS delta
+FROM ends GROUP BY 1 HAVING count(*) >= 2
+"""

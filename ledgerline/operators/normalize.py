@@ -159,3 +159,28 @@ def usd_by_day_and_currency(export: DataFrame, fx_rates: DataFrame) -> DataFrame
         to_usd(F.col("cost"), F.col("usd_rate")).alias("cost_usd"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) over views gcp_billing_export, fx_rates and cost_centre_registry.
+NORMALIZE_CURRENCY_SQL = """
+WITH rates AS (SELECT DISTINCT rate_date, currency, usd_rate FROM fx_rates),
+per_day AS (SELECT CAST(usage_start_time AS DATE) AS usage_date, currency, count(*) AS rows, sum(cost) AS cost
+            FROM gcp_billing_export GROUP BY 1, 2),
+rated AS (SELECT p.*, CASE WHEN p.currency = 'USD' THEN CAST(1 AS DECIMAL(14,8)) ELSE r.usd_rate END AS usd_rate
+          FROM per_day p LEFT JOIN rates r ON r.rate_date = p.usage_date AND r.currency = p.currency)
+SELECT usage_date, currency, rows, cost, usd_rate,
+       round(CAST(cost AS DECIMAL(23,6)) * usd_rate, 10) AS cost_usd
+FROM rated
+"""
+
+REGISTRY_CONFLICTS_SQL = """
+WITH per_tag AS (SELECT tag, count(*) AS entries, count(DISTINCT cost_centre) AS names
+                 FROM cost_centre_registry GROUP BY tag),
+spellings AS (SELECT lower(trim(tag)) AS folded, count(*) AS spellings FROM per_tag GROUP BY 1),
+judged AS (
+    SELECT tag, entries, names,
+           CASE WHEN names >= 2 THEN 'conflict' WHEN names = 0 THEN 'null_name' WHEN entries >= 2 THEN 'repeated'
+                WHEN spellings >= 2 THEN 'near_duplicate' END AS issue
+    FROM per_tag JOIN spellings ON spellings.folded = lower(trim(per_tag.tag)))
+SELECT * FROM judged WHERE issue IS NOT NULL
+"""

@@ -191,3 +191,29 @@ def check_row_growth(
     w = Window.orderBy("day")
     out = totals.withColumn("previous", F.lag("total").over(w))
     return out.withColumn("alert", F.coalesce(F.col("total") <= F.col("previous"), F.lit(False)))
+
+
+# Reference SQL (DuckDB dialect) over a view named run_audit, for the default days 2025-01-01 .. 2026-03-31.
+_AUDIT_DAYS = "SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2026-04-01', INTERVAL 1 DAY) t(d)"
+_DEADLINE = "CAST(day + 1 AS TIMESTAMPTZ) + INTERVAL '7 hours 30 minutes'"
+
+CHECK_SLA_SQL = f"""
+WITH days AS ({_AUDIT_DAYS}),
+firsts AS (SELECT run_date, min(completed_at) AS first_completed_at, count(*) AS runs FROM run_audit GROUP BY 1)
+SELECT day, first_completed_at, coalesce(runs, 0) AS runs,
+       CASE WHEN first_completed_at IS NULL THEN 'missing'
+            WHEN first_completed_at <= {_DEADLINE} THEN 'on_time' ELSE 'late' END AS verdict
+FROM days LEFT JOIN firsts ON firsts.run_date = days.day
+"""
+
+AUDIT_HISTORY_SUMMARY_SQL = f"""
+WITH days AS ({_AUDIT_DAYS}),
+per_day AS (SELECT run_date, count(*) AS runs, bool_or(status = 'warning') AS warned,
+                   min(completed_at) AS first_completed_at FROM run_audit GROUP BY 1),
+joined AS (SELECT * FROM days LEFT JOIN per_day ON per_day.run_date = days.day)
+SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(runs) AS days_run, coalesce(sum(runs), 0) AS runs,
+       coalesce(sum(runs), 0) - count(runs) AS reruns, count(*) FILTER (WHERE warned) AS warning_days,
+       count(*) FILTER (WHERE runs IS NULL) AS missing_days,
+       count(*) FILTER (WHERE first_completed_at > {_DEADLINE}) AS late_days
+FROM joined GROUP BY 1
+"""

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, month_start, months_ago
-from ledgerline.functions.money import SUM_MONEY, ratio, sum_money
+from ledgerline.functions.money import SUM_MONEY, money_minus, money_plus, ratio, sum_money
 from ledgerline.functions.tags import CANONICAL_NAMES, is_untagged
+from ledgerline.operators.staging import STG_BILLING_RAW_SQL
 
 SPEND_KEYS = ["date", "cloud_provider", "cost_centre", "service_name", "account_id"]
 DEFAULT_AS_OF = dt.date(2026, 4, 1)
@@ -76,7 +77,7 @@ def cross_cloud_pivot(spend: DataFrame) -> DataFrame:
         "cost_centre",
         "aws_cost",
         "gcp_cost",
-        (F.coalesce("aws_cost", zero) + F.coalesce("gcp_cost", zero)).cast(SUM_MONEY).alias("total"),
+        money_plus(F.coalesce("aws_cost", zero), F.coalesce("gcp_cost", zero)).alias("total"),
     )
 
 
@@ -134,7 +135,7 @@ def spend_day_over_day(spend: DataFrame) -> DataFrame:
     totals = cost_centre_totals(spend)
     w = _series_by_day(totals).rangeBetween(-1, -1)
     out = totals.withColumn("previous", F.max("total").over(w).cast(SUM_MONEY))
-    out = out.withColumn("change", (F.col("total") - F.col("previous")).cast(SUM_MONEY))
+    out = out.withColumn("change", money_minus(F.col("total"), F.col("previous")))
     return out.withColumn("pct_change", ratio(F.col("change"), F.col("previous")))
 
 
@@ -195,4 +196,132 @@ def month_to_date_spend(spend: DataFrame, day: str | dt.date = dt.date(2026, 3,
             F.coalesce(sum_money(F.when(in_prev, F.col("total_cost_usd"))), zero).alias("previous_cost"),
         )
     )
-    return out.withColumn("change", (F.col("mtd_cost") - F.col("previous_cost")).cast(SUM_MONEY))
+    return out.withColumn("change", money_minus(F.col("mtd_cost"), F.col("previous_cost")))
+
+
+# Reference SQL (DuckDB dialect) over views aws_cost_responses and gcp_billing_export, with the default as-of date
+# 2026-04-01 and 13 months, whose cutoff is 2025-03-01.
+DAILY_SPEND_SQL = f"""
+SELECT date, cloud_provider, cost_centre, service_name, account_id,
+       CAST(sum(cost_usd) AS DECIMAL(38,10)) AS total_cost_usd,
+       CAST(sum(committed_cost) AS DECIMAL(38,10)) AS committed_usd,
+       CAST(sum(on_demand_cost) AS DECIMAL(38,10)) AS on_demand_usd,
+       count(*) AS row_count
+FROM ({STG_BILLING_RAW_SQL}) WHERE date >= DATE '2025-03-01'
+GROUP BY date, cloud_provider, cost_centre, service_name, account_id
+"""
+
+_DS = f"daily_spend AS ({DAILY_SPEND_SQL})"
+_TOTALS = f"""{_DS},
+totals AS (SELECT date, cloud_provider, cost_centre, sum(total_cost_usd) AS total
+           FROM daily_spend GROUP BY date, cloud_provider, cost_centre)"""
+
+MONTHLY_SPEND_BY_COST_CENTRE_SQL = f"""
+WITH {_DS}
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, cloud_provider, cost_centre,
+       sum(total_cost_usd) AS total_cost_usd, sum(committed_usd) AS committed_usd,
+       sum(on_demand_usd) AS on_demand_usd, CAST(sum(row_count) AS BIGINT) AS row_count
+FROM daily_spend GROUP BY 1, 2, 3
+"""
+
+COMMITTED_DISCOUNT_SHARE_SQL = f"""
+WITH {_DS}, m AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, cloud_provider,
+           sum(total_cost_usd) AS total, coalesce(sum(committed_usd), 0) AS committed
+    FROM daily_spend GROUP BY 1, 2)
+SELECT month, cloud_provider, total, committed,
+       CASE WHEN total <> 0 THEN -CAST(committed AS DOUBLE) / CAST(total AS DOUBLE) END AS discount_share
+FROM m
+"""
+
+CROSS_CLOUD_PIVOT_SQL = f"""
+WITH {_DS}, m AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, cost_centre,
+           sum(total_cost_usd) FILTER (WHERE cloud_provider = 'AWS') AS aws_cost,
+           sum(total_cost_usd) FILTER (WHERE cloud_provider = 'GCP') AS gcp_cost
+    FROM daily_spend GROUP BY 1, 2)
+SELECT month, cost_centre, aws_cost, gcp_cost, coalesce(aws_cost, 0) + coalesce(gcp_cost, 0) AS total FROM m
+"""
+
+UNALLOCATED_SPEND_TREND_SQL = f"""
+WITH {_DS}, d AS (
+    SELECT date, cloud_provider, sum(total_cost_usd) AS total,
+           coalesce(sum(total_cost_usd) FILTER (
+               WHERE cost_centre IS NULL OR cost_centre IN ('', 'untagged', 'Unallocated')), 0) AS unallocated
+    FROM daily_spend GROUP BY 1, 2)
+SELECT date, cloud_provider, total, unallocated,
+       CASE WHEN total <> 0 THEN CAST(unallocated AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM d
+"""
+
+UNMAPPED_TAGS_REPORT_SQL = f"""
+WITH {_DS}
+SELECT cloud_provider, cost_centre, CAST(sum(row_count) AS BIGINT) AS rows, sum(total_cost_usd) AS cost
+FROM daily_spend
+WHERE cost_centre IS NULL OR cost_centre NOT IN ({", ".join("'" + n + "'" for n in CANONICAL_NAMES)}, 'untagged')
+GROUP BY 1, 2
+"""
+
+TOP_SERVICES_BY_MONTH_SQL = f"""
+WITH {_DS}, m AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, cloud_provider, service_name,
+           sum(total_cost_usd) AS cost
+    FROM daily_spend GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY month, cloud_provider ORDER BY cost DESC NULLS LAST) AS INTEGER)
+              AS cost_rank FROM m)
+SELECT * FROM r WHERE cost_rank <= 5
+"""
+
+TOP_ACCOUNTS_BY_MONTH_SQL = f"""
+WITH {_DS}, m AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, cloud_provider, account_id,
+           sum(total_cost_usd) AS cost
+    FROM daily_spend GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY month ORDER BY cost DESC NULLS LAST) AS INTEGER) AS cost_rank
+      FROM m)
+SELECT * FROM r WHERE cost_rank <= 10
+"""
+
+SPEND_DAY_OVER_DAY_SQL = f"""
+WITH {_TOTALS}
+SELECT t.date, t.cloud_provider, t.cost_centre, t.total, p.total AS previous, t.total - p.total AS change,
+       CASE WHEN p.total <> 0 THEN CAST(t.total - p.total AS DOUBLE) / CAST(p.total AS DOUBLE) END AS pct_change
+FROM totals t LEFT JOIN totals p
+  ON p.cloud_provider = t.cloud_provider AND p.cost_centre IS NOT DISTINCT FROM t.cost_centre
+ AND p.date = t.date - 1
+"""
+
+SPEND_ROLLING_7D_SQL = f"""
+WITH {_TOTALS}
+SELECT t.date, t.cloud_provider, t.cost_centre, sum(p.total) AS rolling_7d,
+       CAST(count(p.total) AS INTEGER) AS days_with_data
+FROM totals t JOIN totals p
+  ON p.cloud_provider = t.cloud_provider AND p.cost_centre IS NOT DISTINCT FROM t.cost_centre
+ AND p.date BETWEEN t.date - 6 AND t.date
+GROUP BY 1, 2, 3
+"""
+
+SPEND_ANOMALIES_ZSCORE_SQL = f"""
+WITH {_TOTALS}, s AS (
+    SELECT t.date, t.cloud_provider, t.cost_centre, CAST(any_value(t.total) AS DOUBLE) AS total,
+           count(p.total) AS n, avg(CAST(p.total AS DOUBLE)) AS mean, stddev_pop(CAST(p.total AS DOUBLE)) AS sd
+    FROM totals t JOIN totals p
+      ON p.cloud_provider = t.cloud_provider AND p.cost_centre IS NOT DISTINCT FROM t.cost_centre
+     AND p.date BETWEEN t.date - 28 AND t.date - 1
+    GROUP BY 1, 2, 3)
+SELECT date, cloud_provider, cost_centre, total, mean, sd, (total - mean) / sd AS z
+FROM s WHERE n >= 14 AND sd > 0 AND abs((total - mean) / sd) > 3
+"""
+
+MONTH_TO_DATE_SPEND_SQL = f"""
+WITH {_DS}, m AS (
+    SELECT cloud_provider, cost_centre,
+           coalesce(sum(total_cost_usd) FILTER (WHERE date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'), 0)
+             AS mtd_cost,
+           coalesce(sum(total_cost_usd) FILTER (WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-02-28'), 0)
+             AS previous_cost
+    FROM daily_spend
+    WHERE date BETWEEN DATE '2026-02-01' AND DATE '2026-03-31'
+    GROUP BY 1, 2)
+SELECT cloud_provider, cost_centre, mtd_cost, previous_cost, mtd_cost - previous_cost AS change FROM m
+"""

@@ -210,7 +210,7 @@ def daily_billing_run(
         stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
         candidate = spend.daily_spend(stg, p.as_of, p.months)
         folder = sinks.publish(candidate, wh.path("_candidates/daily_spend"), "date", ["cloud_provider", "cost_centre"])
-        written = spark.read.schema(tables.DAILY_SPEND).parquet(folder)
+        written = tables.read_table(spark, folder, tables.DAILY_SPEND)
         report = quality.column_tests(stg, written).collect()
         quality.raise_if_blocked(report)
         return folder.rsplit("/", 1)[1]

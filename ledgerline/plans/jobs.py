@@ -28,6 +28,7 @@ from ledgerline.operators import (
 )
 from ledgerline.plans import daily_run, inputs, line_item_store, sinks
 from ledgerline.session import new_work_dir, prepare
+from ledgerline.streaming import feeds
 from ledgerline.sources import tables
 from ledgerline.sources.tables import read_raw
 
@@ -105,7 +106,7 @@ def build_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     stg = inputs.stg_billing_raw(spark, root)
     candidate_root = wh.path("_candidates/daily_spend")
     folder = sinks.publish(spend.daily_spend(stg, AS_OF, MONTHS), candidate_root, "date", ["cloud_provider", "cost_centre"])
-    written = spark.read.schema(tables.DAILY_SPEND).parquet(folder)
+    written = tables.read_table(spark, folder, tables.DAILY_SPEND)
     quality.raise_if_blocked(quality.column_tests(stg, written).collect())
     fs, src = sinks._fs(spark, folder)
     dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.daily_spend}/{folder.rsplit('/', 1)[1]}")
@@ -420,3 +421,74 @@ def forecast_month_end_spend(spark: SparkSession, root: str) -> DataFrame:
 def spend_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     return models.spend_anomaly_model(_spend(spark, root))
 
+
+
+# Streams ---------------------------------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    work = new_work_dir(prepare(spark), name)
+    return work, f"{work}/_checkpoints"
+
+
+def stream_gcp_export_landing(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_gcp_export_landing")
+    feeds.land_gcp_export_stream(spark, tables.table_path(root, "gcp_billing_export"), f"{work}/gcp_billing", ckpt)
+    return tables.read_table(spark, f"{work}/gcp_billing", tables.GCP_BILLING)
+
+
+def stream_latest_export_upsert(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_latest_export_upsert")
+    feeds.latest_export_upsert_stream(spark, tables.table_path(root, "gcp_billing_export"), f"{work}/gcp_latest", ckpt)
+    return tables.read_table(spark, f"{work}/gcp_latest", tables.GCP_BILLING)
+
+
+def stream_gcp_daily_cost(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_gcp_daily_cost")
+    feeds.gcp_daily_cost_stream(spark, tables.table_path(root, "gcp_billing_export"), f"{work}/gcp_daily_cost", ckpt)
+    out = spark.read.parquet(f"{work}/gcp_daily_cost")
+    return out.select(*feeds.GCP_DAILY_KEYS, "rows", "cost", "credits_amount")
+
+
+def stream_aws_line_items_merge(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_aws_line_items_merge")
+    feeds.line_items_merge_stream(spark, tables.table_path(root, "aws_line_items"), f"{work}/line_items", ckpt)
+    return line_item_store.read_current(spark, f"{work}/line_items")
+
+
+def stream_late_row_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_late_row_alerts")
+    feeds.late_row_alerts_stream(spark, tables.table_path(root, "gcp_billing_export"), f"{work}/alerts", ckpt)
+    return spark.read.parquet(f"{work}/alerts")
+
+
+def stream_response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    work, ckpt = _stream_dirs(spark, "stream_response_quarantine")
+    feeds.response_quarantine_stream(spark, tables.table_path(root, "aws_cost_responses"), work, ckpt)
+    if not sinks.path_exists(spark, f"{work}/aws_response_errors"):
+        return quality_empty_problems(spark)
+    errors = spark.read.parquet(f"{work}/aws_response_errors")
+    return errors.select("response_id", "export_date", "bucket_index", "group_index", "reason")
+
+
+def quality_empty_problems(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "response_id bigint, export_date date, bucket_index int, group_index int, reason string"
+    )
+
+
+def stream_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds streamed into keyed landing tables (GCP with retraction of superseded exports), then measured."""
+    work, ckpt = _stream_dirs(spark, "stream_tag_coverage")
+    feeds.aws_landing_stream(spark, tables.table_path(root, "aws_cost_responses"), work, f"{ckpt}/aws")
+    feeds.latest_export_upsert_stream(
+        spark, tables.table_path(root, "gcp_billing_export"), f"{work}/gcp_latest", f"{ckpt}/gcp", map_tags=True
+    )
+    aws = (
+        tables.read_table(spark, f"{work}/aws_billing", tables.AWS_BILLING)
+        if sinks.path_exists(spark, f"{work}/aws_billing")
+        else tables.empty(spark, tables.AWS_BILLING)
+    )
+    gcp = tables.read_table(spark, f"{work}/gcp_latest", tables.GCP_BILLING)
+    stg = staging.union_providers(staging.stage_aws(aws), staging.stage_gcp_rows(gcp))
+    return coverage.tag_coverage(stg)

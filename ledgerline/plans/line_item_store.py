@@ -54,5 +54,5 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     _, current_path = _paths(root)
     if not sinks.path_exists(spark, current_path):
         return tables.empty(spark, tables.CURRENT_LINE_ITEMS)
-    df = spark.read.schema(tables.CURRENT_LINE_ITEMS).parquet(current_path)
+    df = tables.read_table(spark, current_path, tables.CURRENT_LINE_ITEMS)
     return df.select(*tables.CURRENT_LINE_ITEMS.fieldNames())

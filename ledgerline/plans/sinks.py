@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.dates import as_date, day_range
+from ledgerline.sources import tables
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +123,7 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType) -> Data
     folder = current_version(spark, root)
     if folder is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return tables.read_table(spark, folder, schema)
 
 
 def as_view(df: DataFrame, name: str) -> DataFrame:

@@ -143,8 +143,8 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan a table this library wrote, with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Scan a table this library wrote, with its declared schema and column order (partition columns included)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
