@@ -1,7 +1,8 @@
 """Learned views of billing data, trained and scored with joins and grouped aggregates.
 
-* ``infer_cost_centres``: a multinomial naive Bayes classifier over resource features (project, service, SKU,
-  billing account, other label pairs, name parts) that suggests a cost centre for resources never tagged.
+* ``infer_cost_centres``: a smoothed per-feature label model over resource features (project, service, SKU,
+  billing account, other label pairs, name parts) that suggests a cost centre for resources never tagged; its
+  smoothing is chosen on held-out training resources, so weak features fall back to the most common cost centre.
 * ``forecast_month_end``: month-end spend per cloud and cost centre from the month so far and a trailing run rate.
 * ``spend_anomaly_model``: a robust daily-spend baseline per cost centre, service and weekday (median and median
   absolute deviation) that scores every day.
@@ -67,60 +68,84 @@ def resource_features(export: DataFrame) -> DataFrame:
     )
 
 
-def fit_naive_bayes(train_features: DataFrame, train_labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of the model: (feature, label, n) and per label (label, docs, feature_total)."""
-    labelled = train_features.join(train_labels, "resource_id")
-    pair_counts = labelled.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("n"))
-    label_docs = train_labels.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-    label_feats = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("feature_total"))
-    return pair_counts, label_docs.join(label_feats, "label", "left").fillna(0, ["feature_total"])
+ALPHAS = (1.0, 10.0, 100.0, 1e9)
 
 
-def predict_naive_bayes(
-    features: DataFrame, pair_counts: DataFrame, label_stats: DataFrame, vocabulary: int
+def fit_counts(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The model's counts: (feature, label, n), (feature, nf) and the label prior (label, p)."""
+    labelled = features.join(labels, "resource_id")
+    pairs = labelled.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("n"))
+    totals = pairs.groupBy("feature").agg(F.sum("n").alias("nf"))
+    prior = labels.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
+    prior = prior.withColumn("p", F.col("docs") / F.sum("docs").over(Window.partitionBy())).select("label", "p")
+    return pairs, totals, prior
+
+
+def predict(
+    features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alpha: float
 ) -> DataFrame:
-    """Posterior arg-max per resource with Laplace smoothing; confidence is the winning posterior probability.
+    """Average over a resource's features of the smoothed label distribution (n(f, y) + alpha p(y)) / (n(f) + alpha).
 
-    score(r, y) = log P(y) + sum over r's features of log((n(f, y) + 1) / (N_y + V)); features unseen with y add the
-    smoothed floor, which is accounted for by |F_r| times the floor plus a correction for the matched pairs.
+    A feature never seen in training contributes the prior itself; a very large alpha reduces the model to the prior,
+    so weak evidence cannot push a prediction away from the most common cost centre.
     """
-    total_docs = label_stats.agg(F.sum("docs")).first()[0] or 1
-    stats = label_stats.select(
-        "label",
-        (F.log(F.col("docs")) - F.log(F.lit(float(total_docs)))).alias("log_prior"),
-        F.log(F.col("feature_total") + F.lit(float(vocabulary))).alias("log_denominator"),
-    )
     sizes = features.groupBy("resource_id").agg(F.count(F.lit(1)).alias("n_features"))
-    per_label = sizes.select("resource_id", "n_features", F.explode(F.array(*[F.lit(x) for x in CANONICAL_NAMES])).alias("label"))
-    per_label = per_label.join(stats, "label")
-    matched = (
-        features.join(pair_counts, "feature")
+    seen = features.join(totals, "feature").groupBy("resource_id").agg(
+        F.count(F.lit(1)).alias("n_seen"), F.sum(F.lit(alpha) / (F.col("nf") + F.lit(alpha))).alias("b")
+    )
+    evidence = (
+        features.join(totals, "feature")
+        .join(pairs, "feature")
         .groupBy("resource_id", "label")
-        .agg(F.sum(F.log(F.col("n") + F.lit(1.0))).alias("matched"))
+        .agg(F.sum(F.col("n") / (F.col("nf") + F.lit(alpha))).alias("a"))
     )
-    scored = per_label.join(matched, ["resource_id", "label"], "left").select(
+    labels = sizes.join(seen, "resource_id", "left").select(
         "resource_id",
-        "label",
-        (F.col("log_prior") + F.coalesce(F.col("matched"), F.lit(0.0)) - F.col("n_features") * F.col("log_denominator")).alias("score"),
+        "n_features",
+        F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
+        F.coalesce("b", F.lit(0.0)).alias("b"),
+        F.explode(F.array(*[F.lit(x) for x in CANONICAL_NAMES])).alias("label"),
     )
-    w = Window.partitionBy("resource_id")
-    probs = scored.withColumn("_m", F.max("score").over(w)).withColumn("_e", F.exp(F.col("score") - F.col("_m")))
-    probs = probs.withColumn("p", F.col("_e") / F.sum("_e").over(w))
-    best = probs.groupBy("resource_id").agg(F.max(F.struct("p", F.col("label"))).alias("_b"))
+    scored = labels.join(prior, "label", "left").join(evidence, ["resource_id", "label"], "left")
+    prob = (
+        F.coalesce("a", F.lit(0.0))
+        + F.coalesce("p", F.lit(0.0)) * (F.col("b") + F.col("n_features") - F.col("n_seen"))
+    ) / F.col("n_features")
+    best = scored.groupBy("resource_id").agg(F.max(F.struct(prob.alias("q"), F.col("label"))).alias("_b"))
     return best.select(
-        "resource_id", F.col("_b.label").alias("predicted_cost_centre"), F.col("_b.p").alias("confidence")
+        "resource_id", F.col("_b.label").alias("predicted_cost_centre"), F.col("_b.q").alias("confidence")
     )
 
 
+def accuracy(truth: DataFrame, predictions: DataFrame) -> float:
+    row = truth.join(predictions, "resource_id", "left").agg(
+        F.avg(F.coalesce((F.col("label") == F.col("predicted_cost_centre")), F.lit(False)).cast("double"))
+    ).first()
+    return float(row[0] or 0.0)
+
+
+def choose_alpha(features: DataFrame, labels: DataFrame) -> float:
+    """Pick the smoothing by accuracy on a fifth of the training resources held out by hash; ties prefer more."""
+    inner = F.pmod(F.xxhash64("resource_id", F.lit(7)), F.lit(5)) == 0
+    fit, check = labels.where(~inner), labels.where(inner)
+    pairs, totals, prior = fit_counts(features, fit)
+    targets = features.join(check, "resource_id", "left_semi")
+    scores = [(accuracy(check, predict(targets, pairs, totals, prior, a)), a) for a in ALPHAS]
+    return max(scores)[1]
+
+
+def train_and_predict(features: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+    alpha = choose_alpha(features, labels)
+    pairs, totals, prior = fit_counts(features, labels)
+    return predict(features.join(targets, "resource_id", "left_semi"), pairs, totals, prior, alpha)
+
+
 def infer_cost_centres(gcp_stg: DataFrame, export: DataFrame) -> DataFrame:
     """Suggest a cost centre for every resource that is never tagged, trained on every labelled resource."""
     labels = resource_labels(gcp_stg)
     feats = resource_features(export)
     train = labels.where("labelled").select("resource_id", "label")
-    pair_counts, label_stats = fit_naive_bayes(feats, train)
-    vocabulary = feats.select("feature").distinct().count()
-    targets = feats.join(labels.where("untagged").select("resource_id"), "resource_id", "left_semi")
-    return predict_naive_bayes(targets, pair_counts, label_stats, vocabulary)
+    return train_and_predict(feats, train, labels.where("untagged").select("resource_id"))
 
 
 def holdout_accuracy(gcp_stg: DataFrame, export: DataFrame) -> tuple[float, float]:
@@ -130,16 +155,10 @@ def holdout_accuracy(gcp_stg: DataFrame, export: DataFrame) -> tuple[float, floa
     bucket = F.pmod(F.xxhash64("resource_id"), F.lit(HOLDOUT_BUCKETS))
     train = labels.where(bucket < TRAIN_BUCKETS)
     test = labels.where(bucket >= TRAIN_BUCKETS)
-    pair_counts, label_stats = fit_naive_bayes(feats, train)
-    vocabulary = feats.select("feature").distinct().count()
-    preds = predict_naive_bayes(feats.join(test, "resource_id", "left_semi"), pair_counts, label_stats, vocabulary)
-    scored = test.join(preds, "resource_id", "left")
-    row = scored.agg(
-        F.avg((F.col("label") == F.col("predicted_cost_centre")).cast("double")).alias("acc"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
+    preds = train_and_predict(feats, train, test.select("resource_id"))
+    n = test.count()
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    return float(row["acc"] or 0.0), (majority / row["n"]) if row["n"] else 0.0
+    return accuracy(test, preds), (majority / n) if n else 0.0
 
 
 def forecast_month_end(spend: DataFrame, day: str | dt.date, trailing_days: int = 28) -> DataFrame:

@@ -26,28 +26,48 @@ def _paths(root: str) -> tuple[str, str]:
 
 
 def merge_line_items(spark: SparkSession, batch: DataFrame, root: str) -> dict | None:
-    """Upsert a batch of delivered line items; returns the day range rewritten, or None for an empty batch."""
+    """Upsert a batch of delivered line items; returns the days rewritten, or None for an empty batch.
+
+    A restatement can move a line to another usage day, so the days touched are the batch's days plus every day
+    that already holds a version of a line in the batch (found from a two-column scan of the versions table). Those
+    days are rewritten: versions gain the new distinct rows, and the current rows of the batch's lines are
+    recomputed from all their versions while other lines' current rows pass through.
+    """
     versions_path, current_path = _paths(root)
     new = batch.select(*ITEM_COLUMNS).withColumn("usage_date", usage_date(F.col("usage_start_time")))
-    bounds = new.agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    ids = new.select("line_item_id").distinct()
+    day_sets = new.select("usage_date")
+    has_store = sinks.path_exists(spark, versions_path)
+    if has_store:
+        stored_days = (
+            spark.read.schema(VERSIONS_SCHEMA).parquet(versions_path)
+            .select("line_item_id", "usage_date")
+            .join(ids, "line_item_id", "left_semi")
+            .select("usage_date")
+        )
+        day_sets = day_sets.unionByName(stored_days)
+    days = sorted(r[0] for r in day_sets.distinct().collect())
+    if not days:
         return None
-    lo, hi = bounds["lo"], bounds["hi"]
     merged = new
-    if sinks.path_exists(spark, versions_path):
-        touched = new.select("usage_date").distinct()
-        stored = (
-            spark.read.schema(VERSIONS_SCHEMA)
-            .parquet(versions_path)
-            .where((F.col("usage_date") >= F.lit(lo)) & (F.col("usage_date") <= F.lit(hi)))
-            .join(touched, "usage_date", "left_semi")
-        )
+    if has_store:
+        stored = tables.read_table(spark, versions_path, VERSIONS_SCHEMA).where(F.col("usage_date").isin(*days))
         merged = new.unionByName(stored.select(*new.columns))
     # Materialise before replacing the days the merge has just read.
     merged = merged.dropDuplicates(ITEM_COLUMNS).checkpoint(eager=True)
-    sinks.replace_days(merged, versions_path, "usage_date", (lo, hi), on_empty="keep")
-    sinks.replace_days(current_from_versions(merged), current_path, "usage_date", (lo, hi), on_empty="keep")
-    return {"first_day": lo.isoformat(), "last_day": hi.isoformat()}
+    sinks.replace_days(merged, versions_path, "usage_date", days, on_empty="keep")
+    fresh = current_from_versions(merged.join(ids, "line_item_id", "left_semi"))
+    current = fresh
+    if sinks.path_exists(spark, current_path):
+        kept = (
+            tables.read_table(spark, current_path, tables.CURRENT_LINE_ITEMS)
+            .where(F.col("usage_date").isin(*days))
+            .join(ids, "line_item_id", "left_anti")
+        )
+        current = kept.unionByName(fresh)
+    current = current.checkpoint(eager=True)
+    sinks.replace_days(current, current_path, "usage_date", days, on_empty="clear")
+    return {"days": [d.isoformat() for d in days]}
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

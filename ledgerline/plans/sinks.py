@@ -52,19 +52,25 @@ def replace_days(
     df: DataFrame,
     path: str,
     date_col: str,
-    days: tuple[str | dt.date, str | dt.date],
+    days: tuple[str | dt.date, str | dt.date] | list[dt.date],
     on_empty: str = "keep",
 ) -> dict:
-    """Replace the days in [first, last] that the batch has rows for; other days stay.
+    """Replace the processed days that the batch has rows for; other days stay.
 
-    ``on_empty`` decides a processed day without rows: ``keep`` leaves its earlier rows and warns, ``clear``
-    overwrites that one day folder with no rows. Returns {"written": [...], "empty": [...]} as ISO days.
+    ``days`` is a (first, last) range or an explicit list of days. ``on_empty`` decides a processed day without
+    rows: ``keep`` leaves its earlier rows and warns, ``clear`` overwrites that one day folder with no rows.
+    Returns {"written": [...], "empty": [...]} as ISO days.
     """
     if on_empty not in ("keep", "clear"):
         raise ValueError("on_empty must be 'keep' or 'clear'")
     spark = df.sparkSession
-    first, last = as_date(days[0]), as_date(days[1])
-    rows = df.where((F.col(date_col) >= F.lit(first)) & (F.col(date_col) <= F.lit(last)))
+    if isinstance(days, tuple):
+        first, last = as_date(days[0]), as_date(days[1])
+        processed = day_range(first, last)
+        rows = df.where((F.col(date_col) >= F.lit(first)) & (F.col(date_col) <= F.lit(last)))
+    else:
+        processed = sorted({as_date(d) for d in days})
+        rows = df.where(F.col(date_col).isin(*processed))
     seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
     rows = rows.observe(seen, F.collect_set(F.col(date_col)).alias("days"))
     (
@@ -74,7 +80,7 @@ def replace_days(
         .parquet(path)
     )
     written = {as_date(d) for d in (seen.get.get("days") or [])}
-    empty = [d for d in day_range(first, last) if d not in written]
+    empty = [d for d in processed if d not in written]
     if empty and on_empty == "keep":
         log.warning("no rows for %d day(s) of %s; earlier rows kept: %s", len(empty), path, empty[:10])
     if empty and on_empty == "clear":
