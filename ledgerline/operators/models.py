@@ -81,42 +81,55 @@ def fit_counts(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataF
     return pairs, totals, prior
 
 
-def predict(
-    features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alpha: float
+def predict_all(
+    features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alphas: tuple[float, ...]
 ) -> DataFrame:
-    """Average over a resource's features of the smoothed label distribution (n(f, y) + alpha p(y)) / (n(f) + alpha).
+    """Predictions for several smoothing strengths at once, keyed by ``alpha``.
 
-    A feature never seen in training contributes the prior itself; a very large alpha reduces the model to the prior,
-    so weak evidence cannot push a prediction away from the most common cost centre.
+    For each resource and label the score is the average over the resource's features of the smoothed label
+    distribution (n(f, y) + alpha p(y)) / (n(f) + alpha). A feature never seen in training contributes the prior
+    itself; a very large alpha reduces the model to the prior, so weak evidence cannot push a prediction away from
+    the most common cost centre. The alphas are a generated column, so one pass scores them all.
     """
+    alpha = F.col("alpha")
+    with_alpha = features.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
     sizes = features.groupBy("resource_id").agg(F.count(F.lit(1)).alias("n_features"))
-    seen = features.join(totals, "feature").groupBy("resource_id").agg(
-        F.count(F.lit(1)).alias("n_seen"), F.sum(F.lit(alpha) / (F.col("nf") + F.lit(alpha))).alias("b")
+    seen = with_alpha.join(totals, "feature").groupBy("resource_id", "alpha").agg(
+        F.count(F.lit(1)).alias("n_seen"), F.sum(alpha / (F.col("nf") + alpha)).alias("b")
     )
     evidence = (
-        features.join(totals, "feature")
+        with_alpha.join(totals, "feature")
         .join(pairs, "feature")
-        .groupBy("resource_id", "label")
-        .agg(F.sum(F.col("n") / (F.col("nf") + F.lit(alpha))).alias("a"))
+        .groupBy("resource_id", "alpha", "label")
+        .agg(F.sum(F.col("n") / (F.col("nf") + alpha)).alias("a"))
     )
-    labels = sizes.join(seen, "resource_id", "left").select(
+    grid = sizes.select(
         "resource_id",
         "n_features",
-        F.coalesce("n_seen", F.lit(0)).alias("n_seen"),
-        F.coalesce("b", F.lit(0.0)).alias("b"),
-        F.explode(F.array(*[F.lit(x) for x in CANONICAL_NAMES])).alias("label"),
+        F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"),
+    ).select("*", F.explode(F.array(*[F.lit(x) for x in CANONICAL_NAMES])).alias("label"))
+    scored = (
+        grid.join(seen, ["resource_id", "alpha"], "left")
+        .join(prior, "label", "left")
+        .join(evidence, ["resource_id", "alpha", "label"], "left")
     )
-    scored = labels.join(prior, "label", "left").join(evidence, ["resource_id", "label"], "left")
+    n_seen, b = F.coalesce("n_seen", F.lit(0)), F.coalesce("b", F.lit(0.0))
     prob = (
-        F.coalesce("a", F.lit(0.0))
-        + F.coalesce("p", F.lit(0.0)) * (F.col("b") + F.col("n_features") - F.col("n_seen"))
+        F.coalesce("a", F.lit(0.0)) + F.coalesce("p", F.lit(0.0)) * (b + F.col("n_features") - n_seen)
     ) / F.col("n_features")
-    best = scored.groupBy("resource_id").agg(F.max(F.struct(prob.alias("q"), F.col("label"))).alias("_b"))
+    best = scored.groupBy("resource_id", "alpha").agg(F.max(F.struct(prob.alias("q"), F.col("label"))).alias("_b"))
     return best.select(
-        "resource_id", F.col("_b.label").alias("predicted_cost_centre"), F.col("_b.q").alias("confidence")
+        "resource_id",
+        "alpha",
+        F.col("_b.label").alias("predicted_cost_centre"),
+        F.col("_b.q").alias("confidence"),
     )
 
 
+def predict(features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alpha: float) -> DataFrame:
+    return predict_all(features, pairs, totals, prior, (alpha,)).drop("alpha")
+
+
 def accuracy(truth: DataFrame, predictions: DataFrame) -> float:
     row = truth.join(predictions, "resource_id", "left").agg(
         F.avg(F.coalesce((F.col("label") == F.col("predicted_cost_centre")), F.lit(False)).cast("double"))
@@ -130,11 +143,16 @@ def choose_alpha(features: DataFrame, labels: DataFrame) -> float:
     fit, check = labels.where(~inner), labels.where(inner)
     pairs, totals, prior = fit_counts(features, fit)
     targets = features.join(check, "resource_id", "left_semi")
-    scores = [(accuracy(check, predict(targets, pairs, totals, prior, a)), a) for a in ALPHAS]
-    return max(scores)[1]
+    preds = predict_all(targets, pairs, totals, prior, ALPHAS)
+    hits = check.join(preds, "resource_id").groupBy("alpha").agg(
+        F.sum((F.col("label") == F.col("predicted_cost_centre")).cast("long")).alias("hits")
+    )
+    best = hits.orderBy(F.col("hits").desc(), F.col("alpha").desc()).first()
+    return float(best["alpha"]) if best is not None else ALPHAS[-1]
 
 
 def train_and_predict(features: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
+    features = features.persist()
     alpha = choose_alpha(features, labels)
     pairs, totals, prior = fit_counts(features, labels)
     return predict(features.join(targets, "resource_id", "left_semi"), pairs, totals, prior, alpha)
@@ -142,7 +160,7 @@ def train_and_predict(features: DataFrame, labels: DataFrame, targets: DataFrame
 
 def infer_cost_centres(gcp_stg: DataFrame, export: DataFrame) -> DataFrame:
     """Suggest a cost centre for every resource that is never tagged, trained on every labelled resource."""
-    labels = resource_labels(gcp_stg)
+    labels = resource_labels(gcp_stg).persist()
     feats = resource_features(export)
     train = labels.where("labelled").select("resource_id", "label")
     return train_and_predict(feats, train, labels.where("untagged").select("resource_id"))

@@ -77,6 +77,9 @@ class RunParams:
     minimums: dict[str, int] = field(default_factory=lambda: dict(quality.DEFAULT_MINIMUMS))
     pipeline: str = quality.DEFAULT_PIPELINE
 
+    def __post_init__(self) -> None:
+        self.first_day, self.last_day, self.as_of = (as_date(d) for d in (self.first_day, self.last_day, self.as_of))
+
     def key(self) -> str:
         text = json.dumps(
             [str(self.first_day), str(self.last_day), str(self.as_of), self.months,
