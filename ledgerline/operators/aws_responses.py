@@ -196,3 +196,67 @@ SELECT export_date,
 FROM checked
 WHERE good AND export_date NOT IN (SELECT export_date FROM bad_days)
 """
+
+
+def flag_provisional(responses: DataFrame, final_hour: int = 33) -> DataFrame:
+    """Per distinct response: fetched before the day's data was final (09:00 UTC the next day), and whether every
+    response of its day was. The per-day verdict is an aggregate joined back, one row per day."""
+    distinct = distinct_responses(responses)
+    final_at = F.col("export_date").cast("timestamp") + F.make_interval(hours=F.lit(final_hour))
+    flagged = distinct.select(
+        "response_id", "export_date", "fetched_at", (F.col("fetched_at") < final_at).alias("is_provisional")
+    )
+    per_day = flagged.groupBy("export_date").agg(F.bool_and("is_provisional").alias("day_needs_reload"))
+    return flagged.join(per_day, "export_date").select(
+        "response_id", "export_date", "fetched_at", "is_provisional", "day_needs_reload"
+    )
+
+
+FLAG_PROVISIONAL_SQL = """
+WITH responses AS (SELECT DISTINCT response_id, export_date, fetched_at FROM aws_cost_responses),
+flagged AS (SELECT *, fetched_at < CAST(export_date AS TIMESTAMPTZ) + INTERVAL 33 HOUR AS is_provisional
+            FROM responses)
+SELECT response_id, export_date, fetched_at, is_provisional,
+       bool_and(is_provisional) OVER (PARTITION BY export_date) AS day_needs_reload
+FROM flagged
+"""
+
+# Problems with 0-based positions: a malformed body, or the first failing check of a group.
+QUARANTINE_SQL = """
+WITH responses AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS copy FROM aws_cost_responses)
+    WHERE copy = 1),
+parsed AS (
+    SELECT response_id, export_date, body,
+           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+    FROM responses),
+buckets AS (
+    SELECT response_id, export_date, body,
+           unnest(range(CAST(coalesce(json_array_length(body, '$.ResultsByTime'), 0) AS BIGINT))) AS bucket_index
+    FROM parsed WHERE ok),
+groups AS (
+    SELECT response_id, export_date, bucket_index,
+           json_extract(body, '$.ResultsByTime[' || bucket_index || ']') AS bucket
+    FROM buckets),
+items AS (
+    SELECT response_id, export_date, bucket_index, bucket,
+           unnest(range(CAST(coalesce(json_array_length(bucket, '$.Groups'), 0) AS BIGINT))) AS group_index
+    FROM groups),
+checked AS (
+    SELECT response_id, export_date, CAST(bucket_index AS INTEGER) AS bucket_index,
+           CAST(group_index AS INTEGER) AS group_index,
+           json_extract(bucket, '$.Groups[' || group_index || ']') AS grp
+    FROM items)
+SELECT response_id, export_date, NULL::INTEGER AS bucket_index, NULL::INTEGER AS group_index,
+       'malformed_body' AS reason
+FROM parsed WHERE NOT ok
+UNION ALL
+SELECT response_id, export_date, bucket_index, group_index,
+       CASE WHEN coalesce(json_array_length(grp, '$.Keys') <> 3, true) THEN 'bad_keys'
+            WHEN json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') IS NULL THEN 'missing_amount'
+            ELSE 'bad_amount' END AS reason
+FROM checked
+WHERE coalesce(json_array_length(grp, '$.Keys') <> 3, true)
+   OR json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') IS NULL
+   OR TRY_CAST(json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') AS DECIMAL(28,10)) IS NULL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import SUM_MONEY, ratio, sum_money
 from ledgerline.functions.tags import is_untagged
+from ledgerline.operators.staging import STG_BILLING_RAW_SQL
 
 
 def tag_coverage(stg: DataFrame) -> DataFrame:
@@ -43,3 +44,23 @@ def tag_coverage(stg: DataFrame) -> DataFrame:
         ratio(F.col("untagged_rows"), F.col("rows")).alias("row_share"),
         ratio(F.col("untagged_cost"), F.col("cost")).alias("cost_share"),
     )
+
+
+# Reference SQL (DuckDB dialect) over views aws_cost_responses and gcp_billing_export.
+TAG_COVERAGE_SQL = f"""
+WITH stg AS ({STG_BILLING_RAW_SQL}),
+flagged AS (SELECT *, cost_centre IS NULL OR cost_centre IN ('', 'untagged', 'Unallocated') AS untagged FROM stg),
+per AS (
+    SELECT cloud_provider,
+           count(DISTINCT resource_id) AS resources,
+           count(DISTINCT resource_id) FILTER (WHERE untagged) AS untagged_resources,
+           count(*) AS rows, count(*) FILTER (WHERE untagged) AS untagged_rows,
+           CAST(sum(cost_usd) AS DECIMAL(38,10)) AS cost,
+           CAST(coalesce(sum(cost_usd) FILTER (WHERE untagged), 0) AS DECIMAL(38,10)) AS untagged_cost
+    FROM flagged GROUP BY 1)
+SELECT *,
+       CASE WHEN resources <> 0 THEN untagged_resources / resources END AS resource_share,
+       CASE WHEN rows <> 0 THEN untagged_rows / rows END AS row_share,
+       CASE WHEN cost <> 0 THEN CAST(untagged_cost AS DOUBLE) / CAST(cost AS DOUBLE) END AS cost_share
+FROM per
+"""

@@ -46,8 +46,8 @@ def flatten_export(export: DataFrame, keep_currency: bool = False, label_key: st
 
 
 # Reference SQL (DuckDB dialect) for the flattened landing rows, over a view named gcp_billing_export.
-GCP_BILLING_SQL = """
-SELECT CAST(usage_start_time AS DATE) AS usage_start_date,
+GCP_BILLING_COLUMNS_SQL = """
+       CAST(usage_start_time AS DATE) AS usage_start_date,
        service.description AS service_description,
        sku.description AS sku_description,
        project.id AS project_id,
@@ -57,6 +57,8 @@ SELECT CAST(usage_start_time AS DATE) AS usage_start_date,
            list_filter(credits, lambda c: c.type = 'COMMITTED_USAGE_DISCOUNT' AND c.amount IS NOT NULL),
            lambda c: c.amount)) AS DECIMAL(28,10)) AS credits_amount,
        list_filter(labels, lambda l: l.key = 'cost-centre')[1].value AS label_cost_centre,
-       export_time
-FROM gcp_billing_export
-"""
+       export_time"""
+
+GCP_BILLING_SQL = f"SELECT {GCP_BILLING_COLUMNS_SQL}\nFROM gcp_billing_export"
+
+GCP_BILLING_WITH_CURRENCY_SQL = f"SELECT {GCP_BILLING_COLUMNS_SQL}, currency\nFROM gcp_billing_export"

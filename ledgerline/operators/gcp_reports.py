@@ -215,3 +215,15 @@ SELECT usage_start_date, count(*) AS landed_rows, count(*) FILTER (WHERE rn > 1)
        coalesce(sum(cost) FILTER (WHERE rn > 1), 0) AS discarded_cost, day(usage_start_date) = 1 AS first_of_month
 FROM ranked GROUP BY 1
 """
+
+LATE_ROW_ALERTS_SQL = f"""
+SELECT usage_start_time, project.id AS project_id, resource.name AS resource_name,
+       service.description AS service_description, cost, export_time, {_DELAY_HOURS} AS delay_hours
+FROM gcp_billing_export WHERE {_LATE}
+"""
+
+GCP_DAILY_COST_SQL = f"""
+SELECT usage_start_date, project_id, service_description, label_cost_centre, count(*) AS rows,
+       CAST(sum(cost) AS DECIMAL(38,10)) AS cost, CAST(sum(credits_amount) AS DECIMAL(38,10)) AS credits_amount
+FROM ({GCP_BILLING_SQL}) GROUP BY 1, 2, 3, 4
+"""

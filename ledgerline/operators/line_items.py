@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, usage_date
 from ledgerline.functions.money import MONEY, RAW_SUM, money_minus, sum_money
-from ledgerline.functions.tags import AWS_TAG_PREFIX, aws_tag_from_key, map_tag
+from ledgerline.functions.tags import AWS_TAG_PREFIX, aws_tag_from_key, map_tag, tag_map_sql
+from ledgerline.operators.aws_responses import AWS_BILLING_SQL
 
 ITEM_COLUMNS = [
     "line_item_id",
@@ -221,3 +222,37 @@ SELECT line_item_id, count(*) AS versions, min(loaded_at) AS first_loaded_at, ma
        any_value(last_cost) - any_value(first_cost) AS delta
 FROM ends GROUP BY 1 HAVING count(*) >= 2
 """
+
+RESPONSES_VS_LINE_ITEMS_SQL = f"""
+WITH resp AS (
+    SELECT export_date AS day, service_name, linked_account_id, cost_center_tag AS tag,
+           CAST(sum(line_item_unblended_cost) AS DECIMAL(38,10)) AS response_amount
+    FROM ({AWS_BILLING_SQL}) GROUP BY 1, 2, 3, 4),
+items AS (
+    SELECT usage_date AS day, service_name, linked_account_id,
+           CASE WHEN replace(tag_key, 'CostCenter$', '') = '' THEN 'untagged'
+                ELSE replace(tag_key, 'CostCenter$', '') END AS tag,
+           CAST(sum(amount) AS DECIMAL(38,10)) AS line_items_amount
+    FROM ({AWS_DAILY_COST_GROUPS_SQL}) GROUP BY 1, 2, 3, 4)
+SELECT coalesce(r.day, i.day) AS day,
+       CASE WHEN r.day IS NOT NULL THEN r.service_name ELSE i.service_name END AS service_name,
+       CASE WHEN r.day IS NOT NULL THEN r.linked_account_id ELSE i.linked_account_id END AS linked_account_id,
+       CASE WHEN r.day IS NOT NULL THEN r.tag ELSE i.tag END AS tag,
+       r.response_amount, i.line_items_amount,
+       coalesce(r.response_amount, 0) - coalesce(i.line_items_amount, 0) AS difference,
+       CASE WHEN r.day IS NOT NULL AND i.day IS NOT NULL THEN 'both'
+            WHEN r.day IS NOT NULL THEN 'responses_only' ELSE 'line_items_only' END AS status
+FROM resp r FULL OUTER JOIN items i
+  ON r.day = i.day AND r.service_name IS NOT DISTINCT FROM i.service_name
+ AND r.linked_account_id IS NOT DISTINCT FROM i.linked_account_id AND r.tag IS NOT DISTINCT FROM i.tag
+"""
+
+# Current lines as staging rows, for daily spend built from line items.
+AWS_STAGED_FROM_LINE_ITEMS_SQL = f"""
+SELECT usage_date AS date, 'AWS' AS cloud_provider,
+       {tag_map_sql("CASE WHEN cost_center_tag IS NULL OR cost_center_tag = '' THEN 'untagged' ELSE cost_center_tag END")}
+         AS cost_centre,
+       service_name, CAST(unblended_cost AS DECIMAL(28,10)) AS cost_usd, CAST(0 AS DECIMAL(28,10)) AS committed_cost,
+       CAST(unblended_cost AS DECIMAL(28,10)) AS on_demand_cost, resource_id, linked_account_id AS account_id
+FROM ({CURRENT_LINE_ITEMS_SQL}) WHERE line_item_type NOT IN ('Credit', 'Refund')
+"""

@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.tags import map_tag
+from ledgerline.functions.tags import map_tag, tag_map_sql
+from ledgerline.operators.aws_responses import AWS_BILLING_SQL
+from ledgerline.operators.gcp_export import GCP_BILLING_SQL
 
 AWS_TAG = ("aws_billing", "cost_center_tag")
 GCP_TAG = ("gcp_billing", "label_cost_centre")
@@ -184,3 +186,25 @@ judged AS (
     FROM per_tag JOIN spellings ON spellings.folded = lower(trim(per_tag.tag)))
 SELECT * FROM judged WHERE issue IS NOT NULL
 """
+
+_LANDING_TAGS_SQL = f"""
+SELECT 'aws_billing' AS table_name, cost_center_tag AS original_tag, count(*) AS rows
+FROM ({AWS_BILLING_SQL}) GROUP BY 2
+UNION ALL
+SELECT 'gcp_billing' AS table_name, label_cost_centre AS original_tag, count(*) AS rows
+FROM ({GCP_BILLING_SQL}) GROUP BY 2
+"""
+
+TAG_CHANGE_REPORT_SQL = f"""
+SELECT table_name, original_tag, {tag_map_sql('original_tag')} AS normalized_tag, rows FROM ({_LANDING_TAGS_SQL})
+"""
+
+REGISTRY_MAPPING_SQL = f"""
+WITH registry AS (
+    SELECT tag, min(cost_centre) AS cost_centre, count(DISTINCT cost_centre) AS names
+    FROM cost_centre_registry WHERE cost_centre IS NOT NULL GROUP BY tag)
+SELECT t.table_name, t.original_tag,
+       CASE WHEN r.names = 1 THEN r.cost_centre ELSE t.original_tag END AS mapped_tag,
+       coalesce(r.names = 1, false) AS is_mapped, t.rows
+FROM ({_LANDING_TAGS_SQL}) t LEFT JOIN registry r ON r.tag = t.original_tag
+"""

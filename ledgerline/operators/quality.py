@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, day_sequence, months_ago
+from ledgerline.operators.aws_responses import AWS_BILLING_SQL
+from ledgerline.operators.gcp_export import GCP_BILLING_SQL
+from ledgerline.operators.spend import DAILY_SPEND_SQL
+from ledgerline.operators.staging import STG_BILLING_RAW_SQL
 
 ACCEPTED_PROVIDERS = ["AWS", "GCP"]
 DEFAULT_MINIMUMS = {"aws_billing": 500, "gcp_billing": 200}
@@ -217,3 +221,45 @@ SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(runs) AS days_run,
        count(*) FILTER (WHERE first_completed_at > {_DEADLINE}) AS late_days
 FROM joined GROUP BY 1
 """
+
+LANDING_ROW_COUNTS_SQL = f"""
+WITH days AS ({_AUDIT_DAYS}),
+aws AS (SELECT export_date AS day, count(*) AS n FROM ({AWS_BILLING_SQL}) GROUP BY 1),
+gcp AS (SELECT usage_start_date AS day, count(*) AS n FROM ({GCP_BILLING_SQL}) GROUP BY 1),
+counts AS (
+    SELECT d.day, 'aws_billing' AS table_name, coalesce(aws.n, 0) AS rows, 500 AS minimum
+    FROM days d LEFT JOIN aws USING (day)
+    UNION ALL
+    SELECT d.day, 'gcp_billing' AS table_name, coalesce(gcp.n, 0) AS rows, 200 AS minimum
+    FROM days d LEFT JOIN gcp USING (day))
+SELECT day, table_name, rows, minimum, rows < minimum AS below_minimum FROM counts
+"""
+
+COLUMN_TESTS_SQL = f"""
+WITH stg AS ({STG_BILLING_RAW_SQL}),
+spend AS ({DAILY_SPEND_SQL}),
+tests AS (
+    SELECT 'stg_billing_raw' AS table_name, 'date' AS column_name, 'not_null' AS "check",
+           count(*) FILTER (WHERE date IS NULL) AS failures FROM stg
+    UNION ALL SELECT 'stg_billing_raw', 'cloud_provider', 'not_null', count(*) FILTER (WHERE cloud_provider IS NULL)
+    FROM stg
+    UNION ALL SELECT 'stg_billing_raw', 'cloud_provider', 'accepted_values',
+           count(*) FILTER (WHERE cloud_provider NOT IN ('AWS', 'GCP')) FROM stg
+    UNION ALL SELECT 'stg_billing_raw', 'cost_usd', 'not_null', count(*) FILTER (WHERE cost_usd IS NULL) FROM stg
+    UNION ALL SELECT 'daily_spend', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL) FROM spend)
+SELECT *, failures = 0 AS passed, bool_or(failures > 0) OVER () AS blocked FROM tests
+"""
+
+CHECK_ROW_GROWTH_SQL = f"""
+WITH groups AS (
+    SELECT DISTINCT date, cloud_provider, cost_centre, service_name, account_id FROM ({STG_BILLING_RAW_SQL})),
+per_date AS (SELECT date, count(*) AS n FROM groups GROUP BY 1),
+days AS ({_AUDIT_DAYS}),
+totals AS (
+    SELECT d.day, coalesce(sum(p.n), 0) AS total
+    FROM days d LEFT JOIN per_date p ON p.date BETWEEN CAST(d.day - INTERVAL 13 MONTH AS DATE) AND d.day
+    GROUP BY 1)
+SELECT day, total, lag(total) OVER (ORDER BY day) AS previous,
+       coalesce(total <= lag(total) OVER (ORDER BY day), false) AS alert
+FROM totals
+"""

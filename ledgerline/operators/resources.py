@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import sum_money
+from ledgerline.operators.staging import GCP_STAGED_SQL, STG_BILLING_RAW_SQL
 
 
 def resource_daily_cost(stg: DataFrame) -> DataFrame:
@@ -122,3 +123,35 @@ def merge_tag_history(history: DataFrame, new_days: DataFrame) -> DataFrame:
         (F.col("_run") == F.max("_run").over(last)).alias("is_current"),
     )
     return untouched.unionByName(reopened)
+
+
+# Reference SQL (DuckDB dialect) over views aws_cost_responses and gcp_billing_export.
+RESOURCE_DAILY_COST_SQL = f"""
+SELECT date, cloud_provider, resource_id, count(*) AS rows,
+       CAST(sum(cost_usd) AS DECIMAL(38,10)) AS cost_usd, CAST(sum(on_demand_cost) AS DECIMAL(38,10)) AS on_demand_cost
+FROM ({STG_BILLING_RAW_SQL}) GROUP BY 1, 2, 3
+"""
+
+RESOURCE_FIRST_SEEN_SQL = f"""
+SELECT cloud_provider, resource_id, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS active_days, CAST(sum(cost_usd) AS DECIMAL(38,10)) AS cost_usd
+FROM ({STG_BILLING_RAW_SQL}) WHERE resource_id IS NOT NULL GROUP BY 1, 2
+"""
+
+RESOURCE_TAG_HISTORY_SQL = f"""
+WITH days AS (
+    SELECT resource_id, date, min(cost_centre) AS cost_centre
+    FROM ({GCP_STAGED_SQL}) WHERE resource_id IS NOT NULL GROUP BY 1, 2),
+marked AS (
+    SELECT *, CASE WHEN cost_centre IS DISTINCT FROM lag(cost_centre) OVER (PARTITION BY resource_id ORDER BY date)
+                   THEN 1 ELSE 0 END AS new_run
+    FROM days),
+runs AS (SELECT *, sum(new_run) OVER (PARTITION BY resource_id ORDER BY date) AS run FROM marked),
+versions AS (
+    SELECT resource_id, run, min(date) AS valid_from, max(date) AS valid_to, any_value(cost_centre) AS cost_centre,
+           count(*) AS days
+    FROM runs GROUP BY 1, 2)
+SELECT resource_id, valid_from, valid_to, cost_centre, days,
+       run = max(run) OVER (PARTITION BY resource_id) AS is_current
+FROM versions
+"""

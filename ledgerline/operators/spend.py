@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date, month_start, months_ago
 from ledgerline.functions.money import SUM_MONEY, money_minus, money_plus, ratio, sum_money
 from ledgerline.functions.tags import CANONICAL_NAMES, is_untagged
-from ledgerline.operators.staging import STG_BILLING_RAW_SQL
+from ledgerline.operators.line_items import AWS_STAGED_FROM_LINE_ITEMS_SQL
+from ledgerline.operators.staging import AWS_STAGED_SQL, GCP_KEPT_SQL, GCP_STAGED_SQL, STG_BILLING_RAW_SQL
 
 SPEND_KEYS = ["date", "cloud_provider", "cost_centre", "service_name", "account_id"]
 DEFAULT_AS_OF = dt.date(2026, 4, 1)
@@ -325,3 +326,39 @@ WITH {_DS}, m AS (
     GROUP BY 1, 2)
 SELECT cloud_provider, cost_centre, mtd_cost, previous_cost, mtd_cost - previous_cost AS change FROM m
 """
+
+_SPEND_GROUPING = """
+SELECT date, cloud_provider, cost_centre, service_name, account_id,
+       CAST(sum(cost_usd) AS DECIMAL(38,10)) AS total_cost_usd,
+       CAST(sum(committed_cost) AS DECIMAL(38,10)) AS committed_usd,
+       CAST(sum(on_demand_cost) AS DECIMAL(38,10)) AS on_demand_usd,
+       count(*) AS row_count"""
+
+DAILY_SPEND_FROM_LINE_ITEMS_SQL = f"""
+{_SPEND_GROUPING}
+FROM (SELECT * FROM ({AWS_STAGED_FROM_LINE_ITEMS_SQL}) UNION ALL SELECT * FROM ({GCP_STAGED_SQL}))
+WHERE date >= DATE '2025-03-01'
+GROUP BY date, cloud_provider, cost_centre, service_name, account_id
+"""
+
+DAILY_SPEND_IN_USD_SQL = f"""
+WITH rates AS (SELECT DISTINCT rate_date, currency, usd_rate FROM fx_rates),
+gcp AS (
+    SELECT usage_start_date AS date, 'GCP' AS cloud_provider, coalesce(label_cost_centre, 'untagged') AS cost_centre,
+           service_description AS service_name, cost, credits_amount,
+           CAST(cost - coalesce(credits_amount, 0) AS DECIMAL(28,10)) AS on_demand,
+           resource_name AS resource_id, project_id AS account_id,
+           CASE WHEN k.currency = 'USD' THEN CAST(1 AS DECIMAL(14,8)) ELSE r.usd_rate END AS rate
+    FROM ({GCP_KEPT_SQL}) k LEFT JOIN rates r ON r.rate_date = k.usage_start_date AND r.currency = k.currency),
+converted AS (
+    SELECT date, cloud_provider, cost_centre, service_name,
+           CAST(round(CAST(cost AS DECIMAL(23,6)) * rate, 10) AS DECIMAL(28,10)) AS cost_usd,
+           CAST(round(CAST(credits_amount AS DECIMAL(23,6)) * rate, 10) AS DECIMAL(28,10)) AS committed_cost,
+           CAST(round(CAST(on_demand AS DECIMAL(23,6)) * rate, 10) AS DECIMAL(28,10)) AS on_demand_cost,
+           resource_id, account_id, rate IS NULL AS unconverted
+    FROM gcp),
+rows AS (SELECT *, false AS unconverted FROM ({AWS_STAGED_SQL}) UNION ALL SELECT * FROM converted)
+{_SPEND_GROUPING}, count(*) FILTER (WHERE unconverted) AS unconverted_rows
+FROM rows WHERE date >= DATE '2025-03-01'
+GROUP BY date, cloud_provider, cost_centre, service_name, account_id
+"""

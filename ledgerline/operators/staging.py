@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import MONEY
 from ledgerline.functions.tags import tag_map_sql
 from ledgerline.operators.aws_responses import AWS_BILLING_SQL
-from ledgerline.operators.gcp_export import GCP_BILLING_SQL
+from ledgerline.operators.gcp_export import GCP_BILLING_SQL, GCP_BILLING_WITH_CURRENCY_SQL
 
 # The key of the keep-latest-export rule. It omits project, SKU and hour, so distinct charges that share it are
 # discarded along with the repeated exports it targets; duplicate_report measures that loss.
@@ -121,34 +121,38 @@ def build_staging(aws_landing: DataFrame, gcp_landing: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for staging, over views aws_cost_responses and gcp_billing_export.
-STG_BILLING_RAW_SQL = f"""
-WITH aws_billing AS ({AWS_BILLING_SQL}),
-gcp_billing AS ({GCP_BILLING_SQL}),
-aws AS (
-    SELECT export_date AS date, 'AWS' AS cloud_provider, {tag_map_sql('cost_center_tag')} AS cost_centre, service_name,
-           line_item_unblended_cost AS cost_usd, CAST(0 AS DECIMAL(28,10)) AS committed_cost,
-           line_item_unblended_cost AS on_demand_cost, line_item_resource_id AS resource_id,
-           linked_account_id AS account_id
-    FROM aws_billing WHERE line_item_type NOT IN ('Credit', 'Refund')),
-gcp_mapped AS (
-    SELECT * REPLACE ({tag_map_sql('label_cost_centre')} AS label_cost_centre) FROM gcp_billing),
-gcp_kept AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY usage_start_date, resource_name, service_description
-            ORDER BY export_time DESC NULLS LAST, cost DESC NULLS LAST, project_id DESC NULLS LAST,
-                     sku_description DESC NULLS LAST, credits_amount DESC NULLS LAST,
-                     label_cost_centre DESC NULLS LAST) AS rn
-        FROM gcp_mapped) WHERE rn = 1),
-gcp AS (
-    SELECT usage_start_date AS date, 'GCP' AS cloud_provider, coalesce(label_cost_centre, 'untagged') AS cost_centre,
-           service_description AS service_name, cost AS cost_usd, credits_amount AS committed_cost,
-           CAST(cost - coalesce(credits_amount, 0) AS DECIMAL(28,10)) AS on_demand_cost,
-           resource_name AS resource_id, project_id AS account_id
-    FROM gcp_kept)
-SELECT * FROM aws UNION ALL SELECT * FROM gcp
+_KEEP_LATEST_ORDER = """
+    PARTITION BY usage_start_date, resource_name, service_description
+    ORDER BY export_time DESC NULLS LAST, cost DESC NULLS LAST, project_id DESC NULLS LAST,
+             sku_description DESC NULLS LAST, credits_amount DESC NULLS LAST, label_cost_centre DESC NULLS LAST"""
+
+AWS_STAGED_SQL = f"""
+SELECT export_date AS date, 'AWS' AS cloud_provider, {tag_map_sql('cost_center_tag')} AS cost_centre, service_name,
+       line_item_unblended_cost AS cost_usd, CAST(0 AS DECIMAL(28,10)) AS committed_cost,
+       line_item_unblended_cost AS on_demand_cost, line_item_resource_id AS resource_id,
+       linked_account_id AS account_id
+FROM ({AWS_BILLING_SQL}) WHERE line_item_type NOT IN ('Credit', 'Refund')
 """
 
+# GCP rows kept by the keep-latest rule after tag mapping, with the billing currency carried along.
+GCP_KEPT_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER ({_KEEP_LATEST_ORDER}) AS rn
+    FROM (SELECT * REPLACE ({tag_map_sql('label_cost_centre')} AS label_cost_centre)
+          FROM ({GCP_BILLING_WITH_CURRENCY_SQL})))
+WHERE rn = 1
+"""
+
+GCP_STAGED_SQL = f"""
+SELECT usage_start_date AS date, 'GCP' AS cloud_provider, coalesce(label_cost_centre, 'untagged') AS cost_centre,
+       service_description AS service_name, cost AS cost_usd, credits_amount AS committed_cost,
+       CAST(cost - coalesce(credits_amount, 0) AS DECIMAL(28,10)) AS on_demand_cost,
+       resource_name AS resource_id, project_id AS account_id
+FROM ({GCP_KEPT_SQL})
+"""
+
+STG_BILLING_RAW_SQL = f"SELECT * FROM ({AWS_STAGED_SQL}) UNION ALL SELECT * FROM ({GCP_STAGED_SQL})"
+
 # Keep-latest rule alone, over raw landing rows.
 DEDUP_LATEST_EXPORT_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (

@@ -326,13 +326,7 @@ def quarantine_aws_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_provisional(spark: SparkSession, root: str) -> DataFrame:
     """Responses fetched before the provider's data for the day was final (09:00 UTC the next day)."""
-    responses = aws_responses.distinct_responses(read_raw(spark, root, "aws_cost_responses"))
-    final_at = F.col("export_date").cast("timestamp") + F.make_interval(hours=F.lit(33))
-    flagged = responses.select("response_id", "export_date", "fetched_at", (F.col("fetched_at") < final_at).alias("is_provisional"))
-    per_day = flagged.groupBy("export_date").agg(F.bool_and("is_provisional").alias("day_needs_reload"))
-    return flagged.join(per_day, "export_date").select(
-        "response_id", "export_date", "fetched_at", "is_provisional", "day_needs_reload"
-    )
+    return aws_responses.flag_provisional(read_raw(prepare(spark), root, "aws_cost_responses"))
 
 
 # Raw GCP export reports ------------------------------------------------------------------------------------------

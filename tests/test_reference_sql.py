@@ -4,7 +4,18 @@ import os
 
 import pytest
 
-from ledgerline.operators import aws_responses, gcp_export, gcp_reports, line_items, normalize, quality, spend, staging
+from ledgerline.operators import (
+    aws_responses,
+    coverage,
+    gcp_export,
+    gcp_reports,
+    line_items,
+    normalize,
+    quality,
+    resources,
+    spend,
+    staging,
+)
 from ledgerline.plans import jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -41,6 +52,22 @@ CASES = [
     (jobs.audit_history_summary, quality.AUDIT_HISTORY_SUMMARY_SQL),
     (jobs.normalize_currency, normalize.NORMALIZE_CURRENCY_SQL),
     (jobs.registry_conflicts, normalize.REGISTRY_CONFLICTS_SQL),
+    (jobs.normalize_landing_tags, normalize.TAG_CHANGE_REPORT_SQL),
+    (jobs.normalize_from_registry, normalize.REGISTRY_MAPPING_SQL),
+    (jobs.tag_coverage, coverage.TAG_COVERAGE_SQL),
+    (jobs.resource_daily_cost, resources.RESOURCE_DAILY_COST_SQL),
+    (jobs.resource_first_seen, resources.RESOURCE_FIRST_SEEN_SQL),
+    (jobs.resource_tag_history, resources.RESOURCE_TAG_HISTORY_SQL),
+    (jobs.landing_row_counts_by_day, quality.LANDING_ROW_COUNTS_SQL),
+    (jobs.run_column_tests, quality.COLUMN_TESTS_SQL),
+    (jobs.check_row_growth, quality.CHECK_ROW_GROWTH_SQL),
+    (jobs.flag_provisional, aws_responses.FLAG_PROVISIONAL_SQL),
+    (jobs.quarantine_aws_responses, aws_responses.QUARANTINE_SQL),
+    (jobs.aws_responses_vs_line_items, line_items.RESPONSES_VS_LINE_ITEMS_SQL),
+    (jobs.daily_spend_from_line_items, spend.DAILY_SPEND_FROM_LINE_ITEMS_SQL),
+    (jobs.daily_spend_in_usd, spend.DAILY_SPEND_IN_USD_SQL),
+    (jobs.stream_gcp_daily_cost, gcp_reports.GCP_DAILY_COST_SQL),
+    (jobs.stream_late_row_alerts, gcp_reports.LATE_ROW_ALERTS_SQL),
 ]
 
 
