@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.dates import as_date
 from ledgerline.operators import aws_responses, gcp_export, normalize, quality, spend, staging
@@ -30,6 +31,15 @@ from ledgerline.sources import tables
 
 log = logging.getLogger(__name__)
 
+REJECTED_DAYS = T.StructType(
+    [
+        T.StructField("export_date", T.DateType()),
+        T.StructField("reasons", T.StringType()),
+        T.StructField("problems", T.LongType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)
+
 STEPS = ["land_aws", "land_gcp", "normalize", "stage", "test", "publish", "audit"]
 
 
@@ -131,6 +141,10 @@ def land_aws_days(
         rows = normalize.apply_tag_map(rows, "cost_center_tag", p.mapping)
     result = sinks.replace_days(rows, wh.aws_billing, "export_date", (p.first_day, p.last_day), on_empty="keep")
     sinks.append(bad.withColumn("recorded_at", F.current_timestamp()), wh.rejected_days)
+    for row in tables.read_table(spark, wh.rejected_days, REJECTED_DAYS).where(
+        (F.col("export_date") >= F.lit(p.first_day)) & (F.col("export_date") <= F.lit(p.last_day))
+    ).select("export_date", "reasons").distinct().collect():
+        log.warning("AWS day %s rejected: %s", row["export_date"], row["reasons"])
     return result
 
 
