@@ -53,8 +53,10 @@ def merge_line_items(spark: SparkSession, batch: DataFrame, root: str) -> dict |
     if has_store:
         stored = tables.read_table(spark, versions_path, VERSIONS_SCHEMA).where(F.col("usage_date").isin(*days))
         merged = new.unionByName(stored.select(*new.columns))
-    # Materialise before replacing the days the merge has just read.
-    merged = merged.dropDuplicates(ITEM_COLUMNS).checkpoint(eager=True)
+    merged = merged.dropDuplicates(ITEM_COLUMNS)
+    if has_store:
+        # Materialise before replacing the days the merge has just read.
+        merged = merged.checkpoint(eager=True)
     sinks.replace_days(merged, versions_path, "usage_date", days, on_empty="keep")
     fresh = current_from_versions(merged.join(ids, "line_item_id", "left_semi"))
     current = fresh
@@ -64,8 +66,7 @@ def merge_line_items(spark: SparkSession, batch: DataFrame, root: str) -> dict |
             .where(F.col("usage_date").isin(*days))
             .join(ids, "line_item_id", "left_anti")
         )
-        current = kept.unionByName(fresh)
-    current = current.checkpoint(eager=True)
+        current = kept.unionByName(fresh).checkpoint(eager=True)
     sinks.replace_days(current, current_path, "usage_date", days, on_empty="clear")
     return {"days": [d.isoformat() for d in days]}
 
