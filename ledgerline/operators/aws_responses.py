@@ -51,10 +51,15 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the decoded body) and ``body_ok`` (valid JSON object of the documented shape)."""
+    """Add ``buckets`` (the decoded ResultsByTime, NULL for a refused body) and ``body_ok``.
+
+    Both come from one projection, so whole-stage codegen decodes each body once; nothing downstream filters on the
+    decoded struct itself, which would make the optimizer repeat the decoding inside the pushed-down filter.
+    """
     parsed = F.from_json(F.col("body"), BODY, JSON_OPTIONS)
-    return responses.withColumn("parsed", parsed).withColumn(
-        "body_ok", F.col("parsed").isNotNull() & F.col(f"parsed.{CORRUPT}").isNull()
+    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return responses.select(
+        "*", F.when(ok, parsed["ResultsByTime"]).alias("buckets"), ok.alias("body_ok")
     )
 
 
@@ -78,10 +83,10 @@ def response_groups(parsed: DataFrame) -> DataFrame:
 
     A body or bucket without the list gives nothing (generators, not outer generators). No shuffle.
     """
-    buckets = parsed.where("body_ok").select(
+    buckets = parsed.select(
         "response_id",
         "export_date",
-        F.posexplode(F.col("parsed.ResultsByTime")).alias("bucket_index", "bucket"),
+        F.posexplode(F.col("buckets")).alias("bucket_index", "bucket"),
     )
     groups = buckets.select(
         "response_id",
