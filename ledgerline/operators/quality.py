@@ -263,3 +263,19 @@ SELECT day, total, lag(total) OVER (ORDER BY day) AS previous,
        coalesce(total <= lag(total) OVER (ORDER BY day), false) AS alert
 FROM totals
 """
+
+# The audit rows without their clock column, which is the run's own time.
+AUDIT_ROWS_SQL = f"""
+WITH counts AS ({LANDING_ROW_COUNTS_SQL}),
+msgs AS (
+    SELECT day,
+           max(CASE WHEN table_name = 'aws_billing' AND below_minimum
+                    THEN 'aws_billing: only ' || rows || ' rows (expected ≥ ' || minimum || ')' END) AS aws,
+           max(CASE WHEN table_name = 'gcp_billing' AND below_minimum
+                    THEN 'gcp_billing: only ' || rows || ' rows (expected ≥ ' || minimum || ')' END) AS gcp
+    FROM counts GROUP BY day),
+joined AS (SELECT day, nullif(concat_ws('; ', aws, gcp), '') AS warnings FROM msgs)
+SELECT day AS run_date, 'cloud_spend_daily' AS pipeline,
+       CASE WHEN warnings IS NULL THEN 'success' ELSE 'warning' END AS status, warnings
+FROM joined
+"""

@@ -79,3 +79,12 @@ def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     columns, expected = duckdb_rows(root, sql)
     assert df.columns == columns
     assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_rows_match_reference_sql_apart_from_the_clock(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    df = jobs.check_row_counts_and_audit(spark, root).drop("completed_at")
+    columns, expected = duckdb_rows(root, quality.AUDIT_ROWS_SQL)
+    assert df.columns == columns
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
