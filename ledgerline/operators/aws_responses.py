@@ -172,7 +172,7 @@ WITH responses AS (
     WHERE copy = 1),
 parsed AS (
     SELECT response_id, export_date, body,
-           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
     FROM responses),
 buckets AS (
     SELECT export_date, unnest(json_extract(body, '$.ResultsByTime[*]')) AS bucket FROM parsed WHERE ok),
@@ -233,7 +233,7 @@ WITH responses AS (
     WHERE copy = 1),
 parsed AS (
     SELECT response_id, export_date, body,
-           coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok
     FROM responses),
 buckets AS (
     SELECT response_id, export_date, body,
