@@ -103,6 +103,37 @@ def project_monthly_spend(export: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_billing_account(export: DataFrame) -> DataFrame:
+    """Per billing account, invoice month and billing currency: what the export charges, to set against invoices.
+
+    Every exported row counts, as the provider bills it: rows, cost, credits of every type, net cost (cost plus the
+    negative credits), the usage days covered, and how many rows were used in an earlier month than invoiced.
+    The few output groups are reduced on each map task before the shuffle.
+    """
+    credits = all_credit_sum(F.col("credits"), RAW_SUM)
+    invoice_month = F.col("invoice.month")
+    out = export.groupBy("billing_account_id", invoice_month.alias("invoice_month"), "currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        sum_raw("cost").alias("cost"),
+        F.sum(F.coalesce(credits, F.lit(0).cast(RAW_SUM))).cast(RAW_SUM).alias("credits"),
+        F.min(usage_date(F.col("usage_start_time"))).alias("first_usage_date"),
+        F.max(usage_date(F.col("usage_start_time"))).alias("last_usage_date"),
+        F.count_if(yyyymm(F.col("usage_start_time")) < invoice_month).alias("rows_from_earlier_months"),
+    )
+    return out.select(
+        "billing_account_id",
+        "invoice_month",
+        "currency",
+        F.col("rows").cast("long"),
+        "cost",
+        "credits",
+        (F.col("cost") + F.col("credits")).cast(RAW_SUM).alias("net_cost"),
+        "first_usage_date",
+        "last_usage_date",
+        F.col("rows_from_earlier_months").cast("long"),
+    )
+
+
 def unit_cost_by_sku(export: DataFrame) -> DataFrame:
     out = export.groupBy(
         yyyymm(F.col("usage_start_time")).alias("usage_month"),
@@ -185,6 +216,20 @@ SELECT strftime(usage_start_time, '%Y%m') AS usage_month, project.id AS project_
 FROM gcp_billing_export GROUP BY 1, 2, 3
 """
 
+SPEND_BY_BILLING_ACCOUNT_SQL = """
+WITH per_group AS (
+    SELECT billing_account_id, invoice.month AS invoice_month, currency, count(*) AS rows, sum(cost) AS cost,
+           sum(coalesce(list_sum(list_transform(list_filter(credits, lambda c: c.amount IS NOT NULL),
+                                                lambda c: c.amount)), 0)) AS credits,
+           min(CAST(usage_start_time AS DATE)) AS first_usage_date,
+           max(CAST(usage_start_time AS DATE)) AS last_usage_date,
+           count(*) FILTER (WHERE strftime(usage_start_time, '%Y%m') < invoice.month) AS rows_from_earlier_months
+    FROM gcp_billing_export GROUP BY 1, 2, 3)
+SELECT billing_account_id, invoice_month, currency, rows, cost, credits, cost + credits AS net_cost,
+       first_usage_date, last_usage_date, rows_from_earlier_months
+FROM per_group
+"""
+
 UNIT_COST_BY_SKU_SQL = """
 SELECT strftime(usage_start_time, '%Y%m') AS usage_month, service.description AS service_description,
        sku.id AS sku_id, sku.description AS sku_description, usage.unit AS unit, currency,

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, usage_date
-from ledgerline.functions.money import MONEY, RAW_SUM, money_minus, sum_money
+from ledgerline.functions.money import MONEY, RAW_MONEY, RAW_SUM, money_minus, sum_money, sum_raw
 from ledgerline.functions.tags import AWS_TAG_PREFIX, aws_tag_from_key, map_tag, tag_map_sql
+from ledgerline.operators import normalize
 from ledgerline.operators.aws_responses import AWS_BILLING_SQL
 
 ITEM_COLUMNS = [
@@ -78,6 +79,94 @@ def restated_line_items(items: DataFrame) -> DataFrame:
     )
 
 
+def restatement_impact_by_day(items: DataFrame) -> DataFrame:
+    """Per usage day and currency: the cost as first loaded, the cost now, and the change restatements made.
+
+    Each line counts its first version (earliest load; on a tie the lowest in the version preference) on that
+    version's day, and its current version (the one the current-state table keeps) on that version's day; a
+    restatement may move a line to another day, which shows as a line moved out of one day and into another. One
+    aggregate per line gives both ends, and each line then emits two rows, so no join or second scan is needed.
+    """
+    versions = distinct_versions(items)
+    order = VERSION_ORDER + [c for c in ITEM_COLUMNS if c not in VERSION_ORDER and c != "line_item_id"]
+    version = F.struct(*[F.col(c) for c in order])
+    per_line = versions.groupBy("line_item_id").agg(
+        F.count(F.lit(1)).alias("versions"), F.min(version).alias("_first"), F.max(version).alias("_last")
+    )
+    first_day = usage_date(F.col("_first.usage_start_time"))
+    last_day = usage_date(F.col("_last.usage_start_time"))
+    moved = ~first_day.eqNullSafe(last_day)
+    zero = F.lit(0).cast(RAW_MONEY)
+
+    def end(day, currency, first_cost, current_cost, is_first, is_current, restated, moved_in, moved_out):
+        return F.struct(
+            day.alias("usage_date"),
+            currency.alias("currency_code"),
+            first_cost.alias("first_cost"),
+            current_cost.alias("current_cost"),
+            is_first.alias("is_first"),
+            is_current.alias("is_current"),
+            restated.alias("restated"),
+            moved_in.alias("moved_in"),
+            moved_out.alias("moved_out"),
+        )
+
+    yes, no = F.lit(1), F.lit(0)
+    ends = per_line.select(
+        F.inline(
+            F.array(
+                end(first_day, F.col("_first.currency_code"), F.col("_first.unblended_cost"), zero,
+                    yes, no, no, no, F.when(moved, yes).otherwise(no)),
+                end(last_day, F.col("_last.currency_code"), zero, F.col("_last.unblended_cost"),
+                    no, yes, F.when(F.col("versions") >= 2, yes).otherwise(no), F.when(moved, yes).otherwise(no), no),
+            )
+        )
+    )
+    out = ends.groupBy("usage_date", "currency_code").agg(
+        F.sum("is_first").alias("first_load_lines"),
+        sum_raw("first_cost").alias("first_load_cost"),
+        F.sum("is_current").alias("current_lines"),
+        sum_raw("current_cost").alias("current_cost"),
+        F.sum("restated").alias("restated_lines"),
+        F.sum("moved_in").alias("lines_moved_in"),
+        F.sum("moved_out").alias("lines_moved_out"),
+    )
+    return out.select(
+        "usage_date",
+        "currency_code",
+        F.col("first_load_lines").cast("long"),
+        "first_load_cost",
+        F.col("current_lines").cast("long"),
+        "current_cost",
+        (F.col("current_cost") - F.col("first_load_cost")).cast(RAW_SUM).alias("cost_change"),
+        F.col("restated_lines").cast("long"),
+        F.col("lines_moved_in").cast("long"),
+        F.col("lines_moved_out").cast("long"),
+    )
+
+
+def cost_in_usd(current_items: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per usage day, linked account, service and currency of current AWS lines: lines, cost, rate and USD cost.
+
+    Every line type counts, as in the cost API's daily groups. Lines are aggregated first, so the rate lookup meets
+    one row per group; USD lines take rate 1, and a missing rate leaves the USD cost NULL.
+    """
+    per_group = current_items.groupBy("usage_date", "linked_account_id", "service_name", "currency_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("unblended_cost").cast("decimal(28,6)").alias("cost")
+    )
+    rated = normalize.with_usd_rate(per_group, "usage_date", "currency_code", fx_rates)
+    return rated.select(
+        "usage_date",
+        "linked_account_id",
+        "service_name",
+        "currency_code",
+        F.col("lines").cast("long"),
+        "cost",
+        "usd_rate",
+        normalize.to_usd(F.col("cost"), F.col("usd_rate")).alias("cost_usd"),
+    )
+
+
 def line_type_summary(current: DataFrame) -> DataFrame:
     """Lines and cost per day and line type, with whether the credit and refund filter keeps the type."""
     out = current.groupBy("usage_date", "line_item_type").agg(
@@ -196,6 +285,60 @@ SELECT line_item_id, CAST(usage_start_time AS DATE) AS usage_date, usage_start_t
 FROM ranked WHERE rn = 1
 """
 
+# Spark orders structs with NULL below any value, so the first version sorts NULLS FIRST and the current one
+# NULLS LAST.
+RESTATEMENT_IMPACT_SQL = """
+WITH versions AS (SELECT DISTINCT line_item_id, usage_start_time, linked_account_id, service_name, resource_id,
+                                  cost_center_tag, line_item_type, unblended_cost, currency_code, loaded_at
+                  FROM aws_line_items),
+ranked AS (
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY line_item_id
+               ORDER BY loaded_at NULLS FIRST, unblended_cost NULLS FIRST, usage_start_time NULLS FIRST,
+                        linked_account_id NULLS FIRST, service_name NULLS FIRST, resource_id NULLS FIRST,
+                        cost_center_tag NULLS FIRST, line_item_type NULLS FIRST, currency_code NULLS FIRST) AS rn_first,
+           row_number() OVER (
+               PARTITION BY line_item_id
+               ORDER BY loaded_at DESC NULLS LAST, unblended_cost DESC NULLS LAST, usage_start_time DESC NULLS LAST,
+                        linked_account_id DESC NULLS LAST, service_name DESC NULLS LAST, resource_id DESC NULLS LAST,
+                        cost_center_tag DESC NULLS LAST, line_item_type DESC NULLS LAST,
+                        currency_code DESC NULLS LAST) AS rn_last,
+           count(*) OVER (PARTITION BY line_item_id) AS versions
+    FROM versions),
+first_v AS (SELECT line_item_id, CAST(usage_start_time AS DATE) AS d, currency_code, unblended_cost
+            FROM ranked WHERE rn_first = 1),
+last_v AS (SELECT line_item_id, CAST(usage_start_time AS DATE) AS d, currency_code, unblended_cost, versions
+           FROM ranked WHERE rn_last = 1),
+ends AS (
+    SELECT f.d AS usage_date, f.currency_code, f.unblended_cost AS first_cost, CAST(0 AS DECIMAL(18,6)) AS current_cost,
+           1 AS is_first, 0 AS is_current, 0 AS restated, 0 AS moved_in,
+           CASE WHEN f.d IS NOT DISTINCT FROM l.d THEN 0 ELSE 1 END AS moved_out
+    FROM first_v f JOIN last_v l USING (line_item_id)
+    UNION ALL
+    SELECT l.d, l.currency_code, CAST(0 AS DECIMAL(18,6)), l.unblended_cost, 0, 1,
+           CASE WHEN l.versions >= 2 THEN 1 ELSE 0 END,
+           CASE WHEN f.d IS NOT DISTINCT FROM l.d THEN 0 ELSE 1 END, 0
+    FROM first_v f JOIN last_v l USING (line_item_id))
+SELECT usage_date, currency_code, sum(is_first) AS first_load_lines, sum(first_cost) AS first_load_cost,
+       sum(is_current) AS current_lines, sum(current_cost) AS current_cost,
+       sum(current_cost) - sum(first_cost) AS cost_change, sum(restated) AS restated_lines,
+       sum(moved_in) AS lines_moved_in, sum(moved_out) AS lines_moved_out
+FROM ends GROUP BY 1, 2
+"""
+
+AWS_COST_IN_USD_SQL = f"""
+WITH rates AS (SELECT DISTINCT rate_date, currency, usd_rate FROM fx_rates),
+per_group AS (SELECT usage_date, linked_account_id, service_name, currency_code, count(*) AS lines,
+                     sum(unblended_cost) AS cost
+              FROM ({CURRENT_LINE_ITEMS_SQL}) GROUP BY 1, 2, 3, 4),
+rated AS (SELECT p.*, CASE WHEN p.currency_code = 'USD' THEN CAST(1 AS DECIMAL(14,8)) ELSE r.usd_rate END AS usd_rate
+          FROM per_group p LEFT JOIN rates r ON r.rate_date = p.usage_date AND r.currency = p.currency_code)
+SELECT usage_date, linked_account_id, service_name, currency_code, lines, cost, usd_rate,
+       round(CAST(cost AS DECIMAL(23,6)) * usd_rate, 10) AS cost_usd
+FROM rated
+"""
+
 LINE_TYPE_SUMMARY_SQL = f"""
 SELECT usage_date, line_item_type, count(*) AS lines, sum(unblended_cost) AS cost,
        coalesce(line_item_type NOT IN ('Credit', 'Refund'), false) AS kept

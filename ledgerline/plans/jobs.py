@@ -290,6 +290,16 @@ def restated_line_items(spark: SparkSession, root: str) -> DataFrame:
     return line_items.restated_line_items(read_raw(spark, root, "aws_line_items"))
 
 
+def restatement_impact_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per usage day and currency, how much later restatements moved AWS cost away from the first load."""
+    return line_items.restatement_impact_by_day(read_raw(spark, root, "aws_line_items"))
+
+
+def aws_cost_in_usd(spark: SparkSession, root: str) -> DataFrame:
+    """Current AWS lines per day, account, service and currency, converted to USD by the day's rate."""
+    return line_items.cost_in_usd(_current_items(spark, root), read_raw(spark, root, "fx_rates"))
+
+
 def line_type_summary(spark: SparkSession, root: str) -> DataFrame:
     return line_items.line_type_summary(_current_items(spark, root))
 
@@ -360,6 +370,11 @@ def project_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     return gcp_reports.project_monthly_spend(_export(spark, root))
 
 
+def spend_by_billing_account(spark: SparkSession, root: str) -> DataFrame:
+    """GCP charges per billing account, invoice month and currency, for reconciliation against invoices."""
+    return gcp_reports.spend_by_billing_account(_export(spark, root))
+
+
 def unit_cost_by_sku(spark: SparkSession, root: str) -> DataFrame:
     return gcp_reports.unit_cost_by_sku(_export(spark, root))
 

@@ -48,6 +48,9 @@ CASES = [
     (jobs.line_type_summary, line_items.LINE_TYPE_SUMMARY_SQL),
     (jobs.aws_daily_cost_groups, line_items.AWS_DAILY_COST_GROUPS_SQL),
     (jobs.restated_line_items, line_items.RESTATED_LINE_ITEMS_SQL),
+    (jobs.restatement_impact_by_day, line_items.RESTATEMENT_IMPACT_SQL),
+    (jobs.aws_cost_in_usd, line_items.AWS_COST_IN_USD_SQL),
+    (jobs.spend_by_billing_account, gcp_reports.SPEND_BY_BILLING_ACCOUNT_SQL),
     (jobs.check_sla, quality.CHECK_SLA_SQL),
     (jobs.audit_history_summary, quality.AUDIT_HISTORY_SUMMARY_SQL),
     (jobs.normalize_currency, normalize.NORMALIZE_CURRENCY_SQL),
