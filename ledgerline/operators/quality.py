@@ -35,11 +35,37 @@ def column_tests(stg: DataFrame, spend: DataFrame) -> DataFrame:
     stg_counts = stg.agg(
         F.count_if(F.col("date").isNull()).alias("date|not_null"),
         F.count_if(F.col("cloud_provider").isNull()).alias("cloud_provider|not_null"),
-        F.count_if(
-            F.col("cloud_provider").isNotNull() & ~F.col("cloud_provider").isin(*ACCEPTED_PROVIDERS)
-        ).alias("cloud_provider|accepted_values"),
+        F.count_if(_unaccepted_provider()).alias("cloud_provider|accepted_values"),
         F.count_if(F.col("cost_usd").isNull()).alias("cost_usd|not_null"),
     )
+    return _test_report(stg_counts, spend)
+
+
+def column_tests_from_groups(groups: DataFrame, spend: DataFrame) -> DataFrame:
+    """The same report, with the staging tests counted from staging already grouped by the daily-spend keys.
+
+    ``groups`` holds one row per (date, provider, cost centre, service, account) with ``row_count`` and
+    ``null_cost_rows``; date and provider are keys, so their failures are the row counts of the groups that fail.
+    The job that builds daily spend then reads staging once for both the table and its tests.
+    """
+
+    def rows_where(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("row_count"))), F.lit(0))
+
+    stg_counts = groups.agg(
+        rows_where(F.col("date").isNull()).alias("date|not_null"),
+        rows_where(F.col("cloud_provider").isNull()).alias("cloud_provider|not_null"),
+        rows_where(_unaccepted_provider()).alias("cloud_provider|accepted_values"),
+        F.coalesce(F.sum("null_cost_rows"), F.lit(0)).alias("cost_usd|not_null"),
+    )
+    return _test_report(stg_counts, spend)
+
+
+def _unaccepted_provider() -> F.Column:
+    return F.col("cloud_provider").isNotNull() & ~F.col("cloud_provider").isin(*ACCEPTED_PROVIDERS)
+
+
+def _test_report(stg_counts: DataFrame, spend: DataFrame) -> DataFrame:
     spend_counts = spend.agg(F.count_if(F.col("date").isNull()).alias("date|not_null"))
 
     def stack(counts: DataFrame, table: str) -> DataFrame:

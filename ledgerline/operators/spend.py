@@ -46,6 +46,21 @@ def daily_spend(stg: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, months: in
     return aggregate_daily_spend(rolling_window(stg, as_of, months))
 
 
+def spend_groups_with_null_costs(stg: DataFrame) -> DataFrame:
+    """The daily-spend aggregate over all dates, with the number of NULL-cost rows in each group.
+
+    The window filters on a grouping key, so windowing these groups gives daily spend, and the staging column tests
+    can be counted from them; one read of staging serves both.
+    """
+    return stg.groupBy(*SPEND_KEYS).agg(
+        sum_money("cost_usd").alias("total_cost_usd"),
+        sum_money("committed_cost").alias("committed_usd"),
+        sum_money("on_demand_cost").alias("on_demand_usd"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("cost_usd").isNull()).alias("null_cost_rows"),
+    )
+
+
 def monthly_spend_by_cost_centre(spend: DataFrame) -> DataFrame:
     return spend.groupBy(month_start(F.col("date")).alias("month"), "cloud_provider", "cost_centre").agg(
         sum_money("total_cost_usd").alias("total_cost_usd"),

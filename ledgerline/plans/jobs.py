@@ -103,11 +103,17 @@ def build_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: daily spend over the trailing 13 months, tested and then published as a new version."""
     prepare(spark)
     wh = daily_run.Warehouse(new_work_dir(spark, "build_daily_spend"))
+    # Staging is read once: its groups over all dates are written, then windowed into daily spend and counted for
+    # the staging tests.
     stg = inputs.stg_billing_raw(spark, root)
+    groups_path = wh.path("_spend_groups")
+    spend.spend_groups_with_null_costs(stg).write.mode("errorifexists").parquet(groups_path)
+    groups = spark.read.parquet(groups_path)
+    candidate = spend.rolling_window(groups, AS_OF, MONTHS).select(*tables.DAILY_SPEND.fieldNames())
     candidate_root = wh.path("_candidates/daily_spend")
-    folder = sinks.publish(spend.daily_spend(stg, AS_OF, MONTHS), candidate_root, "date", ["cloud_provider", "cost_centre"])
+    folder = sinks.publish(candidate, candidate_root, "date", ["cloud_provider", "cost_centre"])
     written = tables.read_table(spark, folder, tables.DAILY_SPEND)
-    quality.raise_if_blocked(quality.column_tests(stg, written).collect())
+    quality.raise_if_blocked(quality.column_tests_from_groups(groups, written).collect())
     fs, src = sinks._fs(spark, folder)
     dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.daily_spend}/{folder.rsplit('/', 1)[1]}")
     fs.mkdirs(dst.getParent())

@@ -56,6 +56,25 @@ def test_column_tests_catch_null_and_wrong_case_providers(spark):
     assert not any(r["blocked"] for r in clean)
 
 
+def test_column_tests_from_spend_groups_equal_the_direct_tests(spark):
+    rows = [
+        (D, "AWS", "x", "s", Decimal("1"), Decimal("0"), Decimal("1"), "r", "a"),
+        (D, "AWS", "x", "s", None, Decimal("0"), None, "r", "a"),
+        (None, "GCP", "x", "s", None, None, Decimal("2"), "r", "a"),
+        (D, None, None, "s", Decimal("1"), None, Decimal("1"), None, None),
+        (D, "aws", "x", "s", Decimal("1"), Decimal("0"), Decimal("1"), "r", "a"),
+        (D, "aws", "x", "s", Decimal("1"), Decimal("0"), Decimal("1"), "r", "a"),
+    ]
+    for stg in (spark.createDataFrame(rows, tables.STG_BILLING_RAW), spark.createDataFrame([], tables.STG_BILLING_RAW)):
+        spend_df = spend.daily_spend(stg, D, 13)
+        direct = sorted(tuple(r) for r in quality.column_tests(stg, spend_df).collect())
+        groups = spend.spend_groups_with_null_costs(stg)
+        grouped = sorted(tuple(r) for r in quality.column_tests_from_groups(groups, spend_df).collect())
+        assert grouped == direct
+        windowed = spend.rolling_window(groups, D, 13).drop("null_cost_rows")
+        assert sorted(map(tuple, windowed.collect()), key=repr) == sorted(map(tuple, spend_df.collect()), key=repr)
+
+
 def landing(spark, n_aws, n_gcp):
     aws = aws_rows(spark, ["Usage"] * n_aws)
     gcp_rows = [(D, "svc", "sku", "p", "r", Decimal("1"), None, None, dt.datetime(2024, 2, 2))] * n_gcp
