@@ -167,9 +167,10 @@ def with_language(docs: DataFrame) -> DataFrame:
     """Add lang_pred and score, the most likely language of each text and its probability.
 
     The network learns from documents with a ``lang`` that are not held out. ``lang_pred`` is ``und`` with score 0 for a
-    text that is NULL or has no letter, and for every text if no document is labelled.
+    text that is NULL or has no letter, and for every text if no document is labelled. Columns of these names are replaced.
     """
     text_batches(docs.sparkSession)
+    docs = docs.drop("lang_pred", "score")
     texts, labels = training_texts(docs)
     languages = sorted(set(labels))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

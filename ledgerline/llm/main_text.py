@@ -23,6 +23,9 @@ from ledgerline.llm.storage import read_table, text_batches
 
 # Pages that the weights are learned from, about this many, chosen by a hash of their ids.
 TRAINING_PAGES = 2000
+# Weight of what no labelled page holds, and the least of words that are known not to belong to an article: an advert
+# between two paragraphs must not cut the article in two.
+_UNSEEN = -0.2
 _RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|head"
 _PIECE = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
@@ -112,7 +115,7 @@ def count_pieces(page: str) -> Counter:
 def weights_of(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, str], float]:
     """Weights of words by kind and of tags by name: log-odds of lying in the main text, kept within bounds.
 
-    Words of the main text and plain words score 1, other words between -1 and 0, tags between -2 and -0.1.
+    Words of the main text and plain words score 1, other words, which are left out of the result anyway, a little below 0, tags between -2 and -0.1.
     """
     inside = {what: sum(n for (w, _, i), n in counts.items() if w == what and i) + 1 for what in ("word", "tag")}
     outside = {what: sum(n for (w, _, i), n in counts.items() if w == what and not i) + 1 for what in ("word", "tag")}
@@ -122,7 +125,7 @@ def weights_of(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, str]
         if what == "tag":
             weights[what, kind] = min(-0.1, max(-2.0, odds))
         elif kind not in ("main", "plain"):
-            weights[what, kind] = min(0.0, max(-1.0, odds))
+            weights[what, kind] = min(0.0, max(_UNSEEN, odds))
     return weights
 
 
@@ -133,11 +136,11 @@ def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
     best, total, first, span = 0.0, 0.0, 0, (0, 0)
     for n, (what, kind, text) in enumerate(found):
         if what == "tag":
-            total += weights.get((what, kind), -1.0)
+            total += weights.get((what, kind), _UNSEEN)
         elif kind == "plain" and marked:
             total -= len(text.split())
         else:
-            total += weights.get(("word", kind), -1.0) * len(text.split())
+            total += weights.get(("word", kind), _UNSEEN) * len(text.split())
         if total <= 0:
             total, first = 0.0, n + 1
         elif total > best:

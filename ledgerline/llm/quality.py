@@ -126,7 +126,7 @@ def resampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that importance resampling keeps, with ``log_weight`` and the sampling key ``sampling_key`` added.
 
     ``labels`` gives some doc_ids a quality of 0 or 1. Texts that are NULL or hold no word or mark have no weight and are
-    never kept; rows that repeat a document share its fate.
+    never kept; rows that repeat a document share its fate. Columns with the names of the added ones are replaced.
     """
     text_batches(docs.sparkSession)
     gumbel = -F.log(-F.log((F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), "doc_id"), 11) + F.lit(0.5)) * F.lit(2.0**-53)))

@@ -32,7 +32,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-.
 TRAINING_TEXTS = 1000
 # A random string is taken to be this much rarer than an ordinary token; the ratio has to outweigh it.
 PRIOR_ODDS = 1e-6
-_SMOOTHING = 0.5
+# Counts that every step starts from: any step is to be expected in random strings, also those the samples lack.
+_START = {"random": 5.0, "ordinary": 0.5}
 
 
 def _spans(text: Column, pattern: str, found: Column, kept: Column) -> Column:
@@ -91,7 +92,7 @@ def log_ratios(samples: DataFrame) -> list[float]:
     counts = steps.agg(F.sum(F.col("random").cast("long")).alias("random"), F.sum((~F.col("random")).cast("long")).alias("ordinary")).collect()
     ratios = [0.0] * (size * size)
     for sign, label in ((1, "random"), (-1, "ordinary")):
-        table = [_SMOOTHING] * (size * size)
+        table = [_START[label]] * (size * size)
         for row in counts:
             table[row["step"]] += row[label]
         for first in range(size):
