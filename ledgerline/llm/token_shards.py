@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 from ledgerline.llm.storage import broadcast_if_small, read_table, text_batches
 from ledgerline.session import new_work_dir
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Ends every text and fills up the last sequence of a task.
 END_OF_TEXT = 50256
@@ -111,7 +111,9 @@ def write_token_shards(docs: DataFrame, vocabulary: str, folder: str, key: int =
     with open(vocabulary, "rb") as file:
         ranks = file.read()
     kept = f"{folder}/sequences"
-    packed_sequences(docs, ranks).write.option("compression", "zstd").parquet(kept)
+    # Compressed hard and in large pages: this copy lies beside the shards until they are written.
+    packed = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(8 << 20)}
+    packed_sequences(docs, ranks).write.options(**packed).parquet(kept)
     sequences = spark.read.schema("task long, nth long, doc_ids array<long>, tokens binary").parquet(kept)
     counts = sequences.groupBy("task").agg(F.count(F.lit(1)).alias("count"))
     count = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
