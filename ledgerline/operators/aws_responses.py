@@ -112,25 +112,32 @@ def landing_rows(groups: DataFrame) -> DataFrame:
     )
 
 
-def problems(parsed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every refused body and group: response, day, positions, reason and the raw text."""
-    bodies = parsed.where(~F.col("body_ok")).select(
-        "response_id",
-        "export_date",
-        F.lit(None).cast("int").alias("bucket_index"),
-        F.lit(None).cast("int").alias("group_index"),
-        F.lit(MALFORMED_BODY).alias("reason"),
-        F.col("body").alias("raw_text"),
-    )
-    bad_groups = groups.where(F.col("reason").isNotNull()).select(
+def problems(parsed: DataFrame) -> DataFrame:
+    """Every refused body and group: response, day, positions, reason and the raw text.
+
+    All come from one projection of the decoded body; the text of a refused group is cut out of the body itself, so it
+    keeps every field it came with. Good groups are never copied.
+    """
+    found = "array<struct<bucket_index:int,group_index:int,reason:string>>"
+
+    def refused(bucket: Column, bucket_index: Column) -> Column:
+        groups = F.transform(
+            bucket["Groups"],
+            lambda g, n: F.struct(bucket_index.alias("bucket_index"), n.alias("group_index"), group_reason(g).alias("reason")),
+        )
+        return F.coalesce(F.filter(groups, lambda g: g["reason"].isNotNull()), F.array().cast(found))
+
+    body = F.array(F.struct(F.lit(None).cast("int").alias("bucket_index"), F.lit(None).cast("int").alias("group_index"), F.lit(MALFORMED_BODY).alias("reason")))
+    all_refused = F.when(~F.col("body_ok"), body).otherwise(F.flatten(F.transform("buckets", refused)))
+    place = F.format_string("$.ResultsByTime[%d].Groups[%d]", "bucket_index", "group_index")
+    return parsed.select("response_id", "export_date", "body", F.inline(all_refused)).select(
         "response_id",
         "export_date",
-        F.col("bucket_index").cast("int"),
-        F.col("group_index").cast("int"),
+        "bucket_index",
+        "group_index",
         "reason",
-        F.to_json(F.col("grp")).alias("raw_text"),
+        F.when(F.col("group_index").isNull(), F.col("body")).otherwise(F.call_function("get_json_object", F.col("body"), place)).alias("raw_text"),
     )
-    return bodies.unionByName(bad_groups)
 
 
 def rejected_days(problem_rows: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def land_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_bodies(distinct_responses(responses))
     groups = response_groups(parsed)
-    bad_days = rejected_days(problems(parsed, groups))
+    bad_days = rejected_days(problems(parsed))
     rows = landing_rows(groups).join(bad_days.select("export_date"), "export_date", "left_anti")
     return rows, bad_days
 
@@ -161,7 +168,7 @@ def quarantine_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_bodies(distinct_responses(responses))
     groups = response_groups(parsed)
-    return landing_rows(groups), problems(parsed, groups)
+    return landing_rows(groups), problems(parsed)
 
 
 # Reference SQL (DuckDB dialect) for the landed rows, over a view named aws_cost_responses: a day with a malformed

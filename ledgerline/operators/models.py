@@ -43,13 +43,16 @@ def resource_labels(gcp_stg: DataFrame) -> DataFrame:
 
 
 def resource_features(export: DataFrame) -> DataFrame:
-    """Distinct (resource_id, feature) pairs from the export's own fields; the cost-centre label is left out."""
+    """Distinct (resource_id, feature) pairs from the export's own fields; the cost-centre label is left out.
+
+    Labels whose key only looks like the cost-centre key stay: they are the best evidence there is.
+    """
     name = F.col("resource.name")
     other_labels = F.transform(
-        F.filter("labels", lambda l: ~F.lower(l["key"]).isin("cost-centre", "cost-center", "cost_centre")),
+        F.filter("labels", lambda l: ~F.coalesce(l["key"] == "cost-centre", F.lit(False))),
         lambda l: F.concat(F.lit("label:"), F.coalesce(l["key"], F.lit("")), F.lit("="), F.coalesce(l["value"], F.lit(""))),
     )
-    parts = F.slice(F.split(name, "[/._-]"), 1, 6)
+    parts = F.split(name, "[/._-]")
     name_parts = F.transform(F.filter(parts, lambda x: F.length(x) > 0), lambda x: F.concat(F.lit("name:"), x))
     feats = F.concat(
         F.array(
@@ -211,35 +214,44 @@ def forecast_month_end(spend: DataFrame, day: str | dt.date, trailing_days: int
 
 
 def spend_anomaly_model(spend: DataFrame, threshold: float = 5.0, min_days: int = 8) -> DataFrame:
-    """Score each day of each (cloud, cost centre, service) series against its weekday baseline.
+    """Score each day of each (cloud, cost centre, service) series against its own baseline.
 
     Fit: per series and weekday, the median total and the median absolute deviation (approximate quantiles,
-    mergeable across tasks). Score: robust z = 0.6745 × (total − median) / MAD; anomalous above ``threshold``.
+    mergeable across tasks); a weekday with fewer than ``min_days`` days is judged by all days of its series.
+    Score: robust z = 0.6745 × (total − median) / MAD, the MAD being at least a hundredth of the median and one cent, so
+    a flat fee that jumps is scored too. Anomalous above ``threshold``.
     """
     series = ["cloud_provider", "cost_centre", "service_name"]
     daily = spend.groupBy("date", *series).agg(F.sum("total_cost_usd").cast("double").alias("total"))
     daily = daily.withColumn("weekday", F.dayofweek("date"))
-    keys = [*series, "weekday"]
-    medians = daily.groupBy(*keys).agg(
-        F.percentile_approx("total", 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("days")
-    )
-    joined = daily.alias("d").join(
-        medians.alias("m"), [F.col(f"d.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys], "left"
-    ).select("d.*", "m.median", "m.days")
-    mads = joined.groupBy(*[F.col(k) for k in keys]).agg(
-        F.percentile_approx(F.abs(F.col("total") - F.col("median")), 0.5, 1000).alias("mad")
-    )
-    scored = joined.alias("j").join(
-        mads.alias("a"), [F.col(f"j.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys], "left"
-    ).select("j.*", "a.mad")
-    z = F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("total") - F.col("median")) / F.col("mad"))
+
+    def with_baseline(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        median = rows.groupBy(*keys).agg(
+            F.percentile_approx("total", 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("days")
+        )
+        rows = _matched(rows, median, keys, {"median": f"{prefix}_median", "days": f"{prefix}_days"})
+        apart = F.abs(F.col("total") - F.col(f"{prefix}_median"))
+        mad = rows.groupBy(*keys).agg(F.percentile_approx(apart, 0.5, 1000).alias("mad"))
+        return _matched(rows, mad, keys, {"mad": f"{prefix}_mad"})
+
+    scored = with_baseline(with_baseline(daily, [*series, "weekday"], "weekday"), series, "series")
+    enough = F.col("weekday_days") >= F.lit(min_days)
+    expected, days, mad = (F.when(enough, F.col(f"weekday_{c}")).otherwise(F.col(f"series_{c}")) for c in ("median", "days", "mad"))
+    spread = F.greatest(mad, F.abs(expected) / 100, F.lit(0.01))
+    z = F.lit(0.6745) * (F.col("total") - expected) / spread
     return scored.select(
         "date",
         *series,
         "total",
-        F.col("median").alias("expected"),
-        "mad",
-        F.col("days").cast("long").alias("baseline_days"),
+        expected.alias("expected"),
+        mad.alias("mad"),
+        days.cast("long").alias("baseline_days"),
         z.alias("score"),
-        (F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)) & (F.col("days") >= F.lit(min_days))).alias("is_anomaly"),
+        (F.coalesce(F.abs(z) > F.lit(threshold), F.lit(False)) & (days >= F.lit(min_days))).alias("is_anomaly"),
     )
+
+
+def _matched(rows: DataFrame, found: DataFrame, keys: list[str], names: dict[str, str]) -> DataFrame:
+    """Add columns of an aggregate over the same keys, NULL keys included."""
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    return rows.alias("r").join(found.alias("f"), same, "left").select("r.*", *[F.col(f"f.{c}").alias(n) for c, n in names.items()])

@@ -41,6 +41,8 @@ REJECTED_DAYS = T.StructType(
 )
 
 STEPS = ["land_aws", "land_gcp", "normalize", "stage", "test", "publish", "audit"]
+# Marks a run that its column tests ended.
+BLOCKED = "blocked"
 
 
 @dataclass
@@ -90,9 +92,9 @@ class RunParams:
     def __post_init__(self) -> None:
         self.first_day, self.last_day, self.as_of = (as_date(d) for d in (self.first_day, self.last_day, self.as_of))
 
-    def key(self) -> str:
+    def key(self, source_root: str = "") -> str:
         text = json.dumps(
-            [str(self.first_day), str(self.last_day), str(self.as_of), self.months,
+            [source_root, str(self.first_day), str(self.last_day), str(self.as_of), self.months,
              sorted((self.mapping or {}).items()), sorted(self.minimums.items()), self.pipeline]
         )
         return hashlib.sha1(text.encode()).hexdigest()[:16]
@@ -101,16 +103,19 @@ class RunParams:
 class RunMarkers:
     """Completion markers of one run of one parameter set: a small file per finished step.
 
-    Runs of the same parameters are numbered; a call continues the latest run unless it finished (or ``fresh`` is
-    asked for), in which case it starts the next one.
+    Runs of the same parameters and source are numbered; a call continues the latest run unless it finished or its
+    column tests failed (or ``fresh`` is asked for), in which case it starts the next one and reads its input again.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, params: RunParams, fresh: bool = False):
+    def __init__(
+        self, spark: SparkSession, warehouse: Warehouse, params: RunParams, fresh: bool = False, source_root: str = ""
+    ):
         self.spark = spark
-        base = warehouse.path(f"_run_state/{params.key()}")
+        base = warehouse.path(f"_run_state/{params.key(source_root)}")
         runs = sorted(int(n) for n in sinks.list_children(spark, base) if n.isdigit())
         latest = runs[-1] if runs else 0
-        if not runs or fresh or sinks.path_exists(spark, f"{base}/{latest:06d}/{STEPS[-1]}"):
+        ended = any(sinks.path_exists(spark, f"{base}/{latest:06d}/{name}") for name in (STEPS[-1], BLOCKED))
+        if not runs or fresh or ended:
             latest += 1
         self.folder = f"{base}/{latest:06d}"
 
@@ -130,6 +135,23 @@ class RunMarkers:
         return found[0] if found else ""
 
 
+def append_audit(rows: DataFrame, path: str) -> None:
+    """Append audit rows; a failed write warns and does not fail the run."""
+    try:
+        sinks.append(rows, path)
+    except Exception as exc:
+        log.warning("could not write audit rows: %s", exc)
+
+
+def move_into_place(spark: SparkSession, folder: str, target: str) -> None:
+    """Publish a finished version folder under its final name, or raise."""
+    fs, src = sinks._fs(spark, folder)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish {folder}")
+
+
 def land_aws_days(
     spark: SparkSession, responses: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool = True
 ) -> dict:
@@ -198,7 +220,7 @@ def daily_billing_run(
     prepare(spark)
     p = params or RunParams()
     wh = Warehouse(warehouse_root)
-    markers = RunMarkers(spark, wh, p, fresh)
+    markers = RunMarkers(spark, wh, p, fresh, source_root)
     if until is not None and until not in STEPS:
         raise ValueError(f"until must be one of {STEPS}")
 
@@ -229,7 +251,11 @@ def daily_billing_run(
         folder = sinks.publish(candidate, wh.path("_candidates/daily_spend"), "date", ["cloud_provider", "cost_centre"])
         written = tables.read_table(spark, folder, tables.DAILY_SPEND)
         report = quality.column_tests(stg, written).collect()
-        quality.raise_if_blocked(report)
+        try:
+            quality.raise_if_blocked(report)
+        except quality.QualityGateError:
+            markers.mark(BLOCKED)
+            raise
         return folder.rsplit("/", 1)[1]
 
     if step("test", run_tests):
@@ -241,11 +267,7 @@ def daily_billing_run(
         target = f"{wh.daily_spend}/{stamp}"
         if sinks.path_exists(spark, target):
             return
-        fs, src = sinks._fs(spark, folder)
-        dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-        fs.mkdirs(dst.getParent())
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {folder}")
+        move_into_place(spark, folder, target)
 
     if step("publish", publish_spend):
         return None
@@ -253,11 +275,7 @@ def daily_billing_run(
     def audit():
         aws, gcp = read_landing(spark, wh)
         counts = quality.landing_counts_by_day(spark, aws, gcp, p.first_day, p.last_day, p.minimums)
-        rows = quality.audit_rows(counts, completed_at, p.pipeline)
-        try:
-            sinks.append(rows, wh.pipeline_runs)
-        except Exception as exc:  # a failed audit write warns and does not fail the run
-            log.warning("could not write audit rows: %s", exc)
+        append_audit(quality.audit_rows(counts, completed_at, p.pipeline), wh.pipeline_runs)
 
     step("audit", audit)
     return sinks.read_published(spark, wh.daily_spend, tables.DAILY_SPEND)

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import usage_date
 from ledgerline.functions.money import MONEY
 from ledgerline.operators import (
     approx,
@@ -80,8 +81,15 @@ def normalize_landing_tags(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     wh = daily_run.Warehouse(new_work_dir(spark, "normalize_landing_tags"))
     params = daily_run.RunParams()
-    daily_run.land_aws_days(spark, read_raw(spark, root, "aws_cost_responses"), wh, params, map_tags=False)
-    daily_run.land_gcp_days(spark, read_raw(spark, root, "gcp_billing_export"), wh, params, map_tags=False)
+    responses, export = read_raw(spark, root, "aws_cost_responses"), read_raw(spark, root, "gcp_billing_export")
+    bounds = [
+        *responses.agg(F.min("export_date"), F.max("export_date")).first(),
+        *export.agg(F.min(usage_date("usage_start_time")), F.max(usage_date("usage_start_time"))).first(),
+    ]
+    if days := [d for d in bounds if d is not None]:
+        params.first_day, params.last_day = min(days), max(days)
+    daily_run.land_aws_days(spark, responses, wh, params, map_tags=False)
+    daily_run.land_gcp_days(spark, export, wh, params, map_tags=False)
     aws, gcp = daily_run.read_landing(spark, wh)
     report_path = wh.path("tag_changes")
     normalize.tag_change_report(aws, gcp).write.parquet(report_path)
@@ -114,10 +122,7 @@ def build_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     folder = sinks.publish(candidate, candidate_root, "date", ["cloud_provider", "cost_centre"])
     written = tables.read_table(spark, folder, tables.DAILY_SPEND)
     quality.raise_if_blocked(quality.column_tests_from_groups(groups, written).collect())
-    fs, src = sinks._fs(spark, folder)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.daily_spend}/{folder.rsplit('/', 1)[1]}")
-    fs.mkdirs(dst.getParent())
-    fs.rename(src, dst)
+    daily_run.move_into_place(spark, folder, f"{wh.daily_spend}/{folder.rsplit('/', 1)[1]}")
     return sinks.read_published(spark, wh.daily_spend, tables.DAILY_SPEND)
 
 
@@ -132,8 +137,8 @@ def check_row_counts_and_audit(spark: SparkSession, root: str) -> DataFrame:
     gcp = inputs.gcp_landing(spark, root)
     counts = quality.landing_counts_by_day(spark, aws, gcp, FIRST_DAY, LAST_DAY)
     path = f"{new_work_dir(spark, 'pipeline_runs')}/pipeline_runs"
-    sinks.append(quality.audit_rows(counts), path)
-    return tables.read_table(spark, path, tables.RUN_AUDIT)
+    daily_run.append_audit(quality.audit_rows(counts), path)
+    return tables.read_table(spark, path, tables.RUN_AUDIT) if sinks.path_exists(spark, path) else tables.empty(spark, tables.RUN_AUDIT)
 
 
 def daily_billing_run(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +339,7 @@ def quarantine_aws_responses(spark: SparkSession, root: str) -> DataFrame:
     """Land every good group and append every problem, with its raw text, to an error table; returns the problems."""
     work = new_work_dir(prepare(spark), "quarantine_aws_responses")
     good, bad = aws_responses.quarantine_responses(read_raw(spark, root, "aws_cost_responses"))
-    sinks.append(bad, f"{work}/aws_response_errors")
+    bad.write.mode("append").parquet(f"{work}/aws_response_errors")
     good.write.mode("overwrite").partitionBy("export_date").parquet(f"{work}/aws_billing")
     errors = spark.read.parquet(f"{work}/aws_response_errors")
     return errors.select("response_id", "export_date", "bucket_index", "group_index", "reason")

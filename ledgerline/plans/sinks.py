@@ -73,8 +73,10 @@ def replace_days(
         rows = df.where(F.col(date_col).isin(*processed))
     seen = Observation(f"days_{uuid.uuid4().hex[:8]}")
     rows = rows.observe(seen, F.collect_set(F.col(date_col)).alias("days"))
+    # Small days end up in one file each, large ones are split; without this every task writes a file for every day.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", date_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
@@ -82,7 +84,7 @@ def replace_days(
     written = {as_date(d) for d in (seen.get.get("days") or [])}
     empty = [d for d in processed if d not in written]
     if empty and on_empty == "keep":
-        log.warning("no rows for %d day(s) of %s; earlier rows kept: %s", len(empty), path, empty[:10])
+        log.warning("no rows for %d day(s) of %s; earlier rows kept: %s", len(empty), path, spans(empty))
     if empty and on_empty == "clear":
         schema = T.StructType([f for f in df.schema.fields if f.name != date_col])
         nothing = spark.createDataFrame([], schema)
@@ -92,6 +94,17 @@ def replace_days(
     return {"written": sorted(d.isoformat() for d in written), "empty": [d.isoformat() for d in empty]}
 
 
+def spans(days: list[dt.date]) -> str:
+    """Sorted days as text, unbroken runs as first..last."""
+    runs: list[list[dt.date]] = []
+    for day in days:
+        if runs and day - runs[-1][-1] == dt.timedelta(days=1):
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return ", ".join(str(r[0]) if len(r) == 1 else f"{r[0]}..{r[-1]}" for r in runs)
+
+
 def publish(
     df: DataFrame,
     root: str,
