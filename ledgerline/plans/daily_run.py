@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.dates import as_date
+from ledgerline.functions.dates import as_date, day_range
 from ledgerline.operators import aws_responses, gcp_export, normalize, quality, spend, staging
 from ledgerline.plans import sinks
 from ledgerline.session import prepare
@@ -185,14 +185,15 @@ def normalize_landing_days(
 ) -> dict:
     """Rewrite the tag column of the given days of a landing table in place; other days and columns stay.
 
-    The mapped days are materialised to a checkpoint first, which cuts the lineage to the table being replaced.
+    The mapped days are saved before any day is replaced, so a stopped rewrite loses nothing.
     """
+    sinks.finish_merges(spark, path)
     day = F.col(date_col)
     current = tables.read_table(spark, path, schema).where(
         (day >= F.lit(as_date(first_day))) & (day <= F.lit(as_date(last_day)))
     )
-    mapped = normalize.apply_tag_map(current, tag_col, mapping).checkpoint(eager=True)
-    return sinks.replace_days(mapped, path, date_col, (first_day, last_day), on_empty="keep")
+    mapped = normalize.apply_tag_map(current, tag_col, mapping)
+    return sinks.merge_days(mapped, path, date_col, day_range(as_date(first_day), as_date(last_day)), on_empty="keep")
 
 
 def read_landing(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame]:

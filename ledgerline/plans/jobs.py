@@ -27,7 +27,7 @@ from ledgerline.operators import (
     spend,
     staging,
 )
-from ledgerline.plans import daily_run, inputs, line_item_store, sinks
+from ledgerline.plans import daily_run, inputs, line_item_store, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
 from ledgerline.streaming import feeds
 from ledgerline.sources import tables
@@ -232,8 +232,11 @@ def resource_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resource_tag_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history after all days were loaded into it; later days are merged by the same call."""
     gcp = inputs.stg_billing_raw(spark, root).where(F.col("cloud_provider") == "GCP")
-    return resources.resource_tag_history(gcp)
+    store = new_work_dir(spark, "resource_tag_history")
+    tag_history_store.update_tag_history(spark, gcp, store)
+    return tag_history_store.read_tag_history(spark, store)
 
 
 # Normalisation through other sources -----------------------------------------------------------------------------

@@ -4,7 +4,7 @@ Two tables, both partitioned by usage_date: ``versions`` keeps each distinct del
 the preferred version of every line with its version count. A batch rewrites only the days it touches: the stored
 versions of those days are unioned with the batch, exact copies collapse, and the current rows of those days are
 recomputed. The result does not depend on batch sizes or order, and merging a batch twice changes nothing.
-A line's versions share its usage day, so every version of a touched line is inside the touched days.
+A merge that was stopped half way is completed by the next one.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def merge_line_items(spark: SparkSession, batch: DataFrame, root: str) -> dict |
     recomputed from all their versions while other lines' current rows pass through.
     """
     versions_path, current_path = _paths(root)
+    for path in (versions_path, current_path):
+        sinks.finish_merges(spark, path)
     new = batch.select(*ITEM_COLUMNS).withColumn("usage_date", usage_date(F.col("usage_start_time")))
     ids = new.select("line_item_id").distinct()
     day_sets = new.select("usage_date")
@@ -55,19 +57,21 @@ def merge_line_items(spark: SparkSession, batch: DataFrame, root: str) -> dict |
         merged = new.unionByName(stored.select(*new.columns))
     merged = merged.dropDuplicates(ITEM_COLUMNS)
     if has_store:
-        # Materialise before replacing the days the merge has just read.
+        # Materialised, as the current rows are computed from it after the days it was read from are replaced.
         merged = merged.checkpoint(eager=True)
-    sinks.replace_days(merged, versions_path, "usage_date", days, on_empty="keep")
+        sinks.merge_days(merged, versions_path, "usage_date", days, on_empty="keep")
+    else:
+        sinks.replace_days(merged, versions_path, "usage_date", days, on_empty="keep")
     fresh = current_from_versions(merged.join(ids, "line_item_id", "left_semi"))
-    current = fresh
-    if sinks.path_exists(spark, current_path):
+    if not sinks.path_exists(spark, current_path):
+        sinks.replace_days(fresh, current_path, "usage_date", days, on_empty="clear")
+    else:
         kept = (
             tables.read_table(spark, current_path, tables.CURRENT_LINE_ITEMS)
             .where(F.col("usage_date").isin(*days))
             .join(ids, "line_item_id", "left_anti")
         )
-        current = kept.unionByName(fresh).checkpoint(eager=True)
-    sinks.replace_days(current, current_path, "usage_date", days, on_empty="clear")
+        sinks.merge_days(kept.unionByName(fresh), current_path, "usage_date", days, on_empty="clear")
     return {"days": [d.isoformat() for d in days]}
 
 

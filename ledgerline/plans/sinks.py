@@ -6,6 +6,9 @@ All tables are plain Parquet folders. Only Spark's own write modes replace data:
   each one in at commit, so new rows are written before the old rows of the day are removed, and days the batch
   does not touch stay as they are. The days a write produced are observed during the write itself, so finding the
   empty days costs no extra pass.
+* ``merge_days`` is for rows computed from the table they go into. It saves them next to the table as a complete
+  pending merge before any day is replaced; ``finish_merges`` completes the merges of a run that was stopped half way,
+  when some day folders may be gone. Call it before reading a table in order to merge into it.
 * ``publish`` writes every refresh into a new version folder; Spark's committer writes ``_SUCCESS`` only when the
   job commits, and readers take the newest committed version. A reader therefore never sees a partly written table,
   and a stopped refresh leaves the previous version current.
@@ -63,6 +66,14 @@ def replace_days(
     """
     if on_empty not in ("keep", "clear"):
         raise ValueError("on_empty must be 'keep' or 'clear'")
+    # A merge left over from a stopped run is older than these rows, so it must not come after them.
+    finish_merges(df.sparkSession, path)
+    return _write_days(df, path, date_col, days, on_empty)
+
+
+def _write_days(
+    df: DataFrame, path: str, date_col: str, days: tuple[str | dt.date, str | dt.date] | list[dt.date], on_empty: str
+) -> dict:
     spark = df.sparkSession
     if isinstance(days, tuple):
         first, last = as_date(days[0]), as_date(days[1])
@@ -94,6 +105,49 @@ def replace_days(
     return {"written": sorted(d.isoformat() for d in written), "empty": [d.isoformat() for d in empty]}
 
 
+def _pending(path: str) -> str:
+    return f"{path.rstrip('/')}_pending"
+
+
+def save_merge(df: DataFrame, path: str, date_col: str, days: list[dt.date], on_empty: str = "keep") -> str:
+    """Save merged rows and what to do with them as a pending merge of the table; returns its name."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    plan = [(day, date_col, on_empty) for day in days]
+    spark = df.sparkSession
+    spark.createDataFrame(plan, "day date, date_col string, on_empty string").write.parquet(f"{_pending(path)}/{name}/days")
+    df.write.parquet(f"{_pending(path)}/{name}/rows")
+    return name
+
+
+def _apply_merge(spark: SparkSession, path: str, name: str) -> dict:
+    folder = f"{_pending(path)}/{name}"
+    plan = spark.read.parquet(f"{folder}/days").collect()
+    result = {"written": [], "empty": []}
+    if plan:
+        rows = spark.read.parquet(f"{folder}/rows")
+        result = _write_days(rows, path, plan[0]["date_col"], [r["day"] for r in plan], plan[0]["on_empty"])
+    fs, done = _fs(spark, f"{folder}.done")
+    fs.create(done).close()
+    return result
+
+
+def merge_days(df: DataFrame, path: str, date_col: str, days: list[dt.date], on_empty: str = "keep") -> dict:
+    """Replace days of a table by rows computed from that table, such that a stop at any time loses nothing."""
+    name = save_merge(df, path, date_col, days, on_empty)
+    result = _apply_merge(df.sparkSession, path, name)
+    fs, folder = _fs(df.sparkSession, f"{_pending(path)}/{name}")
+    fs.delete(folder, True)
+    return result
+
+
+def finish_merges(spark: SparkSession, path: str) -> None:
+    """Complete saved merges that a stopped run left; one that was not saved completely has changed nothing."""
+    names = set(list_children(spark, _pending(path)))
+    for name in sorted(n for n in names if not n.endswith(".done") and f"{n}.done" not in names):
+        if path_exists(spark, f"{_pending(path)}/{name}/rows/_SUCCESS"):
+            _apply_merge(spark, path, name)
+
+
 def spans(days: list[dt.date]) -> str:
     """Sorted days as text, unbroken runs as first..last."""
     runs: list[list[dt.date]] = []

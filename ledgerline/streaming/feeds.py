@@ -1,13 +1,15 @@
 """Structured Streaming versions of the landing and merge jobs.
 
 Each stream reads Parquet files as they arrive in a folder, with a declared schema, and keeps its progress in a
-checkpoint folder, so a restarted query resumes where it stopped. Sinks are either Spark's file sink (exactly once
+checkpoint folder, so a restarted query resumes where it stopped. A backlog is read in batches of a limited number of
+files. Sinks are either Spark's file sink (exactly once
 through its commit log) or ``foreachBatch`` merges that are idempotent: a replayed micro-batch rewrites the same days
-with the same rows, so nothing is lost or doubled across restarts.
+with the same rows, and a merge stopped half way is completed first, so nothing is lost or doubled across restarts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,17 @@ from ledgerline.plans import line_item_store, sinks
 from ledgerline.sources import tables
 
 GCP_DAILY_KEYS = ["usage_start_date", "project_id", "service_description", "label_cost_centre"]
+# Files that a stream takes into one batch at most; the rest of a backlog follows in further batches.
+FILES_PER_BATCH = 1000
 RESPONSES_SCHEMA = T.StructType([*tables.AWS_COST_RESPONSES.fields])
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files of a table: a folder of arriving files, or a single file named by its path."""
     fs, jpath = sinks._fs(spark, path)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -46,22 +48,31 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _foreach(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # merges read a batch more than once
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(fn)
+        .foreachBatch(handle)
         .start()
     )
     run_to_end(query)
 
 
-def land_gcp_export_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+def land_gcp_export_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Flatten arriving export rows into the ``gcp_billing`` landing table, partitioned by usage day.
 
     No watermark: a late row is landed like any other. The file sink commits each micro-batch once.
     """
-    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT))
+    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -72,35 +83,34 @@ def land_gcp_export_stream(spark: SparkSession, source: str, table: str, checkpo
     run_to_end(query)
 
 
+def _days(batch: DataFrame, date_col: str) -> list[dt.date]:
+    """The days that a batch touches."""
+    return sorted(r[0] for r in batch.where(F.col(date_col).isNotNull()).select(date_col).distinct().collect())
+
+
 def _merge_latest(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert a batch into the keep-latest table: only the usage days it touches are rewritten.
 
     ``max`` over the preference order is associative and idempotent, so merging in any order, in any batch sizes,
     or replaying a batch, gives the same table.
     """
-    kept = staging.keep_latest_export(batch)
-    bounds = kept.agg(F.min("usage_start_date"), F.max("usage_start_date")).first()
-    if bounds[0] is None:
+    sinks.finish_merges(spark, table)
+    merged = staging.keep_latest_export(batch)
+    days = _days(batch, "usage_start_date")
+    if not days:
         return
-    merged = kept
     if sinks.path_exists(spark, table):
-        touched = kept.select("usage_start_date").distinct()
-        stored = (
-            spark.read.schema(tables.GCP_BILLING)
-            .parquet(table)
-            .where(F.col("usage_start_date").between(bounds[0], bounds[1]))
-            .join(touched, "usage_start_date", "left_semi")
-        )
-        merged = staging.keep_latest_export(kept.unionByName(stored.select(*kept.columns)))
-    merged = merged.checkpoint(eager=True)
-    sinks.replace_days(merged, table, "usage_start_date", (bounds[0], bounds[1]), on_empty="keep")
+        stored = spark.read.schema(tables.GCP_BILLING).parquet(table).where(F.col("usage_start_date").isin(days))
+        merged = staging.keep_latest_export(merged.unionByName(stored.select(*merged.columns)))
+    sinks.merge_days(merged, table, "usage_start_date", days)
 
 
 def latest_export_upsert_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, map_tags: bool = False
+    spark: SparkSession, source: str, table: str, checkpoint: str, map_tags: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Maintain the latest-export-wins GCP table continuously."""
-    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT))
+    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
     if map_tags:
         rows = normalize.apply_tag_map(rows, "label_cost_centre")
     _foreach(rows, checkpoint, lambda df, _id: _merge_latest(spark, df, table))
@@ -108,26 +118,28 @@ def latest_export_upsert_stream(
 
 def _upsert_daily_cost(spark: SparkSession, updated: DataFrame, table: str) -> None:
     """Replace the stored rows of updated keys (NULL-safe) with their new running totals."""
-    bounds = updated.agg(F.min("usage_start_date"), F.max("usage_start_date")).first()
-    if bounds[0] is None:
+    sinks.finish_merges(spark, table)
+    days = _days(updated, "usage_start_date")
+    if not days:
         return
     merged = updated
     if sinks.path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col("usage_start_date").between(bounds[0], bounds[1]))
+        stored = spark.read.parquet(table).where(F.col("usage_start_date").isin(days))
         stored = stored.select(*updated.columns)
         cond = [stored[k].eqNullSafe(updated[k]) for k in GCP_DAILY_KEYS]
         merged = stored.join(updated, cond, "left_anti").unionByName(updated)
-    merged = merged.checkpoint(eager=True)
-    sinks.replace_days(merged, table, "usage_start_date", (bounds[0], bounds[1]), on_empty="keep")
+    sinks.merge_days(merged, table, "usage_start_date", days)
 
 
-def gcp_daily_cost_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+def gcp_daily_cost_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Running daily GCP cost per project, service and cost-centre label, updated in place as rows arrive.
 
     The aggregation state lives in the checkpoint's state store; each micro-batch emits the new totals of the keys
     it changed (update mode), which replace the stored rows. No watermark, so late rows still update their day.
     """
-    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT))
+    rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
     totals = rows.groupBy(*GCP_DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("cost").cast(SUM_MONEY).alias("cost"),
@@ -136,15 +148,19 @@ def gcp_daily_cost_stream(spark: SparkSession, source: str, table: str, checkpoi
     _foreach(totals, checkpoint, lambda df, _id: _upsert_daily_cost(spark, df, table), mode="update")
 
 
-def line_items_merge_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> None:
+def line_items_merge_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Merge arriving AWS line items into the current-state table, batch by batch."""
-    items = read_stream(spark, source, tables.AWS_LINE_ITEMS)
+    items = read_stream(spark, source, tables.AWS_LINE_ITEMS, files_per_batch)
     _foreach(items, checkpoint, lambda df, _id: line_item_store.merge_line_items(spark, df, root))
 
 
-def late_row_alerts_stream(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+def late_row_alerts_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """One alert row per export row that arrives more than three days after its usage ended, delivered once."""
-    alerts = gcp_reports.late_row_alerts(read_stream(spark, source, tables.GCP_EXPORT))
+    alerts = gcp_reports.late_row_alerts(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
     query = (
         alerts.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -158,13 +174,15 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id:012d}"
 
 
-def response_quarantine_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> None:
+def response_quarantine_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Parse arriving responses: good groups land in ``aws_billing``, problems go to an error table with raw text.
 
     A response_id seen before is dropped by the stream's de-duplication state. Each micro-batch writes its own
     batch folder in overwrite mode, so a replayed batch replaces itself instead of adding rows twice.
     """
-    responses = read_stream(spark, source, RESPONSES_SCHEMA).dropDuplicates(["response_id"])
+    responses = read_stream(spark, source, RESPONSES_SCHEMA, files_per_batch).dropDuplicates(["response_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = aws_responses.quarantine_responses(batch)
@@ -177,37 +195,25 @@ def response_quarantine_stream(spark: SparkSession, source: str, root: str, chec
 def _merge_response_days(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Keep every response seen per day and re-land the touched days, so a day's verdict uses all its responses."""
     store, landing = f"{root}/aws_responses", f"{root}/aws_billing"
-    bounds = batch.agg(F.min("export_date"), F.max("export_date")).first()
-    if bounds[0] is None:
+    for path in (store, landing):
+        sinks.finish_merges(spark, path)
+    days = _days(batch, "export_date")
+    if not days:
         return
     combined = batch
     if sinks.path_exists(spark, store):
-        touched = batch.select("export_date").distinct()
-        stored = (
-            spark.read.schema(RESPONSES_SCHEMA)
-            .parquet(store)
-            .where(F.col("export_date").between(bounds[0], bounds[1]))
-            .join(touched, "export_date", "left_semi")
-        )
+        stored = spark.read.schema(RESPONSES_SCHEMA).parquet(store).where(F.col("export_date").isin(days))
         combined = batch.unionByName(stored.select(*batch.columns))
     combined = aws_responses.distinct_responses(combined).checkpoint(eager=True)
-    sinks.replace_days(combined, store, "export_date", (bounds[0], bounds[1]), on_empty="keep")
+    sinks.merge_days(combined, store, "export_date", days)
     rows, _ = aws_responses.land_responses(combined)
     rows = normalize.apply_tag_map(rows, "cost_center_tag")
-    touched_days = combined.select("export_date").distinct()
-    sinks.replace_days(
-        rows.join(touched_days, "export_date", "left_semi"), landing, "export_date", (bounds[0], bounds[1]),
-        on_empty="keep",
-    )
-    rejected = combined.select("export_date").distinct().join(rows.select("export_date").distinct(), "export_date", "left_anti")
-    for day in [r["export_date"] for r in rejected.collect()]:
-        if sinks.path_exists(spark, f"{landing}/export_date={day.isoformat()}"):
-            spark.createDataFrame([], T.StructType(tables.AWS_BILLING.fields[1:])).write.mode("overwrite").parquet(
-                f"{landing}/export_date={day.isoformat()}"
-            )
+    sinks.merge_days(rows, landing, "export_date", days, on_empty="clear")
 
 
-def aws_landing_stream(spark: SparkSession, source: str, root: str, checkpoint: str) -> None:
+def aws_landing_stream(
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> None:
     """Land arriving AWS responses day by day, re-judging a day each time more of its responses arrive."""
-    responses = read_stream(spark, source, RESPONSES_SCHEMA)
+    responses = read_stream(spark, source, RESPONSES_SCHEMA, files_per_batch)
     _foreach(responses, checkpoint, lambda df, _id: _merge_response_days(spark, df, root))

@@ -3,13 +3,15 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import aws_responses, models, quality
-from ledgerline.plans import daily_run, jobs, sinks
+from ledgerline.operators import aws_responses, line_items, models, quality
+from ledgerline.plans import daily_run, jobs, line_item_store, sinks
 from ledgerline.sources import tables
+from tests.compare import assert_same_rows
 from tests.test_worked_example import write_inputs
 
 
@@ -66,3 +68,36 @@ def test_a_jump_in_a_flat_or_short_series_is_an_anomaly(spark):
 def test_day_spans():
     days = [dt.date(2025, 1, 30), dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 3, 5)]
     assert sinks.spans(days) == "2025-01-30..2025-02-01, 2025-03-05"
+
+
+@pytest.mark.parametrize("stopped_table", ["versions", "current"])
+def test_a_merge_stopped_between_days_loses_no_rows(spark, data_dir, work_dir, monkeypatch, stopped_table):
+    items = tables.read_raw(spark, os.path.join(data_dir, "odd"), "aws_line_items").where("usage_start_time < '2025-01-09'")
+    first = F.pmod(F.xxhash64("line_item_id", "loaded_at"), F.lit(2)) == 0
+    store = f"{work_dir}/store"
+    line_item_store.merge_line_items(spark, items.where(first), store)
+    write = sinks._write_days
+
+    def stop(df, path, *rest):
+        if not path.endswith(stopped_table):
+            return write(df, path, *rest)
+        shutil.rmtree(f"{path}/{next(n for n in sorted(os.listdir(path)) if n.startswith('usage_date='))}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_write_days", stop)
+        with pytest.raises(InterruptedError):
+            line_item_store.merge_line_items(spark, items.where(~first), store)
+    line_item_store.merge_line_items(spark, items.where(~first), store)
+    got, expected = line_item_store.read_current(spark, store), line_items.current_line_items(items)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_newer_rows_win_over_a_merge_left_behind(spark, work_dir):
+    path, day = f"{work_dir}/days", dt.date(2025, 1, 1)
+    frame = lambda n: spark.createDataFrame([(day, n)], "day date, n int")
+    sinks.replace_days(frame(1), path, "day", [day])
+    sinks.save_merge(frame(2), path, "day", [day])
+    sinks.replace_days(frame(3), path, "day", [day])
+    sinks.finish_merges(spark, path)
+    assert [r["n"] for r in spark.read.parquet(path).collect()] == [3]

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import coverage, gcp_export, line_items, staging
+from ledgerline.operators import coverage, line_items, staging
 from ledgerline.plans import inputs, jobs, line_item_store
 from ledgerline.sources import tables
 from ledgerline.streaming import feeds
@@ -39,22 +39,15 @@ def test_gcp_landing_stream_equals_batch(spark, odd_root, work_dir):
 
 def test_latest_export_upsert_stream_equals_batch(spark, odd_root, work_dir):
     src = split_into_files(spark, odd_root, "gcp_billing_export", f"{work_dir}/src", 5, "usage_start_time")
-    reader = feeds.read_stream
-    stream = gcp_export.flatten_export(reader(spark, src, tables.GCP_EXPORT, max_files_per_trigger=1))
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{work_dir}/ckpt")
-        .trigger(availableNow=True)
-        .foreachBatch(lambda df, _id: feeds._merge_latest(spark, df, f"{work_dir}/out"))
-        .start()
-    )
-    feeds.run_to_end(query)
+    feeds.latest_export_upsert_stream(spark, src, f"{work_dir}/out", f"{work_dir}/ckpt", files_per_batch=1)
     got = tables.read_table(spark, f"{work_dir}/out", tables.GCP_BILLING)
     assert_same_rows(rows(got), rows(jobs.dedup_latest_export(spark, odd_root)))
 
 
 def test_gcp_daily_cost_stream_equals_brute_force(spark, odd_root, work_dir):
     src = split_into_files(spark, odd_root, "gcp_billing_export", f"{work_dir}/src", 3, "export_time")
-    feeds.gcp_daily_cost_stream(spark, src, f"{work_dir}/out", f"{work_dir}/ckpt")
+    for _ in range(2):  # the second start finds nothing new
+        feeds.gcp_daily_cost_stream(spark, src, f"{work_dir}/out", f"{work_dir}/ckpt", files_per_batch=1)
     got = spark.read.parquet(f"{work_dir}/out").select(*feeds.GCP_DAILY_KEYS, "rows", "cost", "credits_amount")
     flat = inputs.gcp_landing(spark, odd_root)
     expected = flat.groupBy(*feeds.GCP_DAILY_KEYS).agg(

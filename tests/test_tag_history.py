@@ -50,3 +50,18 @@ def test_stored_history_advanced_in_steps_equals_rebuild(spark, data_dir, work_d
     got = tag_history_store.read_tag_history(spark, store)
     full = resources.resource_tag_history(gcp)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in full.collect()])
+
+
+def test_days_loaded_again_equal_a_rebuild(spark, work_dir):
+    store, seen = f"{work_dir}/history", {}
+    # The third load repeats day 3, the fourth corrects day 1 and leaves resource b out of it.
+    loads = [{0: "ax bz", 1: "ax bz", 2: "ay bz"}, {3: "ay bz"}, {3: "ay bz"}, {1: "ay"}, {4: "ax bw"}]
+    for load in loads:
+        seen |= load
+        frames = []
+        for values in (load, seen):
+            rows = [(v[0], day(n), v[1]) for n, text in values.items() for v in text.split()]
+            frames.append(spark.createDataFrame(rows, "resource_id string, date date, cost_centre string"))
+        tag_history_store.update_tag_history(spark, frames[0], store)
+        got, full = tag_history_store.read_tag_history(spark, store), resources.tag_history_from_days(frames[1])
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in full.collect()])
