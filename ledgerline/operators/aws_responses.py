@@ -46,8 +46,11 @@ BAD_AMOUNT = "bad_amount"
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """A repeated response_id is an exact copy of the same saved response; keep one."""
-    return responses.dropDuplicates(["response_id"])
+    """A repeated response_id is an exact copy of the same saved response; keep one.
+
+    The day is part of the key so that filters on it reach the scan.
+    """
+    return responses.dropDuplicates(["response_id", "export_date"])
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:

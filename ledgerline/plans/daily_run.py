@@ -143,15 +143,6 @@ def append_audit(rows: DataFrame, path: str) -> None:
         log.warning("could not write audit rows: %s", exc)
 
 
-def move_into_place(spark: SparkSession, folder: str, target: str) -> None:
-    """Publish a finished version folder under its final name, or raise."""
-    fs, src = sinks._fs(spark, folder)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {folder}")
-
-
 def land_aws_days(
     spark: SparkSession, responses: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool = True
 ) -> dict:
@@ -249,7 +240,7 @@ def daily_billing_run(
     def run_tests():
         stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
         candidate = spend.daily_spend(stg, p.as_of, p.months)
-        folder = sinks.publish(candidate, wh.path("_candidates/daily_spend"), "date", ["cloud_provider", "cost_centre"])
+        folder = sinks.write_version(candidate, wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
         written = tables.read_table(spark, folder, tables.DAILY_SPEND)
         report = quality.column_tests(stg, written).collect()
         try:
@@ -262,15 +253,7 @@ def daily_billing_run(
     if step("test", run_tests):
         return None
 
-    def publish_spend():
-        stamp = markers.note("test")
-        folder = f"{wh.path('_candidates/daily_spend')}/{stamp}"
-        target = f"{wh.daily_spend}/{stamp}"
-        if sinks.path_exists(spark, target):
-            return
-        move_into_place(spark, folder, target)
-
-    if step("publish", publish_spend):
+    if step("publish", lambda: sinks.release(spark, f"{wh.daily_spend}/{markers.note('test')}")):
         return None
 
     def audit():

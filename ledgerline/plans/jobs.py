@@ -118,11 +118,10 @@ def build_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     spend.spend_groups_with_null_costs(stg).write.mode("errorifexists").parquet(groups_path)
     groups = spark.read.parquet(groups_path)
     candidate = spend.rolling_window(groups, AS_OF, MONTHS).select(*tables.DAILY_SPEND.fieldNames())
-    candidate_root = wh.path("_candidates/daily_spend")
-    folder = sinks.publish(candidate, candidate_root, "date", ["cloud_provider", "cost_centre"])
+    folder = sinks.write_version(candidate, wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
     written = tables.read_table(spark, folder, tables.DAILY_SPEND)
     quality.raise_if_blocked(quality.column_tests_from_groups(groups, written).collect())
-    daily_run.move_into_place(spark, folder, f"{wh.daily_spend}/{folder.rsplit('/', 1)[1]}")
+    sinks.release(spark, folder)
     return sinks.read_published(spark, wh.daily_spend, tables.DAILY_SPEND)
 
 

@@ -9,9 +9,10 @@ All tables are plain Parquet folders. Only Spark's own write modes replace data:
 * ``merge_days`` is for rows computed from the table they go into. It saves them next to the table as a complete
   pending merge before any day is replaced; ``finish_merges`` completes the merges of a run that was stopped half way,
   when some day folders may be gone. Call it before reading a table in order to merge into it.
-* ``publish`` writes every refresh into a new version folder; Spark's committer writes ``_SUCCESS`` only when the
-  job commits, and readers take the newest committed version. A reader therefore never sees a partly written table,
-  and a stopped refresh leaves the previous version current.
+* ``publish`` writes every refresh into a new version folder and then releases it with a marker file; readers take the
+  newest released version. A reader therefore never sees a partly written table, and a stopped refresh leaves the
+  previous version current. ``write_version`` and ``release`` are the two halves, for tables that are tested in
+  between; nothing is renamed, so this holds on object stores too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from ledgerline.sources import tables
 log = logging.getLogger(__name__)
 
 VERSION_PREFIX = "version="
+RELEASED = "_RELEASED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -159,13 +161,13 @@ def spans(days: list[dt.date]) -> str:
     return ", ".join(str(r[0]) if len(r) == 1 else f"{r[0]}..{r[-1]}" for r in runs)
 
 
-def publish(
+def write_version(
     df: DataFrame,
     root: str,
     partition_by: str | None = None,
     cluster_by: list[str] | None = None,
 ) -> str:
-    """Write a full refresh as a new version of the table at ``root`` and return its folder.
+    """Write a full refresh as a new version of the table at ``root``, not yet released, and return its folder.
 
     Rows that left the result are gone from the new version. With ``partition_by``, rows are range-partitioned on
     the partition and cluster keys so large days are split across tasks, and sorted within each file by the cluster
@@ -183,11 +185,26 @@ def publish(
     return folder
 
 
+def release(spark: SparkSession, folder: str) -> None:
+    """Let readers see a finished version; releasing it again changes nothing."""
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        raise RuntimeError(f"{folder} is not a finished version")
+    fs, marker = _fs(spark, f"{folder}/{RELEASED}")
+    fs.create(marker, True).close()
+
+
+def publish(df: DataFrame, root: str, partition_by: str | None = None, cluster_by: list[str] | None = None) -> str:
+    """Write a full refresh as a new version, release it and return its folder."""
+    folder = write_version(df, root, partition_by, cluster_by)
+    release(df.sparkSession, folder)
+    return folder
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version folder of a published table, or None."""
+    """The newest released version folder of a published table, or None."""
     names = sorted(n for n in list_children(spark, root) if n.startswith(VERSION_PREFIX))
     for name in reversed(names):
-        if path_exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
+        if path_exists(spark, f"{root.rstrip('/')}/{name}/{RELEASED}"):
             return f"{root.rstrip('/')}/{name}"
     return None
 

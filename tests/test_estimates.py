@@ -75,3 +75,12 @@ def test_cost_centre_inference_beats_the_majority_label(spark, root):
     out = jobs.infer_cost_centre_untagged(spark, root)
     bad = out.where((F.col("confidence") < 0) | (F.col("confidence") > 1)).count()
     assert bad == 0
+
+
+def test_month_end_forecast_is_near_the_actual_month(spark, root):
+    spend = inputs.daily_spend(spark, root)
+    march = spend.where("date >= '2026-03-01' AND date < '2026-04-01'")
+    actual = float(march.agg(F.sum("total_cost_usd")).first()[0])
+    found = jobs.forecast_month_end_spend(spark, root).agg(F.sum("forecast_month_total"), F.sum("mtd_cost")).first()
+    assert abs(found[0] - actual) <= 0.25 * actual
+    assert abs(found[0] - actual) < abs(float(found[1]) - actual)  # nearer than the month so far

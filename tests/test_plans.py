@@ -14,6 +14,9 @@ def test_daily_spend_plan_is_jvm_only_and_pushes_the_window(spark, data_dir):
     text = plan_text(inputs.daily_spend(spark, root))
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "PushedFilters: [IsNotNull(usage_start_time), GreaterThanOrEqual(usage_start_time" in text
+    responses = [line for line in text.splitlines() if "FileScan" in line and "fetched_at" not in line and "body" in line]
+    assert 1 <= len(responses) <= 2
+    assert all("GreaterThanOrEqual(export_date" in line for line in responses)
 
 
 def test_flattening_needs_no_shuffle(spark, data_dir):

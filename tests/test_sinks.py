@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from ledgerline.plans import sinks
 from ledgerline.sources import tables
 
@@ -36,3 +38,9 @@ def test_publish_makes_a_new_version_that_readers_switch_to(spark, work_dir):
     sinks.publish(spark.createDataFrame([(d1, "new")], SCHEMA), root, "day")
     schema = tables._struct(("day", tables.D), ("v", tables.S))
     assert [r["v"] for r in sinks.read_published(spark, root, schema).collect()] == ["new"]
+    tested = sinks.write_version(spark.createDataFrame([(d1, "tested")], SCHEMA), root, "day")
+    assert [r["v"] for r in sinks.read_published(spark, root, schema).collect()] == ["new"]
+    sinks.release(spark, tested)
+    assert [r["v"] for r in sinks.read_published(spark, root, schema).collect()] == ["tested"]
+    with pytest.raises(RuntimeError):
+        sinks.release(spark, f"{root}/version=none")
