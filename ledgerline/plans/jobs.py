@@ -17,6 +17,7 @@ from ledgerline.functions.money import MONEY
 from ledgerline.operators import (
     approx,
     aws_responses,
+    commitment,
     coverage,
     gcp_reports,
     line_items,
@@ -26,6 +27,7 @@ from ledgerline.operators import (
     resources,
     spend,
     staging,
+    statements,
 )
 from ledgerline.plans import daily_run, inputs, line_item_store, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
@@ -213,6 +215,11 @@ def unmapped_tags_report(spark: SparkSession, root: str) -> DataFrame:
     return spend.unmapped_tags_report(_spend(spark, root))
 
 
+def chargeback_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's whole spend charged to cost centres, unallocated spend in proportion to their own."""
+    return statements.chargeback_statement(_spend(spark, root))
+
+
 def check_row_growth(spark: SparkSession, root: str) -> DataFrame:
     groups = spend.aggregate_daily_spend(inputs.stg_billing_raw(spark, root))
     return quality.check_row_growth(spark, groups, FIRST_DAY, LAST_DAY, MONTHS)
@@ -330,11 +337,35 @@ def aws_responses_vs_line_items(spark: SparkSession, root: str) -> DataFrame:
     return line_items.responses_vs_line_items(inputs.aws_landing(spark, root), groups)
 
 
+def _staging_from_line_items(spark: SparkSession, root: str) -> DataFrame:
+    _, gcp = inputs.normalized_landing(spark, root)
+    return staging.union_providers(line_items.stage_line_items(_current_items(spark, root)), staging.stage_gcp(gcp))
+
+
 def daily_spend_from_line_items(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend with the AWS side built from current line items instead of the cost responses."""
-    _, gcp = inputs.normalized_landing(spark, root)
-    stg = staging.union_providers(line_items.stage_line_items(_current_items(spark, root)), staging.stage_gcp(gcp))
-    return spend.daily_spend(stg, AS_OF, MONTHS)
+    return spend.daily_spend(_staging_from_line_items(spark, root), AS_OF, MONTHS)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write an aggregate that is read more than once."""
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def explain_monthly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Why each cost centre's bill changed from month to month: resources new, ended, retagged, or with another cost."""
+    costs = _written(statements.monthly_resource_cost(_staging_from_line_items(prepare(spark), root)), "resource_cost")
+    return statements.explain_monthly_change(costs, *costs.agg(F.min("month"), F.max("month")).first())
+
+
+def recommend_hourly_commitment(spark: SparkSession, root: str) -> DataFrame:
+    """Per AWS service, the hourly spend commitment that would have cost least over the hours on record."""
+    hourly = _written(commitment.hourly_usage_spend(_current_items(prepare(spark), root)), "hourly_spend")
+    span = F.unix_seconds(F.max("hour")) - F.unix_seconds(F.min("hour"))
+    hours = hourly.agg(span.alias("span")).first()["span"]
+    return commitment.recommend_hourly_commitment(hourly, 0 if hours is None else hours // 3600 + 1)
 
 
 def quarantine_aws_responses(spark: SparkSession, root: str) -> DataFrame:

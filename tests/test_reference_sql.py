@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.operators import (
     aws_responses,
+    commitment,
     coverage,
     gcp_export,
     gcp_reports,
@@ -15,6 +16,7 @@ from ledgerline.operators import (
     resources,
     spend,
     staging,
+    statements,
 )
 from ledgerline.plans import jobs
 from tests.compare import assert_same_rows, duckdb_rows
@@ -69,6 +71,9 @@ CASES = [
     (jobs.aws_responses_vs_line_items, line_items.RESPONSES_VS_LINE_ITEMS_SQL),
     (jobs.daily_spend_from_line_items, spend.DAILY_SPEND_FROM_LINE_ITEMS_SQL),
     (jobs.daily_spend_in_usd, spend.DAILY_SPEND_IN_USD_SQL),
+    (jobs.chargeback_statement, statements.CHARGEBACK_STATEMENT_SQL),
+    (jobs.explain_monthly_change, statements.EXPLAIN_MONTHLY_CHANGE_SQL),
+    (jobs.recommend_hourly_commitment, commitment.RECOMMEND_HOURLY_COMMITMENT_SQL),
     (jobs.stream_gcp_daily_cost, gcp_reports.GCP_DAILY_COST_SQL),
     (jobs.stream_late_row_alerts, gcp_reports.LATE_ROW_ALERTS_SQL),
 ]
