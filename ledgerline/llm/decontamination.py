@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ class Items:
 
 
 def _words(texts: list[str]) -> list[list[int]]:
-    hashes, bounds = token_hashes(pa.array(texts, pa.string()), WORDS)
+    hashes, bounds = token_hashes(pc.utf8_lower(pa.array(texts, pa.string())), WORDS, fold_case=False)
     return [hashes[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
 
 
@@ -66,7 +67,7 @@ def _known(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 def _strides(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a text column, where each row's begin, and the stride of each word; strides never span two rows."""
-    hashes, bounds = token_hashes(texts, WORDS)
+    hashes, bounds = token_hashes(pc.utf8_lower(texts), WORDS, fold_case=False)
     counts = -(-np.diff(bounds) // STRIDE)
     firsts = np.cumsum(counts) - counts
     row = np.repeat(np.arange(len(counts)), np.diff(bounds))

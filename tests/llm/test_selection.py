@@ -83,7 +83,7 @@ def test_kth_highest_is_exact(spark, monkeypatch):
 
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
-    items = [(n, words(1000 + n, 40) + ". The answer is " + words(2000 + n, 4) + ".") for n in range(12)]
+    items = [(n, (words(1000 + n, 40) + ". The answer is " + words(2000 + n, 4) + ".").replace("e", "é")) for n in range(12)]
     benchmark = spark.createDataFrame([*items, (50, None), (51, " "), (None, "x")], "item_id long, text string")
     rows = [(n, words(n, 300), "a") for n in range(200)]
     held = {}
