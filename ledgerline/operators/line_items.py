@@ -194,6 +194,20 @@ def daily_cost_groups(
     )
 
 
+def landing_rows_from_groups(groups: DataFrame) -> DataFrame:
+    """Daily cost groups, with their day as ``export_date``, in the form of landed responses; groups stay separate rows."""
+    account, service = F.col("linked_account_id"), F.col("service_name")
+    return groups.select(
+        "export_date",
+        "service_name",
+        "linked_account_id",
+        aws_tag_from_key(F.col("tag_key")).alias("cost_center_tag"),
+        F.col("amount").alias("line_item_unblended_cost"),
+        F.lit("Usage").alias("line_item_type"),
+        F.concat(account, F.lit("/"), service).alias("line_item_resource_id"),
+    )
+
+
 def sample_lines(current: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Keep each line independently with probability ``fraction``.
 

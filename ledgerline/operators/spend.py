@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, month_start, months_ago
 from ledgerline.functions.money import SUM_MONEY, money_minus, money_plus, ratio, sum_money
-from ledgerline.functions.tags import CANONICAL_NAMES, is_untagged
+from ledgerline.functions.tags import CANONICAL_NAMES, is_untagged, tag_map_sql
 from ledgerline.operators.line_items import AWS_STAGED_FROM_LINE_ITEMS_SQL
 from ledgerline.operators.staging import AWS_STAGED_SQL, GCP_KEPT_SQL, GCP_STAGED_SQL, STG_BILLING_RAW_SQL
 
@@ -227,6 +227,17 @@ FROM ({STG_BILLING_RAW_SQL}) WHERE date >= DATE '2025-03-01'
 GROUP BY date, cloud_provider, cost_centre, service_name, account_id
 """
 
+
+def _registry_name_sql(column: str) -> str:
+    return f"""coalesce((SELECT min(cost_centre) FROM cost_centre_registry r WHERE r.tag = {column}
+              HAVING count(DISTINCT cost_centre) = 1), {column})"""
+
+
+# Daily spend with names from Finance's registry in place of the fixed map.
+DAILY_SPEND_FROM_REGISTRY_SQL = DAILY_SPEND_SQL.replace(
+    tag_map_sql("cost_center_tag"), _registry_name_sql("cost_center_tag")
+).replace(tag_map_sql("label_cost_centre"), _registry_name_sql("label_cost_centre"))
+
 _DS = f"daily_spend AS ({DAILY_SPEND_SQL})"
 _TOTALS = f"""{_DS},
 totals AS (SELECT date, cloud_provider, cost_centre, sum(total_cost_usd) AS total

@@ -41,6 +41,9 @@ REJECTED_DAYS = T.StructType(
 )
 
 STEPS = ["land_aws", "land_gcp", "normalize", "stage", "test", "publish", "audit"]
+# Where landed tags get their canonical names: as days land, through the fixed map; or when staging is built, from the
+# landed values, through the fixed map or Finance's registry.
+MAP_ON_LANDING, MAP_IN_STAGING, MAP_FROM_REGISTRY = "landing", "staging", "registry"
 # Marks a run that its column tests ended.
 BLOCKED = "blocked"
 
@@ -88,6 +91,9 @@ class RunParams:
     mapping: Mapping[str, str] | None = None
     minimums: dict[str, int] = field(default_factory=lambda: dict(quality.DEFAULT_MINIMUMS))
     pipeline: str = quality.DEFAULT_PIPELINE
+    tags: str = MAP_ON_LANDING
+    # Only what the clouds had delivered by then; None takes everything.
+    delivered_until: dt.datetime | None = None
 
     def __post_init__(self) -> None:
         self.first_day, self.last_day, self.as_of = (as_date(d) for d in (self.first_day, self.last_day, self.as_of))
@@ -95,7 +101,8 @@ class RunParams:
     def key(self, source_root: str = "") -> str:
         text = json.dumps(
             [source_root, str(self.first_day), str(self.last_day), str(self.as_of), self.months,
-             sorted((self.mapping or {}).items()), sorted(self.minimums.items()), self.pipeline]
+             sorted((self.mapping or {}).items()), sorted(self.minimums.items()), self.pipeline,
+             self.tags, str(self.delivered_until)]
         )
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
@@ -144,31 +151,40 @@ def append_audit(rows: DataFrame, path: str) -> None:
 
 
 def land_aws_days(
-    spark: SparkSession, responses: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool = True
+    spark: SparkSession, responses: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool | None = None,
+    days: list[dt.date] | None = None,
 ) -> dict:
-    """Land saved responses for the run days; a rejected day lands nothing and is recorded with its reasons."""
+    """Land saved responses for the run days, or the given ones; a rejected day lands nothing and is recorded with its reasons."""
     day = F.col("export_date")
-    responses = responses.where((day >= F.lit(p.first_day)) & (day <= F.lit(p.last_day)))
+    map_tags = p.tags == MAP_ON_LANDING if map_tags is None else map_tags
+    responses = responses.where(day.isin(days) if days else (day >= F.lit(p.first_day)) & (day <= F.lit(p.last_day)))
+    if p.delivered_until:
+        responses = responses.where(F.col("fetched_at") <= F.lit(p.delivered_until))
     rows, bad = aws_responses.land_responses(responses)
     if map_tags:
         rows = normalize.apply_tag_map(rows, "cost_center_tag", p.mapping)
-    result = sinks.replace_days(rows, wh.aws_billing, "export_date", (p.first_day, p.last_day), on_empty="keep")
+    result = sinks.replace_days(rows, wh.aws_billing, "export_date", days or (p.first_day, p.last_day), on_empty="keep")
     sinks.append(bad.withColumn("recorded_at", F.current_timestamp()), wh.rejected_days)
     for row in tables.read_table(spark, wh.rejected_days, REJECTED_DAYS).where(
-        (F.col("export_date") >= F.lit(p.first_day)) & (F.col("export_date") <= F.lit(p.last_day))
+        day.isin(days) if days else (day >= F.lit(p.first_day)) & (day <= F.lit(p.last_day))
     ).select("export_date", "reasons").distinct().collect():
         log.warning("AWS day %s rejected: %s", row["export_date"], row["reasons"])
     return result
 
 
 def land_gcp_days(
-    spark: SparkSession, export: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool = True
+    spark: SparkSession, export: DataFrame, wh: Warehouse, p: RunParams, map_tags: bool | None = None,
+    days: list[dt.date] | None = None,
 ) -> dict:
-    """Land the export for the run days by usage day; a day without source rows is cleared."""
-    rows = gcp_export.flatten_export(gcp_export.select_usage_days(export, p.first_day, p.last_day))
+    """Land the export for the run days, or the given ones, by usage day; a day without source rows is cleared."""
+    map_tags = p.tags == MAP_ON_LANDING if map_tags is None else map_tags
+    if p.delivered_until:
+        export = export.where(F.col("export_time") <= F.lit(p.delivered_until))
+    first, last = (min(days), max(days)) if days else (p.first_day, p.last_day)
+    rows = gcp_export.flatten_export(gcp_export.select_usage_days(export, first, last))
     if map_tags:
         rows = normalize.apply_tag_map(rows, "label_cost_centre", p.mapping)
-    return sinks.replace_days(rows, wh.gcp_billing, "usage_start_date", (p.first_day, p.last_day), on_empty="clear")
+    return sinks.replace_days(rows, wh.gcp_billing, "usage_start_date", days or (p.first_day, p.last_day), on_empty="clear")
 
 
 def normalize_landing_days(
@@ -195,6 +211,41 @@ def read_landing(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFra
     return aws, gcp
 
 
+def map_from_registry(
+    spark: SparkSession, source_root: str, wh: Warehouse, aws: DataFrame, gcp: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Landing rows with Finance's names; registry tags with several names and landed tags without one are reported."""
+    registry = tables.read_raw(spark, source_root, "cost_centre_registry")
+    report, rejected = normalize.registry_mapping_report(aws, gcp, registry)
+    sinks.publish(report.where(~F.col("is_mapped")).drop("is_mapped", "mapped_tag"), wh.path("unmapped_tags"))
+    sinks.publish(rejected, wh.path("rejected_registry_tags"))
+    for row in rejected.collect():
+        log.warning("registry tag %r rejected: conflicting names %s", row["tag"], row["names"])
+    return (
+        normalize.map_rows_from_registry(aws, "cost_center_tag", registry).drop("is_mapped"),
+        normalize.map_rows_from_registry(gcp, "label_cost_centre", registry).drop("is_mapped"),
+    )
+
+
+def build_staging(spark: SparkSession, source_root: str, wh: Warehouse, p: RunParams) -> None:
+    """Publish staging from all landed days."""
+    aws, gcp = read_landing(spark, wh)
+    if p.tags == MAP_FROM_REGISTRY:
+        aws, gcp = map_from_registry(spark, source_root, wh, aws, gcp)
+    elif p.tags == MAP_IN_STAGING:
+        aws = normalize.apply_tag_map(aws, "cost_center_tag", p.mapping)
+        gcp = normalize.apply_tag_map(gcp, "label_cost_centre", p.mapping)
+    sinks.publish(staging.build_staging(aws, gcp), wh.stg_billing_raw)
+
+
+def tested_spend(spark: SparkSession, wh: Warehouse, p: RunParams) -> str:
+    """Write daily spend as a new version and test it with staging; returns its folder, or raises if a test fails."""
+    stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
+    folder = sinks.write_version(spend.daily_spend(stg, p.as_of, p.months), wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
+    quality.raise_if_blocked(quality.column_tests(stg, tables.read_table(spark, folder, tables.DAILY_SPEND)).collect())
+    return folder
+
+
 def daily_billing_run(
     spark: SparkSession,
     source_root: str,
@@ -226,29 +277,19 @@ def daily_billing_run(
         return None
     if step("land_gcp", lambda: land_gcp_days(spark, tables.read_raw(spark, source_root, "gcp_billing_export"), wh, p)):
         return None
-    # Landing already applied the map to the run days; the map is a fixed point, so there is nothing left to do.
+    # Tags are mapped as days land or when staging is built; the map is a fixed point, so there is nothing left to do.
     if step("normalize", lambda: None):
         return None
 
-    def build_stage():
-        aws, gcp = read_landing(spark, wh)
-        sinks.publish(staging.build_staging(aws, gcp), wh.stg_billing_raw)
-
-    if step("stage", build_stage):
+    if step("stage", lambda: build_staging(spark, source_root, wh, p)):
         return None
 
     def run_tests():
-        stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
-        candidate = spend.daily_spend(stg, p.as_of, p.months)
-        folder = sinks.write_version(candidate, wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
-        written = tables.read_table(spark, folder, tables.DAILY_SPEND)
-        report = quality.column_tests(stg, written).collect()
         try:
-            quality.raise_if_blocked(report)
+            return tested_spend(spark, wh, p).rsplit("/", 1)[1]
         except quality.QualityGateError:
             markers.mark(BLOCKED)
             raise
-        return folder.rsplit("/", 1)[1]
 
     if step("test", run_tests):
         return None

@@ -29,7 +29,7 @@ from ledgerline.operators import (
     staging,
     statements,
 )
-from ledgerline.plans import daily_run, inputs, line_item_store, sinks, tag_history_store
+from ledgerline.plans import catch_up, daily_run, inputs, line_item_store, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
 from ledgerline.streaming import feeds
 from ledgerline.sources import tables
@@ -43,6 +43,7 @@ AS_OF = spend.DEFAULT_AS_OF
 MONTHS = spend.DEFAULT_MONTHS
 MONTH_TO_DATE_DAY = dt.date(2026, 3, 31)
 FORECAST_DAY = dt.date(2026, 3, 15)
+RELOAD_SINCE = dt.datetime(2026, 3, 1, 6, tzinfo=dt.timezone.utc)
 
 
 def _spend(spark: SparkSession, root: str) -> DataFrame:
@@ -154,6 +155,24 @@ def resume_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_run.daily_billing_run(spark, root, warehouse)
 
 
+def registry_billing_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily job with Finance's registry, instead of the fixed map, as the source of cost-centre names."""
+    params = daily_run.RunParams(tags=daily_run.MAP_FROM_REGISTRY)
+    return daily_run.daily_billing_run(spark, root, new_work_dir(prepare(spark), "registry_billing_run"), params)
+
+
+def fill_missing_aws_days(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job with AWS days that landed no responses filled from line items; returns the filled rows."""
+    return catch_up.fill_missing_aws_days(spark, root, new_work_dir(prepare(spark), "fill_missing_aws_days"))
+
+
+def reload_changed_days(spark: SparkSession, root: str) -> DataFrame:
+    """A daily run as of 1 March 2026, then a reload of only the days that received more data since."""
+    warehouse = new_work_dir(prepare(spark), "reload_changed_days")
+    daily_run.daily_billing_run(spark, root, warehouse, daily_run.RunParams(delivered_until=RELOAD_SINCE))
+    return catch_up.reload_changed_days(spark, root, warehouse, RELOAD_SINCE)
+
+
 def landing_row_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     return quality.landing_counts_by_day(
         spark, inputs.aws_landing(spark, root), inputs.gcp_landing(spark, root), FIRST_DAY, LAST_DAY

@@ -107,13 +107,18 @@ def _write_days(
     return {"written": sorted(d.isoformat() for d in written), "empty": [d.isoformat() for d in empty]}
 
 
+def new_name() -> str:
+    """A name that sorts by time and is never used twice."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def _pending(path: str) -> str:
     return f"{path.rstrip('/')}_pending"
 
 
 def save_merge(df: DataFrame, path: str, date_col: str, days: list[dt.date], on_empty: str = "keep") -> str:
     """Save merged rows and what to do with them as a pending merge of the table; returns its name."""
-    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    name = new_name()
     plan = [(day, date_col, on_empty) for day in days]
     spark = df.sparkSession
     spark.createDataFrame(plan, "day date, date_col string, on_empty string").write.parquet(f"{_pending(path)}/{name}/days")
@@ -209,7 +214,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
-def read_published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_published(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     folder = current_version(spark, root)
     if folder is None:
         return spark.createDataFrame([], schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import aws_responses, line_items, models, quality
-from ledgerline.plans import daily_run, jobs, line_item_store, sinks
+from ledgerline.plans import catch_up, daily_run, jobs, line_item_store, sinks
 from ledgerline.sources import tables
 from tests.compare import assert_same_rows
 from tests.test_worked_example import write_inputs
@@ -32,6 +32,25 @@ def test_a_blocked_run_reads_corrected_input_again(spark, work_dir):
     assert daily_run.daily_billing_run(spark, root, warehouse, params).count() == 6
 
 
+def test_reloading_changed_days_twice_changes_no_table(spark, work_dir):
+    root, warehouse = f"{work_dir}/inputs", f"{work_dir}/warehouse"
+    write_inputs(spark, root)
+    params = daily_run.RunParams(first_day="2024-02-01", last_day="2024-02-02", as_of="2024-02-02")
+    daily_run.daily_billing_run(spark, root, warehouse, params)
+    since = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+
+    def tables_now():
+        wh = daily_run.Warehouse(warehouse)
+        frames = [*daily_run.read_landing(spark, wh), sinks.read_published(spark, wh.daily_spend, tables.DAILY_SPEND)]
+        return [sorted(map(repr, f.collect())) for f in frames]
+
+    first = tables_now()
+    for _ in range(2):
+        changed = catch_up.reload_changed_days(spark, root, warehouse, since, params).collect()
+        assert changed and all(r["rows_before"] == r["rows_after"] and r["cost_before"] == r["cost_after"] for r in changed)
+        assert tables_now() == first
+
+
 def test_small_days_are_written_as_one_file_each(spark, work_dir):
     first = dt.date(2025, 1, 1)
     rows = spark.range(4000).select((F.lit(first) + (F.col("id") % 40).cast("int")).alias("day"), "id").repartition(8)

@@ -18,7 +18,7 @@ from ledgerline.operators import (
     staging,
     statements,
 )
-from ledgerline.plans import jobs
+from ledgerline.plans import catch_up, jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -71,6 +71,9 @@ CASES = [
     (jobs.aws_responses_vs_line_items, line_items.RESPONSES_VS_LINE_ITEMS_SQL),
     (jobs.daily_spend_from_line_items, spend.DAILY_SPEND_FROM_LINE_ITEMS_SQL),
     (jobs.daily_spend_in_usd, spend.DAILY_SPEND_IN_USD_SQL),
+    (jobs.registry_billing_run, spend.DAILY_SPEND_FROM_REGISTRY_SQL),
+    (jobs.fill_missing_aws_days, catch_up.FILLED_AWS_DAYS_SQL),
+    (jobs.reload_changed_days, catch_up.RELOADED_DAYS_SQL),
     (jobs.chargeback_statement, statements.CHARGEBACK_STATEMENT_SQL),
     (jobs.explain_monthly_change, statements.EXPLAIN_MONTHLY_CHANGE_SQL),
     (jobs.recommend_hourly_commitment, commitment.RECOMMEND_HOURLY_COMMITMENT_SQL),
