@@ -60,9 +60,14 @@ def _words(texts: list[str]) -> list[list[int]]:
 
 
 def _known(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The number of each word among the sorted terms, -1 for others."""
-    place = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
-    return np.where(terms[place] == hashes, place, -1)
+    """The number of each word among the sorted terms, -1 for others; most are settled by a table over their low bits."""
+    table = np.full(1 << 16, -1)
+    table[(terms & np.uint64(0xFFFF)).astype(np.int64)] = np.arange(len(terms))
+    term = table[(hashes & np.uint64(0xFFFF)).astype(np.int64)]
+    other = np.flatnonzero((term >= 0) & (terms[term] != hashes))
+    place = np.minimum(np.searchsorted(terms, hashes[other]), len(terms) - 1)
+    term[other] = np.where(terms[place] == hashes[other], place, -1)
+    return term
 
 
 def _strides(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +88,8 @@ def term_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
         for batch in batches:
             hashes, _, stride, firsts = _strides(batch.column(0))
             term = _known(hashes, terms)
-            held = np.unique(stride[term >= 0] * len(terms) + term[term >= 0]) % len(terms)
+            cells = np.sort(stride[term >= 0] * len(terms) + term[term >= 0])
+            held = cells[np.diff(cells, prepend=-1) > 0] % len(terms)  # each term once a stride
             found[:-1] += np.bincount(held, minlength=len(terms))
             found[-1] += firsts[-1]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["term", "n"])
