@@ -1,19 +1,22 @@
-"""Benchmark decontamination by latent semantic retrieval.
+"""Benchmark decontamination by exact counts of shared words.
 
-Documents are read in overlapping passages. The TF-IDF matrix of all passages over the benchmark's informative terms is
-factored by a distributed randomised SVD: every task adds up its share of the matrix times a random projection, and only
-that small sum reaches the driver. Passages whose latent vector is close to an item's are candidates; a candidate counts
-as a leak if a long enough common subsequence of words runs through both, or a shorter one together with the item's
-answer (the words of its last sentence), as in a paraphrase.
+A document holds an item if a long enough common subsequence of words runs through both, or a shorter one together with
+the item's answer (the words of its last sentence), as in a paraphrase. Neither can be longer than the number of words
+that the item and the text share. That number is counted for every item at every place of every text, so no copy is
+missed, and only places that share enough words are compared in order.
 
-The benchmark is the set of queries: its items, not the documents, are held by every task.
+Counting is cheap because a word counts from the first place that reaches it to the last one: a frequent word, which all
+places of a text hold, is added once and taken away once. The benchmark is the set of queries: its items, not the
+documents, are held by every task.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +27,43 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import broadcast_if_small, materialised, read_table, text_batches
 from ledgerline.llm.tokens import WORDS, token_hashes
 
-PASSAGE_WORDS = 64
+# Places begin at every so many words.
 STRIDE = 32
-# Terms in more than this share of passages say little about a passage, unless they are among an item's rarest.
-COMMON = 0.003
-RAREST = 8
-COMPONENTS = 256
-MIN_COSINE = 0.15
-# Share of an item's own latent weight that a passage has to carry, less for items longer than a passage.
-MIN_COVER = 0.45
 # Shares of an item's words that a common subsequence has to cover, alone or with the item's answer.
 MIN_OVERLAP = 0.65
 MIN_OVERLAP_WITH_ANSWER = 0.5
 MIN_ANSWER = 0.8
+# Half of an item made of frequent words turns up in any long text, so with the answer it has to lie in a stretch of at
+# most this many times the item's length.
+MAX_STRETCH = 1.5
+# Items counted at a time, and bytes of text.
+_GROUP_ITEMS = 256
+_TEXT_BYTES = 4 << 20
 _BROADCAST_ROWS = 1_000_000
 
 
 @dataclass
-class Items:
-    """The benchmark: ids, words as hashes, answers, and the terms in use with the latent vector of each item."""
+class Item:
+    id: int
+    words: list[int]
+    answer: set[int]
 
-    ids: list[int]
-    words: list[list[int]]
-    answers: list[set[int]]
-    terms: np.ndarray
-    weights: np.ndarray
-    latent_terms: np.ndarray
-    latent_items: np.ndarray
-    covers: np.ndarray
+
+@dataclass
+class Group:
+    """Items to look for in places of so many strides, with the list of those that hold each term.
+
+    The list of term t runs from ``begins[t]`` to ``begins[t + 1]`` in ``holders`` and ``counts``, how often each holds
+    it. An item needs ``least`` shared words at a place; ``answered`` tells which of the two rules is meant.
+    """
+
+    items: list[Item]
+    strides: int
+    answered: bool
+    least: np.ndarray
+    begins: np.ndarray
+    holders: np.ndarray
+    counts: np.ndarray
 
 
 def _words(texts: list[str]) -> list[list[int]]:
@@ -80,125 +92,66 @@ def _strides(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return hashes, bounds, stride, np.append(firsts, counts.sum())
 
 
-def term_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many strides of the documents each term occurs, and the number of strides."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, strides = np.zeros(len(terms) + 1, np.int64), 0
-        for batch in batches:
-            hashes, _, stride, firsts = _strides(batch.column(0))
-            term = _known(hashes, terms)
-            cells = np.sort(stride[term >= 0] * len(terms) + term[term >= 0])
-            held = cells[np.diff(cells, prepend=-1) > 0] % len(terms)  # each term once a stride
-            found[:-1] += np.bincount(held, minlength=len(terms))
-            found[-1] += firsts[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["term", "n"])
-
-    total = np.zeros(len(terms) + 1, np.int64)
-    for row in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        total[row["term"]] = row["n"]
-    return total[:-1], int(total[-1])
-
-
-def _passages(texts: pa.Array, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
-    """The TF-IDF matrix of passages, as (passage, term, value) by passage; a passage is a stride and the one after it."""
-    hashes, bounds, stride, firsts = _strides(texts)
-    term = _known(hashes, terms)
-    stride, term = stride[term >= 0], term[term >= 0]
-    starts = np.zeros(firsts[-1] + 1, bool)
-    starts[firsts] = True
-    back = ~starts[stride]  # the first stride of a row has none before it
-    cells, counts = np.unique(np.concatenate((stride, stride[back] - 1)) * len(terms) + np.concatenate((term, term[back])), return_counts=True)
-    return cells // len(terms), cells % len(terms), counts * weights[cells % len(terms)], (hashes, bounds, firsts)
-
-
-def _times(passage: np.ndarray, term: np.ndarray, value: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The product of a passage matrix with a table (term, component), the length of each passage and its first cell."""
-    begins = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-    counts = np.diff(np.append(begins, len(passage)))
-    out = np.zeros((len(begins), table.shape[1]), np.float32)
-    value = value.astype(np.float32)
-    for nth in range(counts.max()):
-        rows = np.flatnonzero(counts > nth)
-        cells = begins[rows] + nth
-        out[rows] += value[cells, None] * table[term[cells]]
-    return out, np.sqrt(np.add.reduceat(value * value, begins)), begins
-
-
-def projected(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """The Gram matrix of all passages' TF-IDF vectors (of length one) times a projection, summed over tasks by Spark."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(terms), projection.shape[1]))
-        for batch in batches:
-            passage, term, value, _ = _passages(batch.column(0), terms, weights)
-            if not len(passage):
-                continue
-            latent, lengths, begins = _times(passage, term, value, projection)
-            latent /= lengths[:, None] ** 2  # both factors of the Gram matrix hold vectors of length one
-            row = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(passage))))
-            order = np.argsort(term, kind="stable")
-            for cells in np.split(order, np.flatnonzero(np.diff(term[order])) + 1):
-                total[term[cells[0]]] += value[cells].astype(np.float32) @ latent[row[cells]]
-        held = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, total[held].T)], names=["term", *columns])
-
-    columns = [f"c{n}" for n in range(projection.shape[1])]
-    parts = docs.select("text").mapInArrow(multiply, "term long, " + ", ".join(f"{c} double" for c in columns))
-    summed = parts.groupBy("term").agg(*[F.sum(c).alias(c) for c in columns])
-    out = np.zeros((len(terms), projection.shape[1]))
-    for row in summed.collect():
-        out[row["term"]] = row[1:]
-    return out
-
-
-def latent_space(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, items: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Right singular vectors (term, component) of all passages stacked on the benchmark's items, by randomised SVD.
-
-    ``items`` holds the items' TF-IDF vectors. They enter with as much weight as the corpus, so that an item has its
-    direction however rarely it leaked. One pass over the documents is enough: the sketch of the Gram matrix is factored
-    by Nystrom's method.
-    """
-    width = min(COMPONENTS, len(terms), len(items) + 32)
-    projection = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(terms), width)))[0].astype(np.float32)
-    sketch = projected(docs, terms, weights, projection)
-    trace = float(np.einsum("tc,tc->", sketch, projection)) * len(terms) / width
-    energy = max(trace, 1.0) / len(items)
-    sketch += energy * (items.T @ (items @ projection))
-    shift = 1e-6 * np.linalg.norm(sketch)
-    sketch += shift * projection
-    core = projection.T.astype(float) @ sketch
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
-    root = vectors[:, values > shift / 10] / np.sqrt(values[values > shift / 10])
-    return np.linalg.svd(sketch @ root, full_matrices=False)[0].astype(np.float32)
-
-
-def prepared(docs: DataFrame, benchmark: DataFrame) -> Items | None:
-    """Learn the latent space of the documents and place the benchmark's items in it; None for an empty benchmark."""
+def read_items(benchmark: DataFrame) -> list[Item]:
+    """The benchmark's items that hold words."""
     rows = sorted((r["item_id"], r["text"]) for r in benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct().collect())
-    rows = [(i, text, words) for (i, text), words in zip(rows, _words([text for _, text in rows])) if words]
-    if not rows:
-        return None
-    words = [w for _, _, w in rows]
-    last = [[s for s in text.replace("?", ".").replace("\n", ".").split(".") if s.strip()][-1:] or [text] for _, text, _ in rows]
-    answers = [set(a) or set(w[-5:]) for a, w in zip(_words([s[0] for s in last]), words)]
-    terms = np.unique(np.concatenate([np.array(w, np.uint64) for w in words]))
-    frequency, strides = term_frequencies(docs, terms)
-    rare = {int(t) for w in words for t in sorted(set(w), key=lambda t: frequency[np.searchsorted(terms, np.uint64(t))])[:RAREST]}
-    used = (frequency <= COMMON * strides) | np.isin(terms, np.array(sorted(rare), np.uint64))
-    terms, weights = terms[used], np.log((strides + 1) / (frequency[used] + 1)) + 1e-3
-    matrix = np.zeros((len(rows), len(terms)), np.float32)
-    for n, item in enumerate(words):
-        for word, count in Counter(_known(np.array(item, np.uint64), terms).tolist()).items():
-            if word >= 0:
-                matrix[n, word] = count * weights[word]
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix /= norms
-    space = latent_space(docs, terms, weights, matrix)
-    latent = matrix @ space
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    covers = MIN_COVER * norms[:, 0] * np.minimum(1, PASSAGE_WORDS / np.array([len(w) for w in words]))
-    return Items([i for i, _, _ in rows], words, answers, terms, weights, space, latent, covers.astype(np.float32))
+    last = [[s for s in text.replace("?", ".").replace("\n", ".").split(".") if s.strip()][-1:] or [text] for _, text in rows]
+    found = zip(rows, _words([text for _, text in rows]), _words([s[0] for s in last]))
+    return [Item(i, words, set(answer) or set(words[-5:])) for (i, _), words, answer in found if words]
+
+
+def _strides_for(words: int, answered: bool) -> int:
+    """Strides of a place, so that one place holds any stretch that can match an item of so many words."""
+    if answered:
+        return -(-(math.ceil(MAX_STRETCH * words) + STRIDE - 1) // STRIDE)
+    return 2 + 2 * -(-words // STRIDE)
+
+
+def grouped(items: list[Item], terms: np.ndarray) -> list[Group]:
+    """All items under both rules, in groups that share the length of their places."""
+    groups = []
+    for answered, share in ((False, MIN_OVERLAP), (True, MIN_OVERLAP_WITH_ANSWER)):
+        for strides, same in groupby(sorted(items, key=lambda i: len(i.words)), lambda i: _strides_for(len(i.words), answered)):
+            same = list(same)
+            for at in range(0, len(same), _GROUP_ITEMS):
+                part = same[at : at + _GROUP_ITEMS]
+                words = np.searchsorted(terms, np.array([w for i in part for w in i.words], np.uint64))
+                cells, counts = np.unique(words * len(part) + np.repeat(np.arange(len(part)), [len(i.words) for i in part]), return_counts=True)
+                begins = np.searchsorted(cells, np.arange(len(terms) + 1) * len(part))
+                least = np.array([math.ceil(share * len(i.words)) for i in part])
+                groups.append(Group(part, strides, answered, least, begins, cells % len(part), counts))
+    return groups
+
+
+def shared_places(groups: list[Group], term: np.ndarray, stride: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[Group, int, int, int]]:
+    """Every (group, row, first stride, item) where a place shares enough words with an item.
+
+    ``term`` and ``stride`` are those of each word in order, -1 for words in no item; ``firsts`` are the first stride of
+    each row and the number of strides.
+    """
+    term, stride = term[term >= 0], stride[term >= 0]
+    row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    # The strides where the same row has the same term before and after.
+    key = row[stride] * (term.max(initial=0) + 1) + term
+    order = np.argsort(key, kind="stable")
+    again = np.flatnonzero(np.diff(key[order]) == 0)
+    before, after = np.full(len(term), -1 << 40), np.full(len(term), 1 << 40)
+    before[order[again + 1]], after[order[again]] = stride[order[again]], stride[order[again + 1]]
+    for group in groups:
+        held = group.begins[term + 1] > group.begins[term]
+        enter = held & (stride - before > group.strides)
+        leave = held & (after - stride > group.strides)
+        at = np.concatenate((np.maximum(stride[enter] - group.strides + 1, firsts[row[stride[enter]]]), stride[leave] + 1))
+        begins, ends = (group.begins[np.concatenate((term[enter], term[leave])) + n] for n in (0, 1))
+        holders = ends - begins
+        cells = np.repeat(begins - np.cumsum(holders) + holders, holders) + np.arange(holders.sum())
+        change = group.counts[cells].astype(float)
+        change[holders[: np.count_nonzero(enter)].sum() :] *= -1
+        shape = firsts[-1] + 1, len(group.items)
+        sums = np.bincount(np.repeat(at, holders) * shape[1] + group.holders[cells], change, minlength=shape[0] * shape[1]).reshape(shape)
+        np.cumsum(sums, axis=0, out=sums)
+        for place, item in zip(*(x.tolist() for x in np.nonzero(sums[:-1] >= group.least))):
+            yield group, int(row[place]), place, item
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -215,28 +168,49 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _leaks(items: Items):
+def answered(item: Item, text: list[int]) -> bool:
+    """Whether one stretch of the text holds enough of an item's words in order, and its answer."""
+    least, width = math.ceil(MIN_OVERLAP_WITH_ANSWER * len(item.words)), math.ceil(MAX_STRETCH * len(item.words))
+    at = 0
+    while at + least <= len(text):
+        stretch = text[at : at + width]
+        missing = least - common_subsequence(item.words, stretch)
+        if missing <= 0 and len(item.answer.intersection(stretch)) >= MIN_ANSWER * len(item.answer):
+            return True
+        at += max(1, missing)  # each step on adds one word at most
+    return False
+
+
+def _cosine(a: list[int], b: list[int]) -> float:
+    a, b = Counter(a), Counter(b)
+    return sum(n * b[w] for w, n in a.items()) / (math.hypot(*a.values()) * math.hypot(*b.values()))
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with a few megabytes of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // _TEXT_BYTES)) + 1).tolist(), len(ends)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
+
+
+def _leaks(items: list[Item]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        terms = np.unique(np.concatenate([np.array(i.words, np.uint64) for i in items]))
+        groups = grouped(items, terms)
+        for batch in (piece for whole in batches for piece in _pieces(whole)):
             ids = batch.column(0).to_pylist()
-            passage, term, value, (hashes, bounds, firsts) = _passages(batch.column(1), items.terms, items.weights)
+            hashes, bounds, stride, firsts = _strides(batch.column(1))
             best: dict[tuple[int, int], tuple] = {}
-            if len(passage):
-                latent, norms, begins = _times(passage, term, value, items.latent_terms)
-                numbers = passage[begins]
-                products = latent @ items.latent_items.T
-                cosines = products / norms[:, None]
-                for at, item in zip(*np.nonzero((cosines >= MIN_COSINE) & (products >= items.covers))):
-                    row = int(np.searchsorted(firsts, numbers[at], side="right")) - 1
-                    words = items.words[item]
-                    start = bounds[row] + (numbers[at] - firsts[row]) * STRIDE
-                    part = hashes[max(bounds[row], start - len(words)) : min(bounds[row + 1], start + PASSAGE_WORDS + len(words))].tolist()
-                    overlap = common_subsequence(words, part) / len(words)
-                    answer = len(items.answers[item].intersection(part)) / len(items.answers[item])
-                    if overlap >= MIN_OVERLAP or overlap >= MIN_OVERLAP_WITH_ANSWER and answer >= MIN_ANSWER:
-                        found = (overlap, answer, float(cosines[at, item]))
-                        best[row, item] = max(best.get((row, item), found), found)
-            rows = [{"doc_id": ids[row], "item_id": items.ids[item], "overlap": o, "answer": a, "cosine": c} for (row, item), (o, a, c) in best.items()]
+            for group, row, place, n in shared_places(groups, _known(hashes, terms), stride, firsts):
+                item = group.items[n]
+                start = bounds[row] + (place - firsts[row]) * STRIDE
+                text = hashes[start : min(bounds[row + 1], start + group.strides * STRIDE)].tolist()
+                common = common_subsequence(item.words, text)
+                if common >= group.least[n] and (not group.answered or answered(item, text)):
+                    found = (common / len(item.words), len(item.answer.intersection(text)) / len(item.answer), _cosine(item.words, text))
+                    best[row, item.id] = max(best.get((row, item.id), found), found)
+            rows = [{"doc_id": ids[row], "item_id": item, "overlap": o, "answer": a, "cosine": c} for (row, item), (o, a, c) in best.items()]
             yield from pa.Table.from_pylist(rows, schema).to_batches()
 
     schema = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "overlap": pa.float64(), "answer": pa.float64(), "cosine": pa.float64()})
@@ -247,13 +221,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id) of documents and the benchmark items they hold, with the evidence.
 
     ``overlap`` is the share of the item's words in a common subsequence, ``answer`` the share of its answer found next to
-    it, ``cosine`` the latent similarity. Case, punctuation and white space don't matter. NULL and empty texts hold
+    it, ``cosine`` the similarity of the word counts of both. Case, punctuation and white space don't matter. NULL and empty texts hold
     nothing, on either side; rows that repeat a doc_id are judged one by one.
     """
     text_batches(docs.sparkSession)
-    items = prepared(docs, benchmark)
+    items = read_items(benchmark)
     result = "doc_id long, item_id long, overlap double, answer double, cosine double"
-    if items is None:
+    if not items:
         return docs.sparkSession.createDataFrame([], result)
     return docs.select("doc_id", "text").mapInArrow(_leaks(items), result)
 

@@ -99,6 +99,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_found_among_thousands_of_items(spark):
+    rng = random.Random(6)
+    items = [(n, " ".join(f"term{rng.randrange(50_000)}" for _ in range(40))) for n in range(2500)]
+    held = {n: 2 * n for n in range(1250)}
+    docs = documents(spark, [(n, f"{words(n, 50 + n % 32)} {items[item][1]} {words(n + 500, 60)}", "a") for n, item in held.items()])
+    found = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == set(held.items())
+
+
 @pytest.mark.parametrize("a, b, length", [("abcde", "xaxcxe", 3), ("aaa", "aa", 2), ("abc", "", 0), ("", "abc", 0)])
 def test_common_subsequence(a, b, length):
     assert decontamination.common_subsequence(list(map(ord, a)), list(map(ord, b))) == length
