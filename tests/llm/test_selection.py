@@ -108,6 +108,19 @@ def test_copies_are_found_among_thousands_of_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == set(held.items())
 
 
+def test_paraphrases_without_the_rare_words_are_found_at_every_offset(spark):
+    rng = random.Random(7)
+    frequent = sorted(set(words(1, 80).split()))
+    body = [rng.choice(frequent) if n % 2 else f"rare{n}" for n in range(36)]
+    answer = ". It is " + " ".join(rng.sample(frequent, 4)) + "."
+    told = " ".join(w.replace("rare", "other") for w in body) + answer  # 24 of 42 words are left
+    filler = [" ".join(rng.choices(frequent, k=200)).split() for _ in range(132)]
+    rows = [(n, " ".join([*filler[n][: 64 + n], told, *filler[n][100:]]), "a") for n in range(32)]
+    docs = documents(spark, rows + [(n, " ".join(filler[n]), "a") for n in range(32, 132)])
+    found = decontamination.leaks(docs, spark.createDataFrame([(1, " ".join(body) + answer)], "item_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(32)) and all(0.5 <= r["overlap"] < 0.65 for r in found)
+
+
 @pytest.mark.parametrize("a, b, length", [("abcde", "xaxcxe", 3), ("aaa", "aa", 2), ("abc", "", 0), ("", "abc", 0)])
 def test_common_subsequence(a, b, length):
     assert decontamination.common_subsequence(list(map(ord, a)), list(map(ord, b))) == length
