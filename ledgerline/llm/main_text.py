@@ -59,22 +59,42 @@ def _kind(name: str, attributes: str) -> str | None:
     return _ELEMENTS.get(name)
 
 
-def pieces(page: str) -> Iterator[tuple[str, str, str]]:
-    """The page in order as (``text``, kind, text) and (``tag``, name, ``""`` or ``block``).
+def _place(kinds: list[str]) -> tuple[str, list[str], int | None]:
+    """The innermost of the open kinds, a header counting as part of what it heads, the furniture around that, and how
+    much furniture is around the outermost main text, if there is any."""
+    at = next((n for n in reversed(range(len(kinds))) if kinds[n] != "header"), 0)
+    return kinds[at] if kinds else "plain", [k for k in kinds[:at] if k != "main"], kinds.index("main") if "main" in kinds else None
+
+
+def pieces(page: str) -> list[tuple[str, str, str, bool]]:
+    """The page in order as (``text``, kind, text, inside) and (``tag``, name, ``""`` or ``block``, inside).
 
     A text's kind is that of the innermost element of a known kind around it, ``main`` inside the main text, else
-    ``plain``. Scripts, styles, comments and the page's head are left out.
+    ``plain``. An article within more furniture than most of the main text is a comment or a teaser and has the kind of
+    that furniture. ``inside`` tells whether a main text is open, be it around furniture. Scripts, styles, comments and
+    the page's head are left out.
     """
+    found = list(_placed_pieces(page))
+    sizes: Counter = Counter()
+    for what, _, text, (kind, furniture, _) in found:
+        if what == "text" and kind == "main":
+            sizes[len(furniture)] += len(text.strip())
+    usual = max(sizes, key=sizes.get, default=0)
+    out = []
+    for what, name, text, (kind, furniture, outer) in found:
+        if what == "text":
+            name = furniture[-1] if kind == "main" and len(furniture) > usual else kind
+        out.append((what, name, text, outer is not None and outer <= usual))
+    return out
+
+
+def _placed_pieces(page: str) -> Iterator[tuple[str, str, str, tuple]]:
     held: list[list] = []  # open elements of a known kind: name, kind, how many of that name are open since
     at = 0
-
-    def kind() -> str:
-        outer = [k for _, k, _ in held if not (k == "header" and held[0][1] == "main")]
-        return next((k for k in reversed(outer) if k != "main"), "main" if held else "plain")
-
+    place = _place([])
     for tag in _PIECE.finditer(page):
         if tag.start() > at:
-            yield "text", kind(), page[at : tag.start()]
+            yield "text", "", page[at : tag.start()], place
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -90,20 +110,21 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
                 held.pop()  # a paragraph ends where the next one begins
             if found := _kind(name, tag[4]):
                 held.append([name, found, 1])
-            elif held and held[-1][0] == name:
-                held[-1][2] += 1
-        yield "tag", name, "" if name in _INLINE else "block"
+            elif same := next((x for x in reversed(held) if x[0] == name), None):
+                same[2] += 1
+        place = _place([k for _, k, _ in held])
+        yield "tag", name, "" if name in _INLINE else "block", place
     if at < len(page):
-        yield "text", kind(), page[at:]
+        yield "text", "", page[at:], place
 
 
 def count_pieces(page: str) -> Counter:
     """Counts of (``word`` or ``tag``, kind or name, inside the main text) in a page that marks its main text."""
     counts: Counter = Counter()
-    found = list(pieces(page))
+    found = pieces(page)
     inside = False
-    if any(what == "text" and kind == "main" for what, kind, _ in found):
-        for what, kind, text in found:
+    if any(what == "text" and kind == "main" for what, kind, *_ in found):
+        for what, kind, text, _ in found:
             if what == "text":
                 inside = kind == "main"
                 counts["word", kind, inside] += len(text.split())
@@ -131,10 +152,10 @@ def weights_of(counts: dict[tuple[str, str, bool], int]) -> dict[tuple[str, str]
 
 def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
     """The text of the best stretch of a page, its blocks joined by single spaces."""
-    found = list(pieces(page))
-    marked = any(what == "text" and kind == "main" and text.strip() for what, kind, text in found)
+    found = pieces(page)
+    marked = any(what == "text" and kind == "main" and text.strip() for what, kind, text, _ in found)
     best, total, first, span = 0.0, 0.0, 0, (0, 0)
-    for n, (what, kind, text) in enumerate(found):
+    for n, (what, kind, text, _) in enumerate(found):
         if what == "tag":
             total += weights.get((what, kind), _UNSEEN)
         elif kind == "plain" and marked:
@@ -146,7 +167,7 @@ def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
         elif total > best:
             best, span = total, (first, n + 1)
     kept = []
-    for what, kind, text in found[slice(*span)]:
+    for what, kind, text, _ in found[slice(*span)]:
         if what == "tag":
             kept.append(" " if text else "")
         elif kind == "main" or kind == "plain" and not marked:

@@ -42,6 +42,14 @@ def test_main_text_leaves_the_rest_of_the_page_out(spark):
     assert (found[51], found[52], found[53], found[54]) == ("", "", "just text", "")
 
 
+def test_furniture_around_the_whole_page_leaves_its_article():
+    weights = main_text.weights_of(main_text.count_pieces("<nav><a>Home</a></nav><article><p>" + "word " * 60 + "</p></article>"))
+    article = "<article><header><h1>Head</h1></header><div>First part.</div><p>Second part.</p></article>"
+    after = "<aside>See also</aside><section id='comments'><article><p>I disagree.</p></article></section>"
+    for page in ('<div class="layout has-sidebar"><div>Top</div>{}</div>', "<body><form action='/'>{}</form></body>", '<main><div class="has-sidebar">{}</div></main>', "{}"):
+        assert main_text.main_text(page.format(article + after), weights) == "Head First part. Second part.", page
+
+
 def test_slots_are_a_permutation():
     for count in (1, 2, 3, 1000, 4097):
         slots = token_shards.permuted(np.arange(count), count)
