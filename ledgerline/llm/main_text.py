@@ -155,8 +155,10 @@ def main_text(page: str, weights: dict[tuple[str, str], float]) -> str:
     found = pieces(page)
     marked = any(what == "text" and kind == "main" and text.strip() for what, kind, text, _ in found)
     best, total, first, span = 0.0, 0.0, 0, (0, 0)
-    for n, (what, kind, text, _) in enumerate(found):
-        if what == "tag":
+    for n, (what, kind, text, inside) in enumerate(found):
+        if inside and (what == "tag" or kind != "main"):
+            pass  # nothing in a marked main text can cut it
+        elif what == "tag":
             total += weights.get((what, kind), _UNSEEN)
         elif kind == "plain" and marked:
             total -= len(text.split())

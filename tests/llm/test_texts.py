@@ -50,6 +50,17 @@ def test_furniture_around_the_whole_page_leaves_its_article():
         assert main_text.main_text(page.format(article + after), weights) == "Head First part. Second part.", page
 
 
+def test_lists_do_not_cut_an_article():
+    menu = "<nav><ul>" + "<li><a href='/'>Home</a></li>" * 6 + "</ul></nav>"
+    weights = main_text.weights_of(main_text.count_pieces(menu + "<article><p>" + "word " * 60 + "</p></article>" + menu))
+    items = "<ul>" + "<li><a href='/'>one</a></li>" * 30 + "</ul>"
+    listed, prose = " ".join(["one"] * 30), "Some words of prose."
+    related = "<aside>" + items + "</aside>"
+    for parts in ([items, prose], [prose, items], [prose, items, prose], [prose, related, prose]):
+        page = f"{menu}<article>{''.join(f'<div>{p}</div>' for p in parts)}</article>{menu}"
+        assert main_text.main_text(page, weights) == " ".join({items: listed, prose: prose}[p] for p in parts if p != related)
+
+
 def test_slots_are_a_permutation():
     for count in (1, 2, 3, 1000, 4097):
         slots = token_shards.permuted(np.arange(count), count)
