@@ -96,8 +96,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> DataFrame
     """The ``top`` vectors with the highest inner product for each query, both given as (vec_id, vector).
 
     Returns query_id, rank from 1, vec_id and score; a query's own id is no candidate, and a query with fewer candidates
-    returns them all. Vectors of unequal length are compared as if the shorter one went on with zeros.
+    returns them all. Vectors of unequal length are compared as if the shorter one went on with zeros. Rows that repeat
+    an id with the same vector count once, as queries and as candidates; an id with different vectors is ranked over all.
     """
+    queries, vectors = queries.distinct(), vectors.distinct()
     shards, blocks = (max(1, -(-t.count() // size)) for t, size in ((vectors, SHARD_ROWS), (queries, QUERY_ROWS)))
     shard, block = (F.pmod(F.xxhash64("vec_id"), F.lit(n)) for n in (shards, blocks))
     asked = queries.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))

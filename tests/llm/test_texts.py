@@ -140,6 +140,8 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
         best = [int(n) for n in np.lexsort((np.arange(400), -scores)) if n != query][:20]
         expected += [(query, rank, n, int(scores[n])) for rank, n in enumerate(best, 1)]
     assert [tuple(r) for r in found] == expected
+    again = table.unionByName(table.where("vec_id IN (20, 41)"))  # a repeated query and a repeated candidate
+    assert [tuple(r) for r in vector_search.nearest(again.where("vec_id % 20 = 0"), again).orderBy("query_id", "rank").collect()] == expected
 
 
 def test_secrets_equal_plain_regular_expressions(spark):
