@@ -155,21 +155,32 @@ def resume_interrupted_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_run.daily_billing_run(spark, root, warehouse)
 
 
+def _all_days(spark: SparkSession, root: str, line_items: bool = False, **settings) -> daily_run.RunParams:
+    """Settings of a run over the default days and any earlier or later ones that the raw tables hold."""
+    params = daily_run.RunParams(**settings)
+    export_day, usage_day = F.col("export_date"), usage_date("usage_start_time")
+    days = {"aws_cost_responses": export_day, "gcp_billing_export": usage_day} | ({"aws_line_items": usage_day} if line_items else {})
+    found = [d for name, day in days.items() for d in read_raw(spark, root, name).agg(F.min(day), F.max(day)).first() if d is not None]
+    params.first_day, params.last_day = min([params.first_day, *found]), max([params.last_day, *found])
+    return params
+
+
 def registry_billing_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily job with Finance's registry, instead of the fixed map, as the source of cost-centre names."""
-    params = daily_run.RunParams(tags=daily_run.MAP_FROM_REGISTRY)
+    params = _all_days(spark, root, tags=daily_run.MAP_FROM_REGISTRY)
     return daily_run.daily_billing_run(spark, root, new_work_dir(prepare(spark), "registry_billing_run"), params)
 
 
 def fill_missing_aws_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily job with AWS days that landed no responses filled from line items; returns the filled rows."""
-    return catch_up.fill_missing_aws_days(spark, root, new_work_dir(prepare(spark), "fill_missing_aws_days"))
+    warehouse = new_work_dir(prepare(spark), "fill_missing_aws_days")
+    return catch_up.fill_missing_aws_days(spark, root, warehouse, _all_days(spark, root, line_items=True, tags=daily_run.MAP_IN_STAGING))
 
 
 def reload_changed_days(spark: SparkSession, root: str) -> DataFrame:
     """A daily run as of 1 March 2026, then a reload of only the days that received more data since."""
     warehouse = new_work_dir(prepare(spark), "reload_changed_days")
-    daily_run.daily_billing_run(spark, root, warehouse, daily_run.RunParams(delivered_until=RELOAD_SINCE))
+    daily_run.daily_billing_run(spark, root, warehouse, _all_days(spark, root, delivered_until=RELOAD_SINCE))
     return catch_up.reload_changed_days(spark, root, warehouse, RELOAD_SINCE)
 
 

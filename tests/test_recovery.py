@@ -65,6 +65,16 @@ def test_tags_are_normalised_on_every_landed_day(spark, work_dir):
     assert {r[0] for r in report.collect()} and report.count() > 0
 
 
+def test_days_after_the_default_range_are_loaded(spark, work_dir):
+    write_inputs(spark, work_dir)
+    path = f"{work_dir}/gcp_billing_export.parquet"
+    export = spark.createDataFrame(spark.read.schema(tables.GCP_EXPORT).parquet(path).collect(), tables.GCP_EXPORT)
+    export.withColumn("usage_start_time", F.expr("usage_start_time + INTERVAL 800 DAYS")).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([], tables.COST_CENTRE_REGISTRY).write.parquet(f"{work_dir}/cost_centre_registry.parquet")
+    found = jobs.registry_billing_run(spark, work_dir).where("cloud_provider = 'GCP'").select("date").distinct().collect()
+    assert found and all(r["date"] > daily_run.RunParams().last_day for r in found)
+
+
 def test_refused_groups_keep_all_their_text(spark):
     bad = {"Keys": ["AmazonEC2", "1"], "Metrics": {"UnblendedCost": {"Amount": "1", "Unit": "USD"}}, "Extra": [1, None]}
     good = {"Keys": ["AmazonEC2", "1", "CostCenter$a"], "Metrics": {"UnblendedCost": {"Amount": "1", "Unit": "USD"}}}
