@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from ledgerline.llm.storage import materialised, read_table, text_batches
+from ledgerline.llm.storage import broadcast_if_small, materialised, read_table, text_batches
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -30,6 +30,7 @@ _LEVELS = (16, 24, 32, 40, 48, 64)
 _INDEX_ROWS = 1 << 20
 _PAIRS = 1 << 20
 _HASHES = 1 << 16
+_BROADCAST_ROWS = 1_000_000
 
 
 def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -140,7 +141,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def band_links(fingerprints: DataFrame) -> DataFrame:
-    """Links (a, b) between the documents that stand for distinct fingerprints at most ``MAX_BITS`` bits apart."""
+    """Links (a, b) between distinct fingerprints at most ``MAX_BITS`` bits apart."""
     code = F.col("fingerprint")
     turned = [
         F.struct(
@@ -149,7 +150,7 @@ def band_links(fingerprints: DataFrame) -> DataFrame:
         )
         for band in range(64 // BAND_BITS)
     ]
-    dealt = fingerprints.select(F.inline(F.array(*turned)), F.col("doc_id").alias("id"))
+    dealt = fingerprints.select(F.inline(F.array(*turned)), code.alias("id"))
     group = F.shiftrightunsigned("code", 64 - BAND_BITS)
     return dealt.repartition("band", group).sortWithinPartitions("band", group).mapInArrow(_links, "a long, b long")
 
@@ -180,31 +181,49 @@ def components(links: DataFrame) -> DataFrame:
         links = materialised(small.where("a <> b").distinct(), "links")
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, fingerprint, component_id and ``root``, a fingerprint that names the component, of every document."""
+    text_batches(docs.sparkSession)
+    marked = materialised(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
+    distinct = materialised(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    found = components(band_links(distinct.where("doc_id IS NOT NULL")))
+    found = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
+    members = found.join(distinct, F.col("node") == F.col("fingerprint"))
+    least = materialised(members.groupBy("component").agg(F.min("doc_id").alias("component_id")), "components")
+    linked_ids = found.join(broadcast_if_small(least, _BROADCAST_ROWS), "component")
+    component = distinct.join(linked_ids, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("component", "fingerprint").alias("root")
+    )
+    return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, fingerprint (signed 64-bit) and component_id of every document.
 
     ``component_id`` is the smallest doc_id reachable over fingerprints at most ``MAX_BITS`` bits apart, the document's
     own included. Texts that are NULL, empty or blank have fingerprint zero and link like any other. Rows without a
-    doc_id take part in no link; they carry the component of equal fingerprints, or NULL.
+    doc_id take part in no link; they carry the component of equal fingerprints, or NULL. Different texts under one
+    doc_id are not linked by it.
     """
-    text_batches(docs.sparkSession)
-    marked = materialised(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
-    distinct = materialised(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    found = components(band_links(distinct.where("doc_id IS NOT NULL")))
-    component = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
-    )
-    return marked.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs).drop("root")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of each component, all columns kept.
+    """One document with the smallest doc_id of each component, all columns kept.
 
-    Rows that repeat a doc_id are one document, of which one row stays; rows without a doc_id all stay.
+    Rows that repeat a doc_id and its text are one document, of which one row stays; different texts under one doc_id are
+    judged one by one. Rows without a doc_id all stay.
     """
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    found = materialised(_grouped(docs).where("doc_id IS NOT NULL"), "grouped")
+    several = found.groupBy("doc_id").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a <> b").select("doc_id")
+    several = broadcast_if_small(materialised(several, "several"), _BROADCAST_ROWS)
+    dropped = found.where("doc_id <> component_id").select("doc_id").join(several, "doc_id", "left_anti")
+    named = docs.where("doc_id IS NOT NULL")
+    kept = named.join(several, "doc_id", "left_anti").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    first = found.where("doc_id = component_id").join(several, "doc_id", "left_semi").groupBy("doc_id", "root").agg(F.min("fingerprint").alias("_fingerprint"))
+    apart = named.join(several, "doc_id", "left_semi").withColumn("_fingerprint", fingerprint("text"))
+    apart = apart.join(first.select("doc_id", "_fingerprint"), ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    return kept.select(docs.columns).unionByName(apart.select(docs.columns)).unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

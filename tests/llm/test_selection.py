@@ -64,6 +64,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.without_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    copied, alone, other, last = (words(n, 50) for n in range(4))
+    rows = [(1, copied, "a"), (7, copied, "a"), (7, alone, "a"), (7, alone, "a"), (8, other, "a"), (8, last, "a"), (9, last, "a")]
+    kept = simhash.without_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, copied), (7, alone), (8, other), (8, last)])
+
+
 def test_quality_keeps_prose_and_rejects_noise(spark):
     good = [(n, words(n, 150) + ".", "a") for n in range(300)]
     noise = [(n, " ".join(w + "$$$" for w in words(n, 150).split()), "a") for n in range(300, 360)]
