@@ -15,9 +15,11 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,11 @@ from ledgerline.llm.storage import read_table
 VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary cuts text into words before it merges bytes.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words that a task remembers before it starts anew, which bounds its memory.
+# Words that a task remembers before it starts anew, and bytes of text that it encodes at a time, which bound its memory.
 KNOWN_WORDS = 400_000
+SLICE_BYTES = 1 << 22
+# A pair with this many places merges at all of them in one step.
+MANY_PLACES = 50
 # Texts beyond this length are cut word by word, so that their words needn't be held at once.
 LONG_TEXT = 1 << 20
 
@@ -52,6 +57,13 @@ class _Places(dict):
         spots = self[rank] = []
         return spots
 
+    def add(self, ranks: np.ndarray, spots: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        spots = spots[order].tolist()
+        active, begins = np.unique(ranks[order], return_index=True)
+        for rank, begin, end in zip(active.tolist(), begins.tolist(), [*begins[1:].tolist(), len(spots)]):
+            self[rank] += spots[begin:end]
+
 
 class Vocabulary:
     """A byte-level vocabulary file: symbols, ranked merges and the marks that are tokens of their own."""
@@ -113,35 +125,46 @@ class Vocabulary:
                 return iter(self._library_words(text))
         return iter(WORDS.findall(text)) if len(text) < LONG_TEXT else (m[0] for m in WORDS.finditer(text))
 
+    def _mergeable(self, spots: np.ndarray, left: np.ndarray | int, right: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks of the pairs at the given places that can merge, and these places."""
+        keys, order = self._ranked_keys
+        pairs = self.key(np.int64(left), np.int64(right))
+        near = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+        found = np.flatnonzero(keys[near] == pairs)
+        return order[near[found]], spots[found]
+
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and each word's number of tokens."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"".join(words), np.uint8)
         start = np.full(len(data) + len(words) + 1, self.gap, np.int32)
         start[np.arange(1, len(data) + 1) + np.repeat(np.arange(len(words)), lengths)] = self.byte_ids[data]
-        keys, order = self._ranked_keys
-        pairs = self.key(start[:-1].astype(np.int64), start[1:])
-        near = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-        at = np.flatnonzero(keys[near] == pairs)
-        ranks = order[near[at]]
-        sort = np.argsort(ranks, kind="stable")
-        active, begins = np.unique(ranks[sort], return_index=True)
-        first = dict(zip(active.tolist(), np.split(at[sort], begins[1:])))
-
         symbols, count = array("i", start.tobytes()), len(start)
         after = array("i", np.arange(1, count + 1, dtype=np.int32).tobytes())
         before = array("i", np.arange(-1, count - 1, dtype=np.int32).tobytes())
-        waiting = active.tolist()
+        # The same memory, for merges at many places at once.
+        all_symbols, all_after, all_before = (np.frombuffer(a, np.int32) for a in (symbols, after, before))
+        waiting: list[int] = []
         places = _Places(waiting)
+        places.add(*self._mergeable(np.arange(count - 1), start[:-1], start[1:]))
         ranks_of, width = self.ranks, self.gap + 1
         while waiting:
             rank = heapq.heappop(waiting)
             left, right, new = self.merges[rank]
-            here = places.pop(rank, [])
-            if rank in first:
-                here += first.pop(rank).tolist()
+            here = places.pop(rank)
             if left == right:
-                here.sort()  # a run of equal symbols merges from its start
+                here = sorted(here)  # a run of equal symbols merges from its start
+            elif len(here) >= MANY_PLACES:
+                spots = np.array(here)
+                spots = spots[(all_symbols[spots] == left) & (all_symbols[all_after[spots]] == right)]
+                follower = all_after[spots]
+                following = all_after[follower]
+                all_symbols[spots], all_symbols[follower] = new, -1
+                all_after[spots], all_before[following] = following, spots
+                previous = all_before[spots]
+                places.add(*self._mergeable(previous, all_symbols[previous], new))
+                places.add(*self._mergeable(spots, new, all_symbols[following]))
+                continue
             for place in here:
                 follower = after[place]
                 if symbols[place] != left or symbols[follower] != right:
@@ -155,14 +178,13 @@ class Vocabulary:
                 found = ranks_of.get(new * width + symbols[following])
                 if found is not None:
                     places[found].append(place)
-        end = np.frombuffer(symbols, np.int32)
-        kept = end[end >= 0]
+        kept = all_symbols[all_symbols >= 0]
         gaps = np.flatnonzero(kept == self.gap)
         return kept[kept != self.gap], np.diff(gaps) - 1
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that form no character become U+FFFD."""
-        return b"".join([self.bytes_of[n] for n in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
 class TextEncoder:
@@ -178,23 +200,23 @@ class TextEncoder:
         self.ids = np.fromiter(self.vocabulary.marks.values(), np.int32)
         self.begins = np.arange(len(self.ids) + 1)
 
-    def _numbers(self, text: str) -> Iterator[int]:
+    def _note_words(self, text: str, numbers: array) -> None:
+        """Append the numbers of a text's words."""
         known, marks = self.known, self.vocabulary.mark_pattern
         for n, part in enumerate(marks.split(text) if marks else [text]):
             if n % 2:
-                yield known[part]
+                numbers.append(known[part])
             elif part:
-                yield from [known.setdefault(word, len(known)) for word in self.vocabulary.words(part)]
+                numbers.extend([known.setdefault(word, len(known)) for word in self.vocabulary.words(part)])
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Token ids of each text; NULL has none."""
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         numbers, ends = array("i"), [0]
         for text in texts:
-            numbers.extend(self._numbers(text.as_py() or ""))
+            self._note_words(text.as_py() or "", numbers)
             ends.append(len(numbers))
-        new = [word.encode() for word in list(self.known)[len(self.begins) - 1 :]]
+        new = [word.encode() for word in islice(self.known, len(self.begins) - 1, None)]
         if new:
             ids, counts = self.vocabulary.encode_words(new)
             self.begins = np.append(self.begins, len(self.ids) + np.cumsum(counts))
@@ -205,6 +227,13 @@ class TextEncoder:
         out = self.ids[np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], counts)]
         return pa.ListArray.from_arrays(pa.array(offsets[ends].astype(np.int32)), pa.array(out))
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; NULL has none."""
+        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+        cuts = np.unique(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, SLICE_BYTES), side="right"))
+        slices = [texts[a:b] for a, b in zip([0, *cuts[cuts > 0]], [*cuts[cuts > 0], len(texts)])]
+        return pa.concat_arrays([self._encode_slice(part) for part in slices])
+
 
 def codec(vocabulary: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions (text to token ids, token ids to text) for the text of a vocabulary file.
@@ -222,7 +251,7 @@ def codec(vocabulary: str) -> tuple[Callable[[Column], Column], Callable[[Column
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Vocabulary(vocabulary)
         for rows in batches:
-            yield pa.array([known.decode(ids.as_py() or []) for ids in rows], pa.string())
+            yield pa.array([known.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in rows], pa.string())
 
     return encode, decode
 
