@@ -10,27 +10,44 @@ from ledgerline.functions.tags import is_untagged
 from ledgerline.operators.staging import STG_BILLING_RAW_SQL
 
 
-def tag_coverage(stg: DataFrame) -> DataFrame:
-    """Per provider: resources, rows and cost, and the untagged share of each.
+RESOURCE = ["cloud_provider", "resource_id"]
+FIGURES = ["rows", "untagged_rows", "cost", "costs", "untagged_cost"]
 
-    Rows are first reduced to one per (provider, resource) with partial aggregation; distinct resources are then
-    counted as rows of that reduction, so no distinct aggregate holds a provider's raw rows in one task.
-    """
+
+def resource_coverage(stg: DataFrame) -> DataFrame:
+    """Per provider and resource: rows and cost, all and untagged, and how many rows have a cost."""
     untagged = is_untagged(F.col("cost_centre"))
-    per_resource = stg.groupBy("cloud_provider", "resource_id").agg(
+    return stg.groupBy(*RESOURCE).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(untagged).alias("untagged_rows"),
-        F.sum("cost_usd").alias("cost"),
-        F.sum(F.when(untagged, F.col("cost_usd"))).alias("untagged_cost"),
+        F.coalesce(sum_money("cost_usd"), F.lit(0).cast(SUM_MONEY)).alias("cost"),
+        F.count("cost_usd").alias("costs"),
+        F.coalesce(sum_money(F.when(untagged, F.col("cost_usd"))), F.lit(0).cast(SUM_MONEY)).alias("untagged_cost"),
     )
+
+
+def summed(figures: DataFrame) -> DataFrame:
+    """Figures of several lists added up per resource; resources without any left are gone."""
+    sums = [F.sum(c).cast(figures.schema[c].dataType).alias(c) for c in FIGURES]
+    return figures.groupBy(*RESOURCE).agg(*sums).where(F.greatest(*[F.abs(c) for c in FIGURES]) > 0)
+
+
+def coverage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Signed changes per resource that turn the figures of one set of staging rows into those of another."""
+    gone = resource_coverage(before).select(*RESOURCE, *[(-F.col(c)).cast(SUM_MONEY if "cost" in c and c != "costs" else "long").alias(c) for c in FIGURES])
+    return summed(resource_coverage(after).unionByName(gone))
+
+
+def coverage_of_resources(per_resource: DataFrame) -> DataFrame:
+    """Per provider: resources, rows and cost, and the untagged share of each, from one row per resource."""
     has_id = F.col("resource_id").isNotNull()
     out = per_resource.groupBy("cloud_provider").agg(
         F.count_if(has_id).alias("resources"),
         F.count_if(has_id & (F.col("untagged_rows") > 0)).alias("untagged_resources"),
         F.sum("rows").cast("long").alias("rows"),
         F.sum("untagged_rows").cast("long").alias("untagged_rows"),
-        sum_money("cost").alias("cost"),
-        F.coalesce(sum_money("untagged_cost"), F.lit(0).cast(SUM_MONEY)).alias("untagged_cost"),
+        F.when(F.sum("costs") > 0, sum_money("cost")).alias("cost"),
+        sum_money("untagged_cost").alias("untagged_cost"),
     )
     return out.select(
         "cloud_provider",
@@ -46,6 +63,15 @@ def tag_coverage(stg: DataFrame) -> DataFrame:
     )
 
 
+def tag_coverage(stg: DataFrame) -> DataFrame:
+    """Per provider: resources, rows and cost, and the untagged share of each.
+
+    Rows are first reduced to one per (provider, resource) with partial aggregation; distinct resources are then
+    counted as rows of that reduction, so no distinct aggregate holds a provider's raw rows in one task.
+    """
+    return coverage_of_resources(resource_coverage(stg))
+
+
 # Reference SQL (DuckDB dialect) over views aws_cost_responses and gcp_billing_export.
 TAG_COVERAGE_SQL = f"""
 WITH stg AS ({STG_BILLING_RAW_SQL}),

@@ -29,7 +29,7 @@ from ledgerline.operators import (
     staging,
     statements,
 )
-from ledgerline.plans import catch_up, daily_run, inputs, line_item_store, sinks, tag_history_store
+from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
 from ledgerline.streaming import feeds
 from ledgerline.sources import tables
@@ -561,17 +561,8 @@ def quality_empty_problems(spark: SparkSession) -> DataFrame:
 
 
 def stream_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """Both feeds streamed into keyed landing tables (GCP with retraction of superseded exports), then measured."""
+    """Both feeds streamed, with tag coverage published after every batch; returns the last figures."""
     work, ckpt = _stream_dirs(spark, "stream_tag_coverage")
-    feeds.aws_landing_stream(spark, tables.table_path(root, "aws_cost_responses"), work, f"{ckpt}/aws")
-    feeds.latest_export_upsert_stream(
-        spark, tables.table_path(root, "gcp_billing_export"), f"{work}/gcp_latest", f"{ckpt}/gcp", map_tags=True
-    )
-    aws = (
-        tables.read_table(spark, f"{work}/aws_billing", tables.AWS_BILLING)
-        if sinks.path_exists(spark, f"{work}/aws_billing")
-        else tables.empty(spark, tables.AWS_BILLING)
-    )
-    gcp = tables.read_table(spark, f"{work}/gcp_latest", tables.GCP_BILLING)
-    stg = staging.union_providers(staging.stage_aws(aws), staging.stage_gcp_rows(gcp))
-    return coverage.tag_coverage(stg)
+    sources = [tables.table_path(root, name) for name in ("aws_cost_responses", "gcp_billing_export")]
+    feeds.tag_coverage_streams(spark, *sources, work, ckpt)
+    return coverage_ledger.read_coverage(spark, f"{work}/tag_coverage")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import SUM_MONEY
 from ledgerline.operators import aws_responses, gcp_export, gcp_reports, normalize, staging
-from ledgerline.plans import line_item_store, sinks
+from ledgerline.plans import coverage_ledger, line_item_store, sinks
 from ledgerline.sources import tables
 
 GCP_DAILY_KEYS = ["usage_start_date", "project_id", "service_description", "label_cost_centre"]
@@ -88,31 +88,33 @@ def _days(batch: DataFrame, date_col: str) -> list[dt.date]:
     return sorted(r[0] for r in batch.where(F.col(date_col).isNotNull()).select(date_col).distinct().collect())
 
 
-def _merge_latest(spark: SparkSession, batch: DataFrame, table: str) -> None:
+def _merge_latest(
+    spark: SparkSession, batch: DataFrame, table: str, before_merge: Callable[[DataFrame, DataFrame], None] | None = None
+) -> None:
     """Upsert a batch into the keep-latest table: only the usage days it touches are rewritten.
 
     ``max`` over the preference order is associative and idempotent, so merging in any order, in any batch sizes,
-    or replaying a batch, gives the same table.
+    or replaying a batch, gives the same table. ``before_merge`` sees the touched days' rows as they are and as they will be.
     """
     sinks.finish_merges(spark, table)
     merged = staging.keep_latest_export(batch)
     days = _days(batch, "usage_start_date")
     if not days:
         return
+    stored = tables.empty(spark, tables.GCP_BILLING)
     if sinks.path_exists(spark, table):
         stored = spark.read.schema(tables.GCP_BILLING).parquet(table).where(F.col("usage_start_date").isin(days))
         merged = staging.keep_latest_export(merged.unionByName(stored.select(*merged.columns)))
+    if before_merge:
+        before_merge(stored, merged)
     sinks.merge_days(merged, table, "usage_start_date", days)
 
 
 def latest_export_upsert_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, map_tags: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Maintain the latest-export-wins GCP table continuously."""
     rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
-    if map_tags:
-        rows = normalize.apply_tag_map(rows, "label_cost_centre")
     _foreach(rows, checkpoint, lambda df, _id: _merge_latest(spark, df, table))
 
 
@@ -192,8 +194,13 @@ def response_quarantine_stream(
     _foreach(responses, checkpoint, handle)
 
 
-def _merge_response_days(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Keep every response seen per day and re-land the touched days, so a day's verdict uses all its responses."""
+def _merge_response_days(
+    spark: SparkSession, batch: DataFrame, root: str, before_merge: Callable[[DataFrame, DataFrame], None] | None = None
+) -> None:
+    """Keep every response seen per day and re-land the touched days, so a day's verdict uses all its responses.
+
+    ``before_merge`` sees the touched days' landing rows as they are and as they will be.
+    """
     store, landing = f"{root}/aws_responses", f"{root}/aws_billing"
     for path in (store, landing):
         sinks.finish_merges(spark, path)
@@ -205,15 +212,33 @@ def _merge_response_days(spark: SparkSession, batch: DataFrame, root: str) -> No
         stored = spark.read.schema(RESPONSES_SCHEMA).parquet(store).where(F.col("export_date").isin(days))
         combined = batch.unionByName(stored.select(*batch.columns))
     combined = aws_responses.distinct_responses(combined).checkpoint(eager=True)
-    sinks.merge_days(combined, store, "export_date", days)
     rows, _ = aws_responses.land_responses(combined)
     rows = normalize.apply_tag_map(rows, "cost_center_tag")
+    if before_merge:
+        landed = tables.read_table(spark, landing, tables.AWS_BILLING) if sinks.path_exists(spark, landing) else tables.empty(spark, tables.AWS_BILLING)
+        before_merge(landed.where(F.col("export_date").isin(days)), rows)
+    sinks.merge_days(combined, store, "export_date", days)
     sinks.merge_days(rows, landing, "export_date", days, on_empty="clear")
 
 
-def aws_landing_stream(
-    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+def tag_coverage_streams(
+    spark: SparkSession, response_source: str, export_source: str, root: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Land arriving AWS responses day by day, re-judging a day each time more of its responses arrive."""
-    responses = read_stream(spark, source, RESPONSES_SCHEMA, files_per_batch)
-    _foreach(responses, checkpoint, lambda df, _id: _merge_response_days(spark, df, root))
+    """Land both feeds and keep tag coverage current: after each batch the published figures are those of all rows so far.
+
+    A batch reads only the days it touches; rows that it supersedes are taken back through signed changes per resource.
+    """
+    ledgers = {"aws": f"{root}/_coverage/aws", "gcp": f"{root}/_coverage/gcp"}
+
+    def keep(cloud: str, stage: Callable[[DataFrame], DataFrame], merge: Callable) -> Callable[[DataFrame, int], None]:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            merge(spark, batch, lambda before, after: coverage_ledger.record(ledgers[cloud], batch_id, stage(before), stage(after)))
+            coverage_ledger.publish_coverage(spark, list(ledgers.values()), f"{root}/tag_coverage")
+
+        return handle
+
+    responses = read_stream(spark, response_source, RESPONSES_SCHEMA, files_per_batch)
+    _foreach(responses, f"{checkpoint}/aws", keep("aws", staging.stage_aws, lambda s, df, note: _merge_response_days(s, df, root, note)))
+    export = gcp_export.flatten_export(read_stream(spark, export_source, tables.GCP_EXPORT, files_per_batch))
+    export = normalize.apply_tag_map(export, "label_cost_centre")
+    _foreach(export, f"{checkpoint}/gcp", keep("gcp", staging.stage_gcp_rows, lambda s, df, note: _merge_latest(s, df, f"{root}/gcp_latest", note)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import coverage, line_items, staging
-from ledgerline.plans import inputs, jobs, line_item_store
+from ledgerline.plans import coverage_ledger, inputs, jobs, line_item_store
 from ledgerline.sources import tables
 from ledgerline.streaming import feeds
 from tests.compare import assert_same_rows
@@ -78,6 +78,44 @@ def test_tag_coverage_stream_equals_batch(spark, odd_root):
     assert_same_rows(rows(jobs.stream_tag_coverage(spark, odd_root)), rows(jobs.tag_coverage(spark, odd_root)))
 
 
+def test_tag_coverage_is_right_after_every_batch_and_a_stopped_one(spark, odd_root, work_dir, monkeypatch):
+    names = ("aws_cost_responses", "gcp_billing_export")
+    raw = [tables.read_raw(spark, odd_root, name).where(F.col(day) < "2025-01-20") for name, day in zip(names, ("export_date", "usage_start_time"))]
+    # Rows of one key are spread over the batches, so that later ones take earlier ones back.
+    batches = [[df.where(F.pmod(F.xxhash64(*order), F.lit(3)) == n) for df, order in zip(raw, (["response_id"], ["export_time", "cost"]))] for n in range(3)]
+    merge_days, stopped = feeds.sinks.merge_days, []
+
+    def stop_once(df, path, *args, **kwargs):
+        if path.endswith("gcp_latest") and not stopped:
+            stopped.append(path)
+            raise OSError("stopped before the merge")
+        return merge_days(df, path, *args, **kwargs)
+
+    for n, parts in enumerate(batches):
+        for name, df in zip(names, parts):
+            df.coalesce(1).write.mode("append").parquet(f"{work_dir}/raw/{name}.parquet")
+        args = spark, f"{work_dir}/raw/{names[0]}.parquet", f"{work_dir}/raw/{names[1]}.parquet", f"{work_dir}/out", f"{work_dir}/ckpt"
+        if n == 1:
+            monkeypatch.setattr(feeds.sinks, "merge_days", stop_once)
+            with pytest.raises(Exception, match="stopped before the merge"):
+                feeds.tag_coverage_streams(*args)
+        feeds.tag_coverage_streams(*args)
+        found = coverage_ledger.read_coverage(spark, f"{work_dir}/out/tag_coverage")
+        assert_same_rows(rows(found), rows(jobs.tag_coverage(spark, f"{work_dir}/raw")))
+
+
+def test_ledger_reads_the_last_balance_and_later_entries(spark, odd_root, work_dir, monkeypatch):
+    monkeypatch.setattr(coverage_ledger, "BALANCE_EVERY", 2)
+    stg = inputs.stg_billing_raw(spark, odd_root).where("cloud_provider = 'AWS'")
+    nothing = stg.limit(0)
+    for n in range(4):
+        part = stg.where(F.pmod(F.xxhash64("resource_id"), F.lit(4)) == n)
+        coverage_ledger.record(f"{work_dir}/ledger", n, nothing, part)
+        coverage_ledger.record(f"{work_dir}/ledger", n, nothing, part)  # repeated after a stop
+    found = coverage.coverage_of_resources(coverage_ledger.read_ledger(spark, f"{work_dir}/ledger"))
+    assert_same_rows(rows(found), rows(coverage.tag_coverage(stg)))
+
+
 def test_late_alerts_stream_delivers_each_row_once(spark, odd_root):
     got = jobs.stream_late_row_alerts(spark, odd_root)
     export = tables.read_raw(spark, odd_root, "gcp_billing_export")
