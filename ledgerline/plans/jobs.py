@@ -17,6 +17,7 @@ from ledgerline.functions.money import MONEY
 from ledgerline.operators import (
     approx,
     aws_responses,
+    charges,
     commitment,
     coverage,
     gcp_reports,
@@ -24,10 +25,12 @@ from ledgerline.operators import (
     models,
     normalize,
     quality,
+    rates,
     resources,
     spend,
     staging,
     statements,
+    suggestions,
 )
 from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
@@ -198,6 +201,21 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return gcp_reports.duplicate_report(inputs.gcp_landing(spark, root))
 
 
+def recover_discarded_gcp_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Which discarded GCP rows were charges of their own; these are written to ``lost_gcp_charges`` for review."""
+    work = new_work_dir(prepare(spark), "recover_discarded_gcp_charges")
+    numbered = charges.distinct_charges(_export(spark, root)).withColumn("charge", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{work}/gcp_charges")
+    found = spark.read.schema(numbered.schema).parquet(f"{work}/gcp_charges")
+    charges.lost_charges(found).write.parquet(f"{work}/lost_gcp_charges")
+    return charges.discarded_by_key(found)
+
+
+def accrue_late_gcp_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Each usage day's expected final GCP cost at the close of February 2026, from how late earlier charges came."""
+    return charges.accrue_late_cost(charges.distinct_charges(_export(spark, root)), charges.DEFAULT_CLOSE)
+
+
 # Reports on daily spend ------------------------------------------------------------------------------------------
 
 
@@ -288,6 +306,13 @@ def normalize_from_registry(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def suggest_registry_entries(spark: SparkSession, root: str) -> DataFrame:
+    """For landed tags that the registry doesn't map, the cost centres of its most similar tags."""
+    registry = read_raw(prepare(spark), root, "cost_centre_registry")
+    report, _ = normalize.registry_mapping_report(inputs.aws_landing(spark, root), inputs.gcp_landing(spark, root), registry)
+    return suggestions.suggest_cost_centres(report, normalize.registry_lookup(registry)[0])
+
+
 def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return normalize.registry_conflicts(read_raw(spark, root, "cost_centre_registry"))
 
@@ -296,11 +321,31 @@ def normalize_currency(spark: SparkSession, root: str) -> DataFrame:
     return normalize.usd_by_day_and_currency(read_raw(spark, root, "gcp_billing_export"), read_raw(spark, root, "fx_rates"))
 
 
+def repair_missing_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a rate converted at the last known one; daily spend in USD is published with the filled rates.
+
+    Returns the filled days; those whose last rate is too old stay open and are logged.
+    """
+    work = new_work_dir(prepare(spark), "repair_missing_fx_rates")
+    fx_rates = read_raw(spark, root, "fx_rates")
+    filled = rates.filled_gaps(normalize_currency(spark, root), fx_rates)
+    filled.write.parquet(f"{work}/filled_rates")
+    filled = spark.read.schema(filled.schema).parquet(f"{work}/filled_rates")
+    for row in filled.where(F.col("usd_rate").isNull()).groupBy("currency").agg(F.count(F.lit(1)).alias("days"), F.min("usage_date").alias("first")).collect():
+        log.warning("no recent %s rate for %d day(s) from %s on; their cost stays unconverted", row["currency"], row["days"], row["first"])
+    sinks.publish(_spend_in_usd(spark, root, rates.with_filled_rates(fx_rates, filled)), f"{work}/daily_spend_in_usd")
+    return filled
+
+
 def daily_spend_in_usd(spark: SparkSession, root: str) -> DataFrame:
     """Daily spend with kept GCP rows converted from their billing currency by the day's rate."""
+    return _spend_in_usd(spark, root, read_raw(prepare(spark), root, "fx_rates"))
+
+
+def _spend_in_usd(spark: SparkSession, root: str, fx_rates: DataFrame) -> DataFrame:
     aws, gcp = inputs.normalized_landing(spark, root, keep_currency=True)
     gcp_rows = staging.stage_gcp_rows(staging.keep_latest_export(gcp))
-    rated = normalize.with_usd_rate(gcp_rows, "date", "currency", read_raw(spark, root, "fx_rates"))
+    rated = normalize.with_usd_rate(gcp_rows, "date", "currency", fx_rates)
     converted = rated.select(
         "date",
         "cloud_provider",

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerline.operators import (
     aws_responses,
+    charges,
     commitment,
     coverage,
     gcp_export,
@@ -13,6 +14,7 @@ from ledgerline.operators import (
     line_items,
     normalize,
     quality,
+    rates,
     resources,
     spend,
     staging,
@@ -77,6 +79,9 @@ CASES = [
     (jobs.chargeback_statement, statements.CHARGEBACK_STATEMENT_SQL),
     (jobs.explain_monthly_change, statements.EXPLAIN_MONTHLY_CHANGE_SQL),
     (jobs.recommend_hourly_commitment, commitment.RECOMMEND_HOURLY_COMMITMENT_SQL),
+    (jobs.recover_discarded_gcp_charges, charges.DISCARDED_CHARGES_SQL),
+    (jobs.accrue_late_gcp_cost, charges.ACCRUED_COST_SQL),
+    (jobs.repair_missing_fx_rates, rates.FILLED_RATES_SQL),
     (jobs.stream_gcp_daily_cost, gcp_reports.GCP_DAILY_COST_SQL),
     (jobs.stream_late_row_alerts, gcp_reports.LATE_ROW_ALERTS_SQL),
 ]
