@@ -1,8 +1,8 @@
 """Learned views of billing data, trained and scored with joins and grouped aggregates.
 
-* ``infer_cost_centres``: a smoothed per-feature label model over resource features (project, service, SKU,
-  billing account, other label pairs, name parts) that suggests a cost centre for resources never tagged; its
-  smoothing is chosen on held-out training resources, so weak features fall back to the most common cost centre.
+* ``infer_cost_centres``: a naive Bayes model over resource features (project, service, SKU, billing account, other
+  label pairs, name parts) that suggests a cost centre for resources never tagged; its smoothing is chosen on held-out
+  training resources, so weak features fall back to the most common cost centre.
 * ``forecast_month_end``: month-end spend per cloud and cost centre from the month so far and a trailing run rate.
 * ``spend_anomaly_model``: a robust daily-spend baseline per cost centre, service and weekday (median and median
   absolute deviation) that scores every day.
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.money import SUM_MONEY
 from ledgerline.functions.tags import CANONICAL_NAMES, UNTAGGED_VALUES
+from ledgerline.session import checkpoint_root
 
+# What a resource can be assigned to: every canonical name but the one for spend without a cost centre.
+COST_CENTRES = [name for name in CANONICAL_NAMES if name not in UNTAGGED_VALUES]
 HOLDOUT_BUCKETS = 10
 TRAIN_BUCKETS = 8
 
@@ -39,7 +42,7 @@ def resource_labels(gcp_stg: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_r") == 1, F.col("cost_centre"))).alias("label"),
         F.bool_and(F.col("cost_centre").isin(*UNTAGGED_VALUES)).alias("untagged"),
     )
-    return per.withColumn("labelled", F.col("label").isin(*CANONICAL_NAMES))
+    return per.withColumn("labelled", F.col("label").isin(*COST_CENTRES))
 
 
 def resource_features(export: DataFrame) -> DataFrame:
@@ -71,66 +74,46 @@ def resource_features(export: DataFrame) -> DataFrame:
     )
 
 
-ALPHAS = (1.0, 10.0, 100.0, 1e9)
+ALPHAS = (0.1, 1.0, 10.0, 100.0, 1e9)
 
 
-def fit_counts(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The model's counts: (feature, label, n), (feature, nf) and the label prior (label, p)."""
+def fit_counts(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model's counts: resources with a feature and label (feature, label, n), and the label prior (label, p)."""
     labelled = features.join(labels, "resource_id")
     pairs = labelled.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("n"))
-    totals = pairs.groupBy("feature").agg(F.sum("n").alias("nf"))
     prior = labels.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
     prior = prior.withColumn("p", F.col("docs") / F.sum("docs").over(Window.partitionBy())).select("label", "p")
-    return pairs, totals, prior
+    return pairs, prior
 
 
-def predict_all(
-    features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alphas: tuple[float, ...]
-) -> DataFrame:
+def predict_all(features: DataFrame, pairs: DataFrame, prior: DataFrame, alphas: tuple[float, ...]) -> DataFrame:
     """Predictions for several smoothing strengths at once, keyed by ``alpha``.
 
-    For each resource and label the score is the average over the resource's features of the smoothed label
-    distribution (n(f, y) + alpha p(y)) / (n(f) + alpha). A feature never seen in training contributes the prior
-    itself; a very large alpha reduces the model to the prior, so weak evidence cannot push a prediction away from
-    the most common cost centre. The alphas are a generated column, so one pass scores them all.
+    A feature's label distribution is smoothed to (n(f, y) + alpha p(y)) / (n(f) + alpha), and each feature multiplies a
+    label's odds by that distribution over p(y). What is the same for all labels cancels out, so a label's score is
+    log p(y) plus log(1 + n(f, y) / (alpha p(y))) for each feature seen with it. One telling feature outweighs many that say
+    little; a very large alpha leaves the prior alone. The alphas are a generated column, so one pass scores them all.
     """
-    alpha = F.col("alpha")
-    with_alpha = features.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
-    sizes = features.groupBy("resource_id").agg(F.count(F.lit(1)).alias("n_features"))
-    seen = with_alpha.join(totals, "feature").groupBy("resource_id", "alpha").agg(
-        F.count(F.lit(1)).alias("n_seen"), F.sum(alpha / (F.col("nf") + alpha)).alias("b")
-    )
+    alpha = F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha")
     evidence = (
-        with_alpha.join(totals, "feature")
-        .join(pairs, "feature")
+        features.join(pairs, "feature").join(prior, "label")
+        .select("resource_id", "label", "n", "p", alpha)
         .groupBy("resource_id", "alpha", "label")
-        .agg(F.sum(F.col("n") / (F.col("nf") + alpha)).alias("a"))
-    )
-    grid = sizes.select(
-        "resource_id",
-        "n_features",
-        F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"),
-    ).select("*", F.explode(F.array(*[F.lit(x) for x in CANONICAL_NAMES])).alias("label"))
-    scored = (
-        grid.join(seen, ["resource_id", "alpha"], "left")
-        .join(prior, "label", "left")
-        .join(evidence, ["resource_id", "alpha", "label"], "left")
-    )
-    n_seen, b = F.coalesce("n_seen", F.lit(0)), F.coalesce("b", F.lit(0.0))
-    prob = (
-        F.coalesce("a", F.lit(0.0)) + F.coalesce("p", F.lit(0.0)) * (b + F.col("n_features") - n_seen)
-    ) / F.col("n_features")
-    best = scored.groupBy("resource_id", "alpha").agg(F.max(F.struct(prob.alias("q"), F.col("label"))).alias("_b"))
-    return best.select(
-        "resource_id",
-        "alpha",
-        F.col("_b.label").alias("predicted_cost_centre"),
-        F.col("_b.q").alias("confidence"),
+        .agg(F.sum(F.log1p(F.col("n") / (F.col("alpha") * F.col("p")))).alias("a"))
     )
+    grid = features.select("resource_id").distinct().select("resource_id", alpha)
+    grid = grid.select("*", F.explode(F.array(*[F.lit(x) for x in COST_CENTRES])).alias("label"))
+    scored = grid.join(prior, "label", "left").join(evidence, ["resource_id", "alpha", "label"], "left")
+    # A label that no training resource has is as unlikely as can be.
+    score = F.log(F.coalesce("p", F.lit(1e-12))) + F.coalesce("a", F.lit(0.0))
+    each = F.array_sort(F.collect_list(F.struct(score.alias("q"), "label")))
+    best = scored.groupBy("resource_id", "alpha").agg(each.alias("_all")).withColumn("_b", F.element_at("_all", -1))
+    odds = F.aggregate("_all", F.lit(0.0), lambda total, one: total + F.exp(one["q"] - F.col("_b.q")))
+    return best.select("resource_id", "alpha", F.col("_b.label").alias("predicted_cost_centre"), (1 / odds).alias("confidence"))
 
 
-def predict(features: DataFrame, pairs: DataFrame, totals: DataFrame, prior: DataFrame, alpha: float) -> DataFrame:
-    return predict_all(features, pairs, totals, prior, (alpha,)).drop("alpha")
+def predict(features: DataFrame, pairs: DataFrame, prior: DataFrame, alpha: float) -> DataFrame:
+    return predict_all(features, pairs, prior, (alpha,)).drop("alpha")
 
 
 def accuracy(truth: DataFrame, predictions: DataFrame) -> float:
@@ -144,9 +127,9 @@ def choose_alpha(features: DataFrame, labels: DataFrame) -> float:
     """Pick the smoothing by accuracy on a fifth of the training resources held out by hash; ties prefer more."""
     inner = F.pmod(F.xxhash64("resource_id", F.lit(7)), F.lit(5)) == 0
     fit, check = labels.where(~inner), labels.where(inner)
-    pairs, totals, prior = fit_counts(features, fit)
+    pairs, prior = fit_counts(features, fit)
     targets = features.join(check, "resource_id", "left_semi")
-    preds = predict_all(targets, pairs, totals, prior, ALPHAS)
+    preds = predict_all(targets, pairs, prior, ALPHAS)
     hits = check.join(preds, "resource_id").groupBy("alpha").agg(
         F.sum((F.col("label") == F.col("predicted_cost_centre")).cast("long")).alias("hits")
     )
@@ -155,15 +138,17 @@ def choose_alpha(features: DataFrame, labels: DataFrame) -> float:
 
 
 def train_and_predict(features: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
-    features = features.persist()
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint()
     alpha = choose_alpha(features, labels)
-    pairs, totals, prior = fit_counts(features, labels)
-    return predict(features.join(targets, "resource_id", "left_semi"), pairs, totals, prior, alpha)
+    pairs, prior = fit_counts(features, labels)
+    return predict(features.join(targets, "resource_id", "left_semi"), pairs, prior, alpha)
 
 
 def infer_cost_centres(gcp_stg: DataFrame, export: DataFrame) -> DataFrame:
     """Suggest a cost centre for every resource that is never tagged, trained on every labelled resource."""
-    labels = resource_labels(gcp_stg).persist()
+    checkpoint_root(gcp_stg.sparkSession)
+    labels = resource_labels(gcp_stg).checkpoint()
     feats = resource_features(export)
     train = labels.where("labelled").select("resource_id", "label")
     return train_and_predict(feats, train, labels.where("untagged").select("resource_id"))

@@ -20,6 +20,7 @@ from ledgerline.operators import (
     charges,
     commitment,
     coverage,
+    drivers,
     gcp_reports,
     line_items,
     models,
@@ -32,7 +33,7 @@ from ledgerline.operators import (
     statements,
     suggestions,
 )
-from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, sinks, tag_history_store
+from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, period_figures, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
 from ledgerline.streaming import feeds
 from ledgerline.sources import tables
@@ -268,6 +269,20 @@ def chargeback_statement(spark: SparkSession, root: str) -> DataFrame:
     return statements.chargeback_statement(_spend(spark, root))
 
 
+def find_spend_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The combinations of service, account and cost centre that drove each month's rise in spend."""
+    return drivers.spend_drivers(_written(drivers.monthly_changes(_spend(prepare(spark), root)), "monthly_changes"))
+
+
+def resource_figures_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct resources and typical cost for every span of whole months, from stored daily summaries alone."""
+    store = f"{new_work_dir(prepare(spark), 'resource_figures')}/daily_summaries"
+    stg = _written(inputs.stg_billing_raw(spark, root).select("date", "cloud_provider", "resource_id", "cost_usd"), "staging")
+    first, last = stg.agg(F.min("date"), F.max("date")).first()
+    period_figures.store_days(stg, store, (first or FIRST_DAY, last or LAST_DAY))
+    return period_figures.figures_of_periods(spark, store, period_figures.month_spans(FIRST_DAY, LAST_DAY))
+
+
 def check_row_growth(spark: SparkSession, root: str) -> DataFrame:
     groups = spend.aggregate_daily_spend(inputs.stg_billing_raw(spark, root))
     return quality.check_row_growth(spark, groups, FIRST_DAY, LAST_DAY, MONTHS)

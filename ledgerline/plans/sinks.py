@@ -22,6 +22,7 @@ import logging
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,7 +95,7 @@ def _write_days(
         .partitionBy(date_col)
         .parquet(path)
     )
-    written = {as_date(d) for d in (seen.get.get("days") or [])}
+    written = {as_date(d) for d in _observed_days(seen, rows, date_col)}
     empty = [d for d in processed if d not in written]
     if empty and on_empty == "keep":
         log.warning("no rows for %d day(s) of %s; earlier rows kept: %s", len(empty), path, spans(empty))
@@ -107,6 +108,14 @@ def _write_days(
     return {"written": sorted(d.isoformat() for d in written), "empty": [d.isoformat() for d in empty]}
 
 
+def _observed_days(seen: Observation, rows: DataFrame, date_col: str) -> list[dt.date]:
+    """The days that a finished write saw; Spark drops the observation if it finds while running that there are no rows."""
+    try:
+        return seen.get.get("days") or []
+    except Py4JJavaError:
+        return [r[0] for r in rows.select(date_col).distinct().collect()]
+
+
 def new_name() -> str:
     """A name that sorts by time and is never used twice."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

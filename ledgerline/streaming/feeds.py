@@ -47,7 +47,7 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _foreach(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def merge_batches(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # merges read a batch more than once
         try:
@@ -115,7 +115,7 @@ def latest_export_upsert_stream(
 ) -> None:
     """Maintain the latest-export-wins GCP table continuously."""
     rows = gcp_export.flatten_export(read_stream(spark, source, tables.GCP_EXPORT, files_per_batch))
-    _foreach(rows, checkpoint, lambda df, _id: _merge_latest(spark, df, table))
+    merge_batches(rows, checkpoint, lambda df, _id: _merge_latest(spark, df, table))
 
 
 def _upsert_daily_cost(spark: SparkSession, updated: DataFrame, table: str) -> None:
@@ -147,7 +147,7 @@ def gcp_daily_cost_stream(
         F.sum("cost").cast(SUM_MONEY).alias("cost"),
         F.sum("credits_amount").cast(SUM_MONEY).alias("credits_amount"),
     )
-    _foreach(totals, checkpoint, lambda df, _id: _upsert_daily_cost(spark, df, table), mode="update")
+    merge_batches(totals, checkpoint, lambda df, _id: _upsert_daily_cost(spark, df, table), mode="update")
 
 
 def line_items_merge_stream(
@@ -155,7 +155,7 @@ def line_items_merge_stream(
 ) -> None:
     """Merge arriving AWS line items into the current-state table, batch by batch."""
     items = read_stream(spark, source, tables.AWS_LINE_ITEMS, files_per_batch)
-    _foreach(items, checkpoint, lambda df, _id: line_item_store.merge_line_items(spark, df, root))
+    merge_batches(items, checkpoint, lambda df, _id: line_item_store.merge_line_items(spark, df, root))
 
 
 def late_row_alerts_stream(
@@ -191,11 +191,11 @@ def response_quarantine_stream(
         bad.write.mode("overwrite").parquet(_batch_folder(f"{root}/aws_response_errors", batch_id))
         good.write.mode("overwrite").parquet(_batch_folder(f"{root}/aws_billing", batch_id))
 
-    _foreach(responses, checkpoint, handle)
+    merge_batches(responses, checkpoint, handle)
 
 
-def _merge_response_days(
-    spark: SparkSession, batch: DataFrame, root: str, before_merge: Callable[[DataFrame, DataFrame], None] | None = None
+def merge_response_days(
+    spark: SparkSession, batch: DataFrame, root: str, before_merge: Callable[[DataFrame, DataFrame], None] | None = None, map_tags: bool = True
 ) -> None:
     """Keep every response seen per day and re-land the touched days, so a day's verdict uses all its responses.
 
@@ -213,7 +213,8 @@ def _merge_response_days(
         combined = batch.unionByName(stored.select(*batch.columns))
     combined = aws_responses.distinct_responses(combined).checkpoint(eager=True)
     rows, _ = aws_responses.land_responses(combined)
-    rows = normalize.apply_tag_map(rows, "cost_center_tag")
+    if map_tags:
+        rows = normalize.apply_tag_map(rows, "cost_center_tag")
     if before_merge:
         landed = tables.read_table(spark, landing, tables.AWS_BILLING) if sinks.path_exists(spark, landing) else tables.empty(spark, tables.AWS_BILLING)
         before_merge(landed.where(F.col("export_date").isin(days)), rows)
@@ -238,7 +239,7 @@ def tag_coverage_streams(
         return handle
 
     responses = read_stream(spark, response_source, RESPONSES_SCHEMA, files_per_batch)
-    _foreach(responses, f"{checkpoint}/aws", keep("aws", staging.stage_aws, lambda s, df, note: _merge_response_days(s, df, root, note)))
+    merge_batches(responses, f"{checkpoint}/aws", keep("aws", staging.stage_aws, lambda s, df, note: merge_response_days(s, df, root, note)))
     export = gcp_export.flatten_export(read_stream(spark, export_source, tables.GCP_EXPORT, files_per_batch))
     export = normalize.apply_tag_map(export, "label_cost_centre")
-    _foreach(export, f"{checkpoint}/gcp", keep("gcp", staging.stage_gcp_rows, lambda s, df, note: _merge_latest(s, df, f"{root}/gcp_latest", note)))
+    merge_batches(export, f"{checkpoint}/gcp", keep("gcp", staging.stage_gcp_rows, lambda s, df, note: _merge_latest(s, df, f"{root}/gcp_latest", note)))

@@ -84,3 +84,19 @@ def test_month_end_forecast_is_near_the_actual_month(spark, root):
     found = jobs.forecast_month_end_spend(spark, root).agg(F.sum("forecast_month_total"), F.sum("mtd_cost")).first()
     assert abs(found[0] - actual) <= 0.25 * actual
     assert abs(found[0] - actual) < abs(float(found[1]) - actual)  # nearer than the month so far
+
+
+def test_cost_centre_inference_finds_a_telling_feature(spark):
+    """Made-up resources whose project alone tells the cost centre, among features that say nothing."""
+    names = models.COST_CENTRES
+    assert len(names) == 5 and "Unallocated" not in names
+    resources = [(f"vm-{n}", n % 10) for n in range(300)]
+    features = [(r, f"project:{p}") for r, p in resources] + [(r, f"noise:{len(r) * int(r[3:]) % (k + 2)}-{k}") for r, _ in resources for k in range(6)]
+    # Half of the resources share one label, so always answering with it would be right for half of them only.
+    label = {r: names[0] if p < 5 else names[p - 5] for r, p in resources}
+    feature_rows = spark.createDataFrame(features, "resource_id string, feature string")
+    known = spark.createDataFrame([(r, label[r]) for r, _ in resources[:200]], "resource_id string, label string")
+    asked = spark.createDataFrame([(r,) for r, _ in resources[200:]], "resource_id string")
+    found = models.train_and_predict(feature_rows, known, asked).collect()
+    assert len(found) == 100 and sum(label[r["resource_id"]] == r["predicted_cost_centre"] for r in found) >= 95
+    assert all(0 <= r["confidence"] <= 1 for r in found)

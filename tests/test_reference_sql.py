@@ -9,6 +9,7 @@ from ledgerline.operators import (
     charges,
     commitment,
     coverage,
+    drivers,
     gcp_export,
     gcp_reports,
     line_items,
@@ -82,6 +83,7 @@ CASES = [
     (jobs.recover_discarded_gcp_charges, charges.DISCARDED_CHARGES_SQL),
     (jobs.accrue_late_gcp_cost, charges.ACCRUED_COST_SQL),
     (jobs.repair_missing_fx_rates, rates.FILLED_RATES_SQL),
+    (jobs.find_spend_drivers, drivers.SPEND_DRIVERS_SQL),
     (jobs.stream_gcp_daily_cost, gcp_reports.GCP_DAILY_COST_SQL),
     (jobs.stream_late_row_alerts, gcp_reports.LATE_ROW_ALERTS_SQL),
 ]
