@@ -26,10 +26,15 @@ TRAINING_PAGES = 2000
 # Weight of what no labelled page holds, and the least of words that are known not to belong to an article: an advert
 # between two paragraphs must not cut the article in two.
 _UNSEEN = -0.2
-_RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|head"
+_RAW = "script|style|noscript|template|textarea|select|svg|iframe|object"
+# Attributes of a tag: a quote opens a value only after an equals sign.
+_ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
+# What may stand in a page's head; any other tag ends a head that isn't closed.
+_HEAD = "meta|title|link|base|script|style|noscript|template"
 _PIECE = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<head\b{_ATTRIBUTES}>(?:<({_RAW}|title)\b{_ATTRIBUTES}>.*?(?:</\2\s*>|\Z)|<!--.*?-->|(?!</head|<(?!/?(?:{_HEAD})\b)[a-z]).)*+(?:</head\s*>)?"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)\b({_ATTRIBUTES})>|<[!?][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -52,10 +57,14 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 
 def _kind(name: str, attributes: str) -> str | None:
-    """What an element is known to hold: a part of the page outside the article, the main text, or nothing special."""
+    """What an element is known to hold: a part of the page outside the article, the main text, or nothing special.
+
+    An article or main element is main text whatever it is called, unless it is a comment.
+    """
     names = " ".join(v.strip("\"'") for v in _NAMED.findall(attributes)) if attributes else ""
     if names and name not in ("body", "html") and (found := _NAME_KINDS.search(names)):
-        return found.lastgroup
+        if found.lastgroup == "comment" or _ELEMENTS.get(name) != "main":
+            return found.lastgroup
     return _ELEMENTS.get(name)
 
 
@@ -96,19 +105,19 @@ def _placed_pieces(page: str) -> Iterator[tuple[str, str, str, tuple]]:
         if tag.start() > at:
             yield "text", "", page[at : tag.start()], place
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[4] or "").lower()
         if not name:
             continue
-        if tag[2]:
+        if tag[3]:
             places = [n for n, x in enumerate(held) if x[0] == name]
             if places:
                 held[places[-1]][2] -= 1
                 if not held[places[-1]][2]:
                     del held[places[-1] :]
-        elif name not in _VOID and not tag[4].endswith("/"):
+        elif name not in _VOID and not tag[5].endswith("/"):
             if name == "p" and held and held[-1][0] == "p":
                 held.pop()  # a paragraph ends where the next one begins
-            if found := _kind(name, tag[4]):
+            if found := _kind(name, tag[5]):
                 held.append([name, found, 1])
             elif same := next((x for x in reversed(held) if x[0] == name), None):
                 same[2] += 1

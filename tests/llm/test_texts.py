@@ -50,6 +50,36 @@ def test_furniture_around_the_whole_page_leaves_its_article():
         assert main_text.main_text(page.format(article + after), weights) == "Head First part. Second part.", page
 
 
+def test_names_and_careless_markup_do_not_lose_an_article():
+    weights = main_text.weights_of(main_text.count_pieces("<nav><a>Home</a></nav><article><p>" + "word " * 60 + "</p></article>"))
+    text = "<p>One paragraph of text.</p><p>Another paragraph of text.</p>"
+    head = "<html><head><meta charset=utf-8><title>A <b> title</title><style>p > a {}</style>"
+    for page in (
+        f'<article class="post hentry category-social">{text}</article>',
+        f'<article class="has-sidebar">{text}</article>',
+        f'<main class="content with-sidebar">{text}</main>',
+        f"{head}<body><nav>Home</nav><article>{text}</article>",
+        f"{head}</head><body><nav>Home</nav><article>{text}</article>",
+        f"{head}<article>{text}</article>",
+        f"<article><a title=it's href=/x></a>{text}</article><article class=comment>It's a comment.</article>",
+        f'<article><img alt="a > b" src=\'x>y\'>{text}</article>',
+    ):
+        assert main_text.main_text(page, weights) == "One paragraph of text. Another paragraph of text.", page
+
+
+def test_best_stretch_equals_a_search_over_all_stretches():
+    weights = main_text.weights_of(main_text.count_pieces("<nav><a>Home</a> <a>News</a></nav><article><p>" + "word " * 60 + "</p></article>"))
+    rng = random.Random(8)
+    for _ in range(60):
+        parts = [rng.choice([f"word{n} " * rng.randint(1, 4), "<p>", "<a>", "</a>", "<li>", "<br>"]) for n in range(25)]
+        page = "".join(parts)
+        scores = [(len(text.split()) * weights["word", "plain"] if what == "text" else weights.get((what, kind), main_text._UNSEEN)) for what, kind, text, _ in main_text.pieces(page)]
+        texts = [text if what == "text" else " " if text else "" for what, _, text, _ in main_text.pieces(page)]
+        spans = [(sum(scores[a:b]), "".join(texts[a:b])) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        best = max(score for score, _ in spans)
+        assert main_text.main_text(page, weights) in {" ".join(text.split()) for score, text in spans if abs(score - best) < 1e-9}
+
+
 def test_lists_do_not_cut_an_article():
     menu = "<nav><ul>" + "<li><a href='/'>Home</a></li>" * 6 + "</ul></nav>"
     weights = main_text.weights_of(main_text.count_pieces(menu + "<article><p>" + "word " * 60 + "</p></article>" + menu))
