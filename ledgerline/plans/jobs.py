@@ -27,11 +27,13 @@ from ledgerline.operators import (
     normalize,
     quality,
     rates,
+    reservations,
     resources,
     spend,
     staging,
     statements,
     suggestions,
+    volume_shifts,
 )
 from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, period_figures, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
@@ -194,6 +196,13 @@ def landing_row_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def find_volume_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a landing table's daily rows moved to a lasting new level, over the default days."""
+    return volume_shifts.volume_shifts(
+        quality.landing_counts_by_day(spark, inputs.aws_landing(spark, root), inputs.gcp_landing(spark, root), FIRST_DAY, LAST_DAY)
+    )
+
+
 def dedup_latest_export(spark: SparkSession, root: str) -> DataFrame:
     return staging.keep_latest_export(inputs.gcp_landing(spark, root))
 
@@ -458,6 +467,11 @@ def recommend_hourly_commitment(spark: SparkSession, root: str) -> DataFrame:
     return commitment.recommend_hourly_commitment(hourly, 0 if hours is None else hours // 3600 + 1)
 
 
+def spread_reservation_fees(spark: SparkSession, root: str) -> DataFrame:
+    """AWS reservation fees charged to the accounts and cost centres that used the reserved capacity."""
+    return reservations.spread_reservation_fees(_current_items(prepare(spark), root))
+
+
 def quarantine_aws_responses(spark: SparkSession, root: str) -> DataFrame:
     """Land every good group and append every problem, with its raw text, to an error table; returns the problems."""
     work = new_work_dir(prepare(spark), "quarantine_aws_responses")

@@ -6,7 +6,9 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 from math import ceil
 
-from ledgerline.operators import drivers
+import numpy as np
+
+from ledgerline.operators import drivers, volume_shifts
 from ledgerline.plans import inputs, period_figures
 from ledgerline.sources import tables
 
@@ -52,3 +54,22 @@ def test_planted_combination_is_found(spark):
     found = {(r["fixed_fields"], r["service_name"], r["account_id"], r["cost_centre"]): r for r in drivers.spend_drivers(changes).collect()}
     assert set(found) == {("service_name,account_id,cost_centre", "s1", f"a{n}", None) for n in range(20, 24)} | {("service_name,account_id,cost_centre", "s2", "a1", "c2")}
     assert {r["rise"] for r in found.values()} == {230}
+
+
+def test_planted_volume_shifts_are_found_on_their_day(spark):
+    rng = np.random.default_rng(3)
+    week = np.where(np.arange(300) % 7 < 5, 1.0, 0.7)  # fewer rows at weekends
+    levels = {
+        "steady": np.full(300, 1000.0),
+        "doubled": np.where(np.arange(300) < 120, 1000.0, 2000.0),
+        "stopped": np.select([np.arange(300) < 100, np.arange(300) < 200], [500.0, 900.0], 0.0),
+    }
+    counts = {name: rng.poisson(level * (week if name == "steady" else 1)).astype(int) for name, level in levels.items()}
+    counts["steady"][[40, 41, 200]] = 0  # days that failed are no new level
+    counts["doubled"][60] = 9000
+    counts["sparse"] = np.where(np.arange(300) % 50 == 7, 90, 0)
+    first = dt.date(2025, 1, 1)
+    rows = [(name, first + dt.timedelta(days=n), int(c)) for name, series in counts.items() for n, c in enumerate(series)]
+    found = volume_shifts.volume_shifts(spark.createDataFrame(rows, "table_name string, day date, rows long")).collect()
+    assert sorted((r["table_name"], (r["day"] - first).days) for r in found) == [("doubled", 120), ("stopped", 100), ("stopped", 200)]
+    assert volume_shifts.volume_shifts(spark.createDataFrame([], "table_name string, day date, rows long")).collect() == []

@@ -16,6 +16,7 @@ from ledgerline.operators import (
     normalize,
     quality,
     rates,
+    reservations,
     resources,
     spend,
     staging,
@@ -84,6 +85,7 @@ CASES = [
     (jobs.accrue_late_gcp_cost, charges.ACCRUED_COST_SQL),
     (jobs.repair_missing_fx_rates, rates.FILLED_RATES_SQL),
     (jobs.find_spend_drivers, drivers.SPEND_DRIVERS_SQL),
+    (jobs.spread_reservation_fees, reservations.RESERVATION_FEES_SQL),
     (jobs.stream_gcp_daily_cost, gcp_reports.GCP_DAILY_COST_SQL),
     (jobs.stream_late_row_alerts, gcp_reports.LATE_ROW_ALERTS_SQL),
 ]
