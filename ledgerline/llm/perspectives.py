@@ -2,8 +2,8 @@
 
 For each participant, their own turns become the assistant's and everybody else's become turns of a named user, so a
 dialogue of three people gives three training examples. Loss spans mark the text the model should learn to produce: the
-assistant's turns with their end marker. Long dialogues are cut into parts of a fixed number of turns, so that no row
-grows with a conversation. Everything here is DataFrame expressions.
+assistant's turns with their end marker. A dialogue of thousands of turns is cut into parts, so that no row grows without
+bound; each part begins with the dialogue's first system turn. Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import read_table
 
-PART_TURNS = 64
+PART_TURNS = 4096
 SYSTEM = "system"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # Turns without a number are dealt to this many parts of their own, which come after the numbered ones.
@@ -32,12 +32,19 @@ def participants(turns: DataFrame) -> DataFrame:
 
 
 def dialogue_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Turns gathered in order: rows (conv_id, part, turns) of at most ``part_turns`` turn numbers each."""
+    """Turns gathered in order: rows (conv_id, part, turns) of at most ``part_turns`` turn numbers each.
+
+    A part that lacks the dialogue's first system turn gets it in front.
+    """
     number = F.floor(F.col("turn") / part_turns)
     unnumbered = F.lit(_LAST) + F.pmod(F.xxhash64("role", "text"), F.lit(_UNNUMBERED_PARTS))
     turn = F.struct(F.coalesce("turn", F.lit(_LAST)).alias("turn"), "role", "text")
     parts = turns.where("conv_id IS NOT NULL").groupBy("conv_id", F.coalesce(number, unnumbered).alias("part"))
-    return parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    gathered = parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    system = turns.where(F.col("role") == SYSTEM).groupBy("conv_id").agg(F.min(turn).alias("system"))
+    has_it = F.col("system").isNull() | F.array_contains("turns", F.col("system"))
+    full = F.when(has_it, F.col("turns")).otherwise(F.concat(F.array("system"), F.col("turns")))
+    return gathered.join(system, "conv_id", "left").select("conv_id", "part", full.alias("turns"))
 
 
 def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:

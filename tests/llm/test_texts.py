@@ -28,6 +28,18 @@ def test_every_participant_gets_the_dialogue(spark):
     assert perspectives.perspectives(table.limit(0)).count() == 0
 
 
+def test_long_dialogues_keep_their_system_turn_and_what_was_said(spark):
+    turns = [(1, 0, "system", "Be kind.")] + [(1, n, "ann" if n % 2 else "bob", f"turn {n}") for n in range(1, 201)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    whole = {r["speaker"]: r for r in perspectives.perspectives(table).collect()}
+    assert {r["n_turns"] for r in whole.values()} == {201} and set(whole) == {"ann", "bob"}
+    said = [whole["ann"]["text"][s["start"] : s["end"]] for s in whole["ann"]["loss_spans"]]
+    assert said == [f"turn {n}{perspectives.TURN_END}" for n in range(1, 201, 2)]
+    parts = [r for r in perspectives.perspectives(table, part_turns=50).collect() if r["speaker"] == "bob"]
+    assert len(parts) == 5 and all(r["text"].startswith(f"{perspectives.TURN_START}system\nBe kind.") for r in parts)
+    assert sum(len(r["loss_spans"]) for r in parts) == 100
+
+
 def test_main_text_leaves_the_rest_of_the_page_out(spark):
     labelled = "<title>T</title><nav><a href='/'>Home page</a></nav><article><h1>Head</h1><p>" + "word " * 60 + "</p></article><footer>All rights</footer>"
     page = (
