@@ -35,7 +35,7 @@ from ledgerline.operators import (
     suggestions,
     volume_shifts,
 )
-from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, period_figures, sinks, tag_history_store
+from ledgerline.plans import catch_up, coverage_ledger, daily_run, inputs, line_item_store, morning_runs, period_figures, sinks, tag_history_store
 from ledgerline.session import new_work_dir, prepare
 from ledgerline.streaming import feeds
 from ledgerline.sources import tables
@@ -190,6 +190,13 @@ def reload_changed_days(spark: SparkSession, root: str) -> DataFrame:
     return catch_up.reload_changed_days(spark, root, warehouse, RELOAD_SINCE)
 
 
+def replay_morning_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job replayed for each default day with what had arrived by its morning, beside the figures of all data."""
+    warehouse = new_work_dir(prepare(spark), "replay_morning_runs")
+    morning_runs.replay_mornings(spark, root, warehouse)
+    return morning_runs.completeness(spark, warehouse, inputs.stg_billing_raw(spark, root))
+
+
 def landing_row_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     return quality.landing_counts_by_day(
         spark, inputs.aws_landing(spark, root), inputs.gcp_landing(spark, root), FIRST_DAY, LAST_DAY

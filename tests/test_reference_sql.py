@@ -22,7 +22,7 @@ from ledgerline.operators import (
     staging,
     statements,
 )
-from ledgerline.plans import catch_up, jobs
+from ledgerline.plans import catch_up, jobs, morning_runs
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -77,6 +77,7 @@ CASES = [
     (jobs.daily_spend_in_usd, spend.DAILY_SPEND_IN_USD_SQL),
     (jobs.registry_billing_run, spend.DAILY_SPEND_FROM_REGISTRY_SQL),
     (jobs.fill_missing_aws_days, catch_up.FILLED_AWS_DAYS_SQL),
+    (jobs.replay_morning_runs, morning_runs.MORNING_RUNS_SQL),
     (jobs.reload_changed_days, catch_up.RELOADED_DAYS_SQL),
     (jobs.chargeback_statement, statements.CHARGEBACK_STATEMENT_SQL),
     (jobs.explain_monthly_change, statements.EXPLAIN_MONTHLY_CHANGE_SQL),
