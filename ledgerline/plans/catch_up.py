@@ -55,6 +55,7 @@ def fill_missing_aws_days(spark: SparkSession, source_root: str, warehouse_root:
         log.warning("AWS day %s filled from line items: responses %s", row["export_date"], row["reason"])
     days = sorted({row["export_date"] for row in report})
     if days:
+        daily_run.note_landing(spark, wh, days)
         sinks.replace_days(rows, wh.aws_billing, "export_date", days)
     daily_run.daily_billing_run(spark, source_root, warehouse_root, p)
     return tables.read_table(spark, wh.aws_billing, tables.AWS_BILLING).where(F.col("export_date").isin(days)) if days else rows
@@ -63,7 +64,7 @@ def fill_missing_aws_days(spark: SparkSession, source_root: str, warehouse_root:
 def _day_figures(spark: SparkSession, wh: Warehouse, changed: DataFrame, suffix: str) -> DataFrame:
     """Landing rows and staged cost of each changed day, 0 when there are none."""
     aws, gcp = daily_run.read_landing(spark, wh)
-    stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
+    stg = daily_run.read_staging(spark, wh)
     rows = aws.groupBy(F.lit("AWS").alias("cloud_provider"), F.col("export_date").alias("day")).count().unionByName(
         gcp.groupBy(F.lit("GCP").alias("cloud_provider"), F.col("usage_start_date").alias("day")).count()
     )
@@ -102,8 +103,8 @@ def reload_changed_days(
         daily_run.land_aws_days(spark, responses, wh, p, days=days["AWS"])
     if days["GCP"]:
         daily_run.land_gcp_days(spark, export, wh, p, days=days["GCP"])
-    daily_run.build_staging(spark, source_root, wh, p)
-    sinks.release(spark, daily_run.tested_spend(spark, wh, p))
+    latest = daily_run.build_staging(spark, source_root, wh, p)
+    daily_run.release_spend(spark, wh, daily_run.tested_spend(spark, wh, p, latest), latest)
     before = spark.read.parquet(f"{changes}/before")
     after = _day_figures(spark, wh, changed, "after")
     return before.join(after, ["cloud_provider", "day"]).select(

@@ -3,8 +3,9 @@
 Steps, in order: land AWS responses, land the GCP export, normalise tags in both landing tables, build staging,
 run the blocking column tests, publish daily spend, then count landing volumes and append the audit rows.
 
-Every step is idempotent: landing replaces whole days, staging and daily spend are full refreshes published as new
-versions, and tag mapping is a fixed point. A run that stops part way is restarted with the same parameters; steps
+Every step is idempotent: landing and staging replace whole days, daily spend is published as a new version, and tag
+mapping is a fixed point. The cost of a run follows the days it loads, not the history: only days landed since daily spend
+was last published are staged, tested and added up again, the others are taken over from the last version. A run that stops part way is restarted with the same parameters; steps
 that already finished are skipped by their completion markers, the rest are redone, and the tables end as after one
 uninterrupted run. Tag normalisation is applied in the same pass that lands each day, which saves rewriting the
 landing days a second time; ``normalize_landing_days`` does the in-place rewrite on its own for existing tables.
@@ -66,8 +67,8 @@ class Warehouse:
         return self.path("gcp_billing")
 
     @property
-    def stg_billing_raw(self) -> str:
-        return self.path("stg_billing_raw")
+    def staging(self) -> str:
+        return self.path("staging")
 
     @property
     def daily_spend(self) -> str:
@@ -133,8 +134,7 @@ class RunMarkers:
         """Record a finished step; a note (a plain name, such as a version folder) is kept beside the marker."""
         names = [f"{step}.{note}", step] if note else [step]
         for name in names:
-            fs, jpath = sinks._fs(self.spark, f"{self.folder}/{name}")
-            fs.create(jpath, True).close()
+            sinks.touch(self.spark, f"{self.folder}/{name}")
 
     def note(self, step: str) -> str:
         prefix = f"{step}."
@@ -142,8 +142,23 @@ class RunMarkers:
         return found[0] if found else ""
 
 
+def note_landing(spark: SparkSession, wh: Warehouse, days: tuple[dt.date, dt.date] | list[dt.date]) -> None:
+    """Record that days of the landing tables are about to change, so that they are staged again."""
+    for first, last in [days] if isinstance(days, tuple) else sinks.unbroken_runs(sorted(days)):
+        sinks.touch(spark, wh.path(f"_landings/{sinks.new_name()}.{first}.{last}"))
+
+
+def changed_days(spark: SparkSession, wh: Warehouse, latest: str = "") -> tuple[list[dt.date], str]:
+    """Days landed since daily spend was last published, up to the landing ``latest``, and the last landing among them."""
+    published = max(sinks.list_children(spark, wh.path("_published_landings")), default="")
+    names = sorted(n for n in sinks.list_children(spark, wh.path("_landings")) if n > published and (not latest or n <= latest))
+    days = {day for name in names for day in day_range(*map(as_date, name.split(".")[1:]))}
+    return sorted(days), names[-1] if names else published
+
+
 def append_audit(rows: DataFrame, path: str) -> None:
-    """Append audit rows; a failed write warns and does not fail the run."""
+    """Append audit rows, one per run day; a failed write warns and does not fail the run, a failed count does."""
+    rows = rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
     try:
         sinks.append(rows, path)
     except Exception as exc:
@@ -163,6 +178,7 @@ def land_aws_days(
     rows, bad = aws_responses.land_responses(responses)
     if map_tags:
         rows = normalize.apply_tag_map(rows, "cost_center_tag", p.mapping)
+    note_landing(spark, wh, days or (p.first_day, p.last_day))
     result = sinks.replace_days(rows, wh.aws_billing, "export_date", days or (p.first_day, p.last_day), on_empty="keep")
     sinks.append(bad.withColumn("recorded_at", F.current_timestamp()), wh.rejected_days)
     for row in tables.read_table(spark, wh.rejected_days, REJECTED_DAYS).where(
@@ -184,6 +200,7 @@ def land_gcp_days(
     rows = gcp_export.flatten_export(gcp_export.select_usage_days(export, first, last))
     if map_tags:
         rows = normalize.apply_tag_map(rows, "label_cost_centre", p.mapping)
+    note_landing(spark, wh, days or (p.first_day, p.last_day))
     return sinks.replace_days(rows, wh.gcp_billing, "usage_start_date", days or (p.first_day, p.last_day), on_empty="clear")
 
 
@@ -227,25 +244,60 @@ def map_from_registry(
     )
 
 
-def build_staging(spark: SparkSession, source_root: str, wh: Warehouse, p: RunParams) -> None:
-    """Publish staging from all landed days."""
+def read_staging(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    if not sinks.path_exists(spark, wh.staging):
+        return tables.empty(spark, tables.STG_BILLING_RAW)
+    return tables.read_table(spark, wh.staging, tables.STG_BILLING_RAW)
+
+
+def build_staging(spark: SparkSession, source_root: str, wh: Warehouse, p: RunParams) -> str:
+    """Stage the days landed since daily spend was last published; returns the last landing among them.
+
+    The key of the latest-export rule holds the usage day, so each day is staged on its own. When tags are mapped here
+    rather than on landing, the names of any day may have changed, and all days are staged.
+    """
+    days, latest = changed_days(spark, wh)
     aws, gcp = read_landing(spark, wh)
     if p.tags == MAP_FROM_REGISTRY:
         aws, gcp = map_from_registry(spark, source_root, wh, aws, gcp)
     elif p.tags == MAP_IN_STAGING:
         aws = normalize.apply_tag_map(aws, "cost_center_tag", p.mapping)
         gcp = normalize.apply_tag_map(gcp, "label_cost_centre", p.mapping)
-    sinks.publish(staging.build_staging(aws, gcp), wh.stg_billing_raw)
+    if p.tags != MAP_ON_LANDING or not sinks.path_exists(spark, wh.staging):
+        places = ((wh.aws_billing, "export_date"), (wh.gcp_billing, "usage_start_date"), (wh.staging, "date"))
+        days = sorted(set().union(*(sinks.stored_days(spark, *place) for place in places)))
+    sinks.replace_days(staging.build_staging(aws, gcp), wh.staging, "date", days, on_empty="clear")
+    return latest
+
 
+def tested_spend(spark: SparkSession, wh: Warehouse, p: RunParams, latest: str) -> str:
+    """Write daily spend as a new version and test it with staging; returns its folder, or raises if a test fails.
 
-def tested_spend(spark: SparkSession, wh: Warehouse, p: RunParams) -> str:
-    """Write daily spend as a new version and test it with staging; returns its folder, or raises if a test fails."""
-    stg = sinks.read_published(spark, wh.stg_billing_raw, tables.STG_BILLING_RAW)
-    folder = sinks.write_version(spend.daily_spend(stg, p.as_of, p.months), wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
+    Days without a landing up to ``latest`` are taken over from the last released version, whose tests they passed.
+    """
+    stg, day = read_staging(spark, wh), F.col("date")
+    previous = sinks.current_version(spark, wh.daily_spend)
+    if previous and p.tags == MAP_ON_LANDING:
+        changed, _ = changed_days(spark, wh, latest)
+        same = sorted(sinks.stored_days(spark, previous, "date") - set(changed))
+        kept = tables.read_table(spark, previous, tables.DAILY_SPEND).where(day.isin(same))
+        stg = stg.where(~day.isin(same))
+        found = spend.daily_spend(stg, p.as_of, p.months).unionByName(spend.rolling_window(kept, p.as_of, p.months))
+        stg = stg.where(day.isin(changed))
+    else:
+        found = spend.daily_spend(stg, p.as_of, p.months)
+    folder = sinks.write_version(found, wh.daily_spend, "date", ["cloud_provider", "cost_centre"])
     quality.raise_if_blocked(quality.column_tests(stg, tables.read_table(spark, folder, tables.DAILY_SPEND)).collect())
     return folder
 
 
+def release_spend(spark: SparkSession, wh: Warehouse, folder: str, latest: str) -> None:
+    """Let readers see tested daily spend, and record which landings it holds."""
+    sinks.release(spark, folder)
+    if latest:
+        sinks.touch(spark, wh.path(f"_published_landings/{latest}"))
+
+
 def daily_billing_run(
     spark: SparkSession,
     source_root: str,
@@ -286,7 +338,7 @@ def daily_billing_run(
 
     def run_tests():
         try:
-            return tested_spend(spark, wh, p).rsplit("/", 1)[1]
+            return tested_spend(spark, wh, p, markers.note("stage")).rsplit("/", 1)[1]
         except quality.QualityGateError:
             markers.mark(BLOCKED)
             raise
@@ -294,7 +346,7 @@ def daily_billing_run(
     if step("test", run_tests):
         return None
 
-    if step("publish", lambda: sinks.release(spark, f"{wh.daily_spend}/{markers.note('test')}")):
+    if step("publish", lambda: release_spend(spark, wh, f"{wh.daily_spend}/{markers.note('test')}", markers.note("stage"))):
         return None
 
     def audit():

@@ -54,6 +54,19 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
+def stored_days(spark: SparkSession, path: str, date_col: str) -> set[dt.date]:
+    """The days that a table has a folder for."""
+    prefix = f"{date_col}="
+    names = [n.removeprefix(prefix) for n in list_children(spark, path) if n.startswith(prefix)]
+    return {as_date(n) for n in names if n[0].isdigit()}
+
+
 def replace_days(
     df: DataFrame,
     path: str,
@@ -164,15 +177,20 @@ def finish_merges(spark: SparkSession, path: str) -> None:
             _apply_merge(spark, path, name)
 
 
-def spans(days: list[dt.date]) -> str:
-    """Sorted days as text, unbroken runs as first..last."""
-    runs: list[list[dt.date]] = []
+def unbroken_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of each unbroken run of sorted days."""
+    runs: list[tuple[dt.date, dt.date]] = []
     for day in days:
-        if runs and day - runs[-1][-1] == dt.timedelta(days=1):
-            runs[-1].append(day)
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], day)
         else:
-            runs.append([day])
-    return ", ".join(str(r[0]) if len(r) == 1 else f"{r[0]}..{r[-1]}" for r in runs)
+            runs.append((day, day))
+    return runs
+
+
+def spans(days: list[dt.date]) -> str:
+    """Sorted days as text, unbroken runs as first..last."""
+    return ", ".join(str(first) if first == last else f"{first}..{last}" for first, last in unbroken_runs(days))
 
 
 def write_version(
@@ -203,8 +221,7 @@ def release(spark: SparkSession, folder: str) -> None:
     """Let readers see a finished version; releasing it again changes nothing."""
     if not path_exists(spark, f"{folder}/_SUCCESS"):
         raise RuntimeError(f"{folder} is not a finished version")
-    fs, marker = _fs(spark, f"{folder}/{RELEASED}")
-    fs.create(marker, True).close()
+    touch(spark, f"{folder}/{RELEASED}")
 
 
 def publish(df: DataFrame, root: str, partition_by: str | None = None, cluster_by: list[str] | None = None) -> str:

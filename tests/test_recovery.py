@@ -32,6 +32,30 @@ def test_a_blocked_run_reads_corrected_input_again(spark, work_dir):
     assert daily_run.daily_billing_run(spark, root, warehouse, params).count() == 6
 
 
+def test_a_run_writes_only_the_days_it_lands(spark, work_dir):
+    root, warehouse = f"{work_dir}/inputs", f"{work_dir}/warehouse"
+    write_inputs(spark, root)
+    path = f"{root}/gcp_billing_export.parquet"
+    export = spark.createDataFrame(spark.read.schema(tables.GCP_EXPORT).parquet(path).collect(), tables.GCP_EXPORT)
+    days = [export.withColumn("usage_start_time", F.expr(f"usage_start_time + INTERVAL {n} DAYS")) for n in range(4)]
+    days[0].unionByName(days[1]).unionByName(days[2]).unionByName(days[3]).write.mode("overwrite").parquet(path)
+    run = lambda target, first, last: daily_run.daily_billing_run(
+        spark, root, target, daily_run.RunParams(first_day=first, last_day=last, as_of="2024-02-05"))
+
+    def staged():
+        return {d: sorted(os.listdir(f"{warehouse}/staging/{d}")) for d in os.listdir(f"{warehouse}/staging") if d.startswith("date=")}
+
+    run(warehouse, "2024-02-01", "2024-02-03")
+    before = staged()
+    daily_run.land_gcp_days(spark, spark.read.schema(tables.GCP_EXPORT).parquet(path), daily_run.Warehouse(warehouse),
+                            daily_run.RunParams(first_day="2024-02-02", last_day="2024-02-02"))  # by a run that went no further
+    spend = run(warehouse, "2024-02-04", "2024-02-04")
+    after = staged()
+    assert {d for d in after if after[d] != before.get(d)} == {"date=2024-02-02", "date=2024-02-04"}
+    whole = run(f"{work_dir}/other", "2024-02-01", "2024-02-04")
+    assert_same_rows([tuple(r) for r in spend.collect()], [tuple(r) for r in whole.collect()])
+
+
 def test_reloading_changed_days_twice_changes_no_table(spark, work_dir):
     root, warehouse = f"{work_dir}/inputs", f"{work_dir}/warehouse"
     write_inputs(spark, root)
