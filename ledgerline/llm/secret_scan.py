@@ -10,6 +10,7 @@ expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,23 +33,71 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-.
 TRAINING_TEXTS = 1000
 # A random string is taken to be this much rarer than an ordinary token; the ratio has to outweigh it.
 PRIOR_ODDS = 1e-6
+# Items of an array that are worked on together.
+_RUN = 64
 # Counts that every step starts from: any step is to be expected in random strings, also those the samples lack.
 _START = {"random": 5.0, "ordinary": 0.5}
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once; inside a lambda, an expression would be computed again for every item."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _runs(items: Column) -> Column:
+    """An array cut into runs of ``_RUN`` items, so that work on each run costs the same however long the array is."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(_RUN))).otherwise(F.expr("cast(array() as array<int>)"))
+    return F.transform(starts, lambda at: F.slice(items, at, _RUN))
+
+
+def _ends(lengths: Column) -> Column:
+    """Running totals of an array."""
+    none = F.expr("cast(array() as array<int>)")
+    start = F.struct(F.lit(0).alias("at"), none.alias("ends"))
+
+    def step(state: Column, n: Column) -> Column:
+        end = state["at"] + n
+        return F.struct(end.alias("at"), F.concat(state["ends"], F.array(end)).alias("ends"))
+
+    return F.aggregate(lengths, start, step, lambda s: s["ends"])
+
+
 def _spans(text: Column, pattern: str, found: Column, kept: Column) -> Column:
-    """Start and end of each match in code points. ``found`` holds all matches, ``kept`` says which ones count."""
+    """Start and end of each match in code points. ``found`` holds all matches, ``kept`` says which ones count.
+
+    A match ends where the lengths of all matches and of the text between them add up to. They are added up run by run,
+    as an array that grows by one item at a time is copied each time.
+    """
     between = F.split(text, pattern, -1)
-    matches = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("before"), found.alias("match"), kept.alias("kept"))
+    matches = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct((F.length(b) + F.length(m)).alias("step"), F.length(m).alias("length")))
+
+    def placed(run: Column, at: Column) -> Column:
+        return F.zip_with(run["ends"], run["lengths"], lambda end, n: F.struct((at + end - n).alias("start"), (at + end).alias("end")))
+
+    def joined(runs: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), _ends(F.transform(runs, lambda run: F.element_at(run["ends"], -1))))
+        return F.flatten(F.zip_with(runs, F.slice(before, 1, F.size(runs)), placed))
+
+    added = _once(matches, lambda m: F.transform(_runs(m), lambda run: F.struct(_ends(run["step"]).alias("ends"), run["length"].alias("lengths"))))
+    marked = F.filter(F.zip_with(_once(added, joined), kept, lambda s, k: F.struct(s.alias("span"), k.alias("kept"))), lambda m: m["kept"])
+    return F.when(F.size(found) > 0, F.transform(marked, lambda m: m["span"])).otherwise(F.expr("cast(array() as array<struct<start:int,end:int>>)"))
+
+
+def _free(spans: Column, fixed: Column) -> Column:
+    """The spans that overlap none of the fixed ones. Spans come by start; runs of both are compared before their items."""
+
+    def bounded(spans: Column) -> Column:
+        return F.transform(_runs(spans), lambda r: F.struct(F.array_min(r["start"]).alias("start"), F.array_max(r["end"]).alias("end"), r.alias("run")))
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["before"])
-        end = start + F.length(m["match"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(m["kept"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def apart(run: Column, runs: Column) -> Column:
+        near = F.flatten(F.transform(F.filter(runs, lambda b: meets(run, b)), lambda b: b["run"]))
+        return _once(near, lambda near: F.filter(run["run"], lambda s: ~F.exists(near, lambda f: meets(s, f))))
 
-    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    return F.when(F.size(found) > 0, F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])).otherwise(none)
+    held = _once(_once(F.sort_array(fixed), bounded), lambda runs: F.flatten(F.transform(bounded(spans), lambda run: apart(run, runs))))
+    return F.when((F.size(spans) > 0) & (F.size(fixed) > 0), held).otherwise(spans)
 
 
 def _all(text: Column, pattern: str, group: int = 0) -> Column:
@@ -107,8 +156,8 @@ def training_tokens(marked: DataFrame) -> DataFrame:
     held = F.size("assign") + F.size("access") + F.size("hex") > 0
     sizes = {r["held"]: r["n"] for r in marked.groupBy(held.alias("held")).agg(F.count(F.lit(1)).alias("n")).collect()}
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("training"), "doc_id"), 11) * F.lit(2.0**-53)
-    secret = F.concat(*[F.transform(kind, lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])) for kind in KINDS[:3]])
-    value = F.transform(secret, lambda s: F.regexp_replace(s, r"""^.*[:=]\x20*["']?""", ""))
+    text = F.col("text")
+    value = F.concat(F.filter(_all(text, ASSIGNMENT, 2), lambda v: F.length(v) >= MIN_VALUE), _all(text, ACCESS_KEY), _all(text, HEXADECIMAL))
     random = marked.where(held & (draw < TRAINING_TEXTS / max(sizes.get(True, 0), 1))).select(F.explode(value).alias("token"), F.lit(True).alias("random"))
     ordinary = marked.where(~held & (draw < TRAINING_TEXTS / max(sizes.get(False, 0), 1))).select(F.explode(_all(F.col("text"), IDENTIFIER)).alias("token"), F.lit(False).alias("random"))
     return random.unionByName(ordinary)
@@ -132,9 +181,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     tokens = marked.withColumn("tokens", _all(F.col("text"), RANDOM_TOKEN)).withColumn("ratios", F.when(F.size("tokens") > 0, table))
     judged = tokens.withColumn("judged", F.transform("tokens", random))
     spans = judged.withColumn("random", _spans(F.col("text"), RANDOM_TOKEN, F.col("tokens"), F.col("judged")))
-    fixed = F.concat("assign", "access", "hex")
-    free = F.filter("random", lambda r: ~F.exists(fixed, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return spans.select("doc_id", "assign", "access", "hex", free.alias("random"))
+    return spans.select("doc_id", "assign", "access", "hex", _free(F.col("random"), F.concat("assign", "access", "hex")).alias("random"))
 
 
 def listed(*kinds: str) -> Column:

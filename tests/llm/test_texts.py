@@ -207,6 +207,21 @@ def test_secrets_equal_plain_regular_expressions(spark):
     assert [tuple(s) for s in found[63]["random"]] == [(5, 45)] and not found[64]["random"]
 
 
+def test_a_text_with_very_many_secrets(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "PRIOR_ODDS", 1e9)  # every long token counts as random
+    rng = random.Random(8)
+    draw = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n))
+    # Made-up credentials; every other one is held by no pattern.
+    parts = [f"token={draw(24)}" if n % 2 else draw(32) for n in range(100_000)]
+    docs = spark.createDataFrame([(1, " ".join(parts)), (2, "some ordinary words here " * 50), (3, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in secret_scan.secrets(docs).collect()}
+    ends = np.cumsum([len(p) + 1 for p in parts]) - 1
+    spans = [(int(end) - len(p), int(end)) for p, end in zip(parts, ends)]
+    assert [tuple(s) for s in found[1]["assign"]] == spans[1::2]
+    assert [tuple(s) for s in found[1]["random"]] == spans[::2]
+    assert not found[2]["random"] and not found[3]["assign"]
+
+
 def test_tokens_do_not_depend_on_where_scanning_stops(monkeypatch):
     texts = pa.array(["Some words, here", None, "", "some WORDS"] * 50)
     whole, bounds = tokens.token_hashes(texts)
