@@ -16,6 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -36,6 +37,10 @@ MIN_ANSWER = 0.8
 # Half of an item made of frequent words turns up in any long text, so with the answer it has to lie in a stretch of at
 # most this many times the item's length.
 MAX_STRETCH = 1.5
+# Some words of a shorter item turn up in order by chance, so all of its words have to stand in a row.
+SHORT_ITEM = 10
+# Items that a task holds; a larger benchmark is searched for in several passes over the documents.
+_PASS_ITEMS = 20_000
 # Items counted at a time, and bytes of text.
 _GROUP_ITEMS = 256
 _TEXT_BYTES = 4 << 20
@@ -118,7 +123,7 @@ def grouped(items: list[Item], terms: np.ndarray) -> list[Group]:
                 words = np.searchsorted(terms, np.array([w for i in part for w in i.words], np.uint64))
                 cells, counts = np.unique(words * len(part) + np.repeat(np.arange(len(part)), [len(i.words) for i in part]), return_counts=True)
                 begins = np.searchsorted(cells, np.arange(len(terms) + 1) * len(part))
-                least = np.array([math.ceil(share * len(i.words)) for i in part])
+                least = np.array([math.ceil(share * len(i.words)) if len(i.words) >= SHORT_ITEM else len(i.words) for i in part])
                 groups.append(Group(part, strides, answered, least, begins, cells % len(part), counts))
     return groups
 
@@ -181,6 +186,21 @@ def answered(item: Item, text: list[int]) -> bool:
     return False
 
 
+def in_a_row(item: list[int], text: list[int]) -> bool:
+    """Whether the text holds all words of the item one after another."""
+    return any(text[at : at + len(item)] == item for at, word in enumerate(text) if word == item[0])
+
+
+def holds(group: Group, n: int, text: list[int], common: int) -> bool:
+    """Whether a place whose common subsequence with the group's item ``n`` has this length holds the item."""
+    item = group.items[n]
+    if common < group.least[n]:
+        return False
+    if len(item.words) < SHORT_ITEM:
+        return in_a_row(item.words, text)
+    return not group.answered or answered(item, text)
+
+
 def _cosine(a: list[int], b: list[int]) -> float:
     a, b = Counter(a), Counter(b)
     return sum(n * b[w] for w, n in a.items()) / (math.hypot(*a.values()) * math.hypot(*b.values()))
@@ -207,7 +227,7 @@ def _leaks(items: list[Item]):
                 start = bounds[row] + (place - firsts[row]) * STRIDE
                 text = hashes[start : min(bounds[row + 1], start + group.strides * STRIDE)].tolist()
                 common = common_subsequence(item.words, text)
-                if common >= group.least[n] and (not group.answered or answered(item, text)):
+                if holds(group, n, text, common):
                     found = (common / len(item.words), len(item.answer.intersection(text)) / len(item.answer), _cosine(item.words, text))
                     best[row, item.id] = max(best.get((row, item.id), found), found)
             rows = [{"doc_id": ids[row], "item_id": item, "overlap": o, "answer": a, "cosine": c} for (row, item), (o, a, c) in best.items()]
@@ -221,15 +241,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id) of documents and the benchmark items they hold, with the evidence.
 
     ``overlap`` is the share of the item's words in a common subsequence, ``answer`` the share of its answer found next to
-    it, ``cosine`` the similarity of the word counts of both. Case, punctuation and white space don't matter. NULL and empty texts hold
-    nothing, on either side; rows that repeat a doc_id are judged one by one.
+    it, ``cosine`` the similarity of the word counts of both. Case, punctuation and white space don't matter. Items of fewer
+    than ``SHORT_ITEM`` words are found only where all their words stand in a row. NULL and empty texts hold nothing, on
+    either side; rows that repeat a doc_id are judged one by one.
     """
     text_batches(docs.sparkSession)
     items = read_items(benchmark)
     result = "doc_id long, item_id long, overlap double, answer double, cosine double"
     if not items:
         return docs.sparkSession.createDataFrame([], result)
-    return docs.select("doc_id", "text").mapInArrow(_leaks(items), result)
+    texts = docs.select("doc_id", "text")
+    passes = [texts.mapInArrow(_leaks(items[at : at + _PASS_ITEMS]), result) for at in range(0, len(items), _PASS_ITEMS)]
+    return reduce(DataFrame.unionByName, passes)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
