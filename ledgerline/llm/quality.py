@@ -22,7 +22,8 @@ from ledgerline.llm.tokens import WORDS_AND_MARKS, mixed, token_hashes
 BUCKETS = 1 << 12
 # Labelled good documents that the target model is counted from, about this many, chosen by a hash of their ids.
 TARGET_DOCUMENTS = 20_000
-# A text speaks with the weight of so many n-grams at most, or small drifts would add up to certainty over a long one.
+# Every text is weighed as if so many n-grams that speak for neither model came with it: a short text says little, and
+# small drifts don't add up to certainty over a long one.
 EVIDENCE = 100
 _SMOOTHING = 1.0
 # A word right after itself is the same event whatever the word, so that repetition shows.
@@ -86,7 +87,7 @@ def log_weight(ratios: np.ndarray):
         buckets, bounds = ngram_buckets(texts)
         total = np.concatenate(([0.0], np.cumsum(ratios[buckets])))
         count = np.diff(bounds)
-        weights = (total[bounds[1:]] - total[bounds[:-1]]) * EVIDENCE / np.maximum(count, EVIDENCE)
+        weights = (total[bounds[1:]] - total[bounds[:-1]]) * EVIDENCE / (count + EVIDENCE)
         return pa.array(np.round(weights, 6), mask=count == 0)
 
     return weigh

@@ -106,6 +106,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_only_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_PASS_ITEMS", 2)
+    items = [(1, "What is it?"), (2, "Name the largest moon."), (3, "Yes"), (4, words(3, 40))]
+    texts = ["what was said is that it rained", "He asked: what is it, then?", "name of the largest of all, the moon", "", words(3, 40), f"{words(9, 70)} name the LARGEST moon"]
+    found = decontamination.leaks(documents(spark, [(n, t, "a") for n, t in enumerate(texts)]), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (4, 4), (5, 2)}
+
+
 def test_copies_are_found_among_thousands_of_items(spark):
     rng = random.Random(6)
     items = [(n, " ".join(f"term{rng.randrange(50_000)}" for _ in range(40))) for n in range(2500)]
