@@ -1,7 +1,7 @@
 """Distinct GCP charges behind repeated exports: what the keep-latest rule loses, and what late ones will still add.
 
 The export delivers a charge again with a later export time and all else equal, so a key's rows are a bag of charges with a
-number of deliveries each. Everything here starts from that bag: one aggregate that combines repeats on each map task.
+number of deliveries each. Everything here starts from that bag.
 """
 
 from __future__ import annotations
@@ -19,59 +19,87 @@ from ledgerline.functions.tags import GCP_LABEL_KEY, map_tag
 DEFAULT_CLOSE = dt.date(2026, 3, 1)
 
 
-def distinct_charges(export: DataFrame) -> DataFrame:
-    """Export rows that differ in nothing but the time of export, as one charge with its deliveries and their first and last time."""
-    same = [c for c in export.columns if c != "export_time"]
-    return export.groupBy(*same).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min("export_time").alias("first_export"),
-        F.max("export_time").alias("last_export"),
-    )
+KEY = ["usage_date", "resource_name", "service_description"]
 
 
 def _key() -> list[Column]:
     """The columns by which the keep-latest rule takes rows for exports of the same charge."""
-    return [
-        usage_date(F.col("usage_start_time")).alias("usage_date"),
-        F.col("resource.name").alias("resource_name"),
-        F.col("service.description").alias("service_description"),
-    ]
+    values = usage_date(F.col("usage_start_time")), F.col("resource.name"), F.col("service.description")
+    return [value.alias(name) for name, value in zip(KEY, values, strict=True)]
 
 
-def discarded_by_key(charges: DataFrame) -> DataFrame:
-    """Per key of the keep-latest rule that discards rows: repeated exports, and charges that are lost, with their cost."""
-    delivered = (F.col("cost") * F.col("deliveries")).cast(RAW_SUM)
-    keys = charges.groupBy(*_key()).agg(
-        F.sum("deliveries").alias("landed_rows"),
-        F.count(F.lit(1)).alias("charges"),
-        sum_raw(delivered).alias("delivered_cost"),
-        sum_raw("cost").alias("charged_cost"),
-        F.max(F.struct("last_export", "cost"))["cost"].alias("kept_cost"),
+def distinct_charges(export: DataFrame) -> DataFrame:
+    """Export rows that differ in nothing but the time of export, as one charge with its deliveries and their first and last time.
+
+    Rows are wide, so they move once, to the task of their key, and are sorted there. A key is at most one day of one service.
+    """
+    same = [c for c in export.columns if c != "export_time"]
+    charge = Window.partitionBy(*KEY, *same).orderBy(F.desc("export_time"))
+    deliveries = charge.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        export.select("*", *_key())
+        .repartition(*KEY)
+        .select(
+            "*",
+            F.row_number().over(charge).alias("nth_latest"),
+            F.count(F.lit(1)).over(deliveries).alias("deliveries"),
+            F.min("export_time").over(deliveries).alias("first_export"),
+        )
+        .where("nth_latest = 1")
+        .select(*same, *KEY, "deliveries", "first_export", F.col("export_time").alias("last_export"))
+    )
+
+
+def with_key_report(charges: DataFrame) -> DataFrame:
+    """Charges with a ``report`` on their key, a struct, at the one charge that the keep-latest rule keeps; NULL at lost charges.
+
+    ``charges`` must carry a ``charge`` number. Straight after ``distinct_charges``, they are in place and in order already.
+    """
+    key = Window.partitionBy(*KEY)
+    preference = F.struct(
+        "last_export", "cost", F.col("project.id"), F.col("sku.description"), credit_sum(F.col("credits")),
+        map_tag(first_label_value(F.col("labels"), GCP_LABEL_KEY)), "charge",
     )
-    return keys.where("landed_rows > 1").select(
-        "usage_date",
-        "resource_name",
-        "service_description",
+    delivered = (F.col("cost") * F.col("deliveries")).cast(RAW_SUM)
+    totals = {
+        "kept": F.max(preference).over(key)["charge"],
+        "landed_rows": F.sum("deliveries").over(key),
+        "charges": F.count(F.lit(1)).over(key),
+        "delivered_cost": F.sum(delivered).over(key).cast(RAW_SUM),
+        "charged_cost": F.sum("cost").over(key).cast(RAW_SUM),
+    }
+    report = F.struct(
+        *KEY,
         "landed_rows",
         "charges",
         (F.col("landed_rows") - F.col("charges")).alias("repeated_rows"),
         (F.col("delivered_cost") - F.col("charged_cost")).cast(RAW_SUM).alias("repeated_cost"),
         (F.col("charges") - 1).alias("lost_charges"),
-        (F.col("charged_cost") - F.col("kept_cost")).cast(RAW_SUM).alias("lost_cost"),
+        (F.col("charged_cost") - F.col("cost")).cast(RAW_SUM).alias("lost_cost"),
+    )
+    return charges.select("*", *(c.alias(name) for name, c in totals.items())).select(
+        *(c for c in charges.columns if c not in (*KEY, "charge", "first_export")), F.when(F.col("kept") == F.col("charge"), report).alias("report")
     )
 
 
-def lost_charges(charges: DataFrame) -> DataFrame:
-    """The charges of which the keep-latest rule keeps no row, in the export's columns, for review.
+def reports(reported: DataFrame) -> DataFrame:
+    """From ``with_key_report``: the reports of the keys that discard rows."""
+    return reported.where("report.landed_rows > 1").select("report.*")
 
-    ``charges`` must carry a written ``charge`` number. One kept number per key is looked up, so hot keys stay spread.
-    """
-    preference = F.struct(
-        "last_export", "cost", F.col("project.id"), F.col("sku.description"), credit_sum(F.col("credits")),
-        map_tag(first_label_value(F.col("labels"), GCP_LABEL_KEY)), "charge",
-    )
-    kept = charges.groupBy(*_key()).agg(F.max(preference)["charge"].alias("charge")).select("charge")
-    return charges.join(kept, "charge", "left_anti").drop("charge", "first_export").withColumnRenamed("last_export", "export_time")
+
+def without_kept(reported: DataFrame) -> DataFrame:
+    """From ``with_key_report``: the lost charges, in the export's columns."""
+    return reported.where("report IS NULL").drop("report").withColumnRenamed("last_export", "export_time")
+
+
+def discarded_by_key(charges: DataFrame) -> DataFrame:
+    """Per key of the keep-latest rule that discards rows: repeated exports, and charges that are lost, with their cost."""
+    return reports(with_key_report(charges))
+
+
+def lost_charges(charges: DataFrame) -> DataFrame:
+    """The charges of which the keep-latest rule keeps no row, in the export's columns, for review."""
+    return without_kept(with_key_report(charges))
 
 
 def accrue_late_cost(charges: DataFrame, close: str | dt.date = DEFAULT_CLOSE) -> DataFrame:

@@ -49,6 +49,21 @@ def test_repeated_exports_are_told_from_lost_charges(spark):
     assert sorted((r["cost"], r["project"]["id"]) for r in review.collect()) == [(3, "p"), (4, "p")]
 
 
+def plan_of(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_wide_export_rows_move_once(spark, work_dir, capsys):
+    """Deliveries, kept charges and reports all come from one exchange, without a join or a table of whole rows in memory."""
+    export(spark, [("vm", 0, "1", 0, "p")]).write.parquet(f"{work_dir}/export")
+    found = charges.distinct_charges(tables.read_table(spark, f"{work_dir}/export", tables.GCP_EXPORT)).withColumn("charge", F.monotonically_increasing_id())
+    for result in (charges.lost_charges(found), charges.discarded_by_key(found)):
+        plan = plan_of(result, capsys)
+        assert (plan.count("Exchange"), plan.count("Join"), plan.count("Aggregate(")) == (1, 0, 0)
+
+
 def test_late_cost_is_expected_as_it_grew_before(spark):
     """Every day bills 8 at once and 2 three days later, so the last days are expected to reach 10."""
     rows = [(f"vm{d}", d, cost, d + late, "p") for d in range(20) for cost, late in (("8", 0), ("2", 3))]
