@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.money import MONEY
 
@@ -38,3 +39,25 @@ def all_credit_sum(credits: Column, dtype) -> Column:
 def first_label_value(labels: Column, key: str) -> Column:
     """The value of the first label, in array order, whose key equals ``key`` exactly; NULL when there is none."""
     return F.get(F.filter(labels, lambda item: item["key"] == F.lit(key)), 0)["value"]
+
+
+def exact_text(c: Column, dtype: T.DataType) -> Column:
+    """Text that two values of a type share only if they are equal; NULL equals NULL and differs from anything empty."""
+    if isinstance(dtype, T.StructType):
+        text = F.concat(F.lit("("), *(exact_text(c[f.name], f.dataType) for f in dtype.fields))
+    elif isinstance(dtype, T.ArrayType):
+        text = F.concat(F.size(c).cast("string"), F.lit(":"), F.array_join(F.transform(c, lambda item: exact_text(item, dtype.elementType)), ""))
+    elif isinstance(dtype, T.StringType):
+        text = F.concat(F.octet_length(c).cast("string"), F.lit(":"), c)
+    elif isinstance(dtype, T.TimestampType):
+        text = F.concat(F.unix_micros(c).cast("string"), F.lit(";"))
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        text = F.concat((c + F.lit(0.0)).cast("string"), F.lit(";"))  # -0.0 equals 0.0
+    else:
+        text = F.concat(c.cast("string"), F.lit(";"))
+    return F.when(c.isNull(), F.lit("n")).otherwise(text)
+
+
+def digest(c: Column, dtype: T.DataType) -> Column:
+    """SHA-256 of a value's exact text, as 32 bytes: a short stand-in for comparing wide values."""
+    return F.unhex(F.sha2(exact_text(c, dtype), 256))

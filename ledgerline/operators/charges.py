@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, usage_date
 from ledgerline.functions.money import RAW_SUM, sum_raw
-from ledgerline.functions.nested import credit_sum, first_label_value
+from ledgerline.functions.nested import credit_sum, digest, first_label_value
 from ledgerline.functions.tags import GCP_LABEL_KEY, map_tag
 
 DEFAULT_CLOSE = dt.date(2026, 3, 1)
@@ -102,6 +102,16 @@ def lost_charges(charges: DataFrame) -> DataFrame:
     return without_kept(with_key_report(charges))
 
 
+def first_deliveries(export: DataFrame) -> DataFrame:
+    """Usage time, currency, cost and first export of each distinct charge.
+
+    Rows are compared by a digest of all that makes them equal, so tasks hold and exchange short rows however wide the export is.
+    """
+    same = F.struct(*(c for c in export.columns if c != "export_time"))
+    charge = digest(same, export.drop("export_time").schema).alias("charge")
+    return export.groupBy(charge, "usage_start_time", "currency", "cost").agg(F.min("export_time").alias("first_export")).drop("charge")
+
+
 def accrue_late_cost(charges: DataFrame, close: str | dt.date = DEFAULT_CLOSE) -> DataFrame:
     """Per usage day and currency before ``close``: the cost delivered so far and what it is expected to grow to.
 

@@ -64,6 +64,26 @@ def test_wide_export_rows_move_once(spark, work_dir, capsys):
         assert (plan.count("Exchange"), plan.count("Join"), plan.count("Aggregate(")) == (1, 0, 0)
 
 
+def test_first_deliveries_tell_apart_what_distinct_rows_do(spark, capsys):
+    """Rows made up to look alike: NULL or empty, texts that join to the same, both zeros, no number."""
+    base = export(spark, [("vm", 0, "1", 0, "p")]).first().asDict()
+    changes = [
+        {}, {"credits": None}, {"credits": [None]}, {"credits": [(None, None, None)]}, {"credits": [("n", Decimal(1), "")]}, {"credits": [("n", Decimal(1), None)]},
+        {"labels": []}, {"labels": [("ab", "c")]}, {"labels": [("a", "bc")]}, {"labels": [("a", "b"), ("c", "d")]}, {"labels": [("c", "d"), ("a", "b")]},
+        {"sku": None}, {"sku": (None, None)}, {"sku": ("", None)}, {"sku": (None, "")}, {"sku": ("n", "n")}, {"invoice": ("\u00e9",)}, {"invoice": ("e\u0301",)},
+        {"usage": (0.0, "h")}, {"usage": (-0.0, "h")}, {"usage": (float("nan"), "h")}, {"usage": (None, "h")}, {"cost_type": None}, {"cost_type": "Regular"},
+        {"usage_end_time": base["usage_end_time"] + dt.timedelta(microseconds=1)}, {"cost": Decimal("1.000001")},
+    ]
+    late = base["export_time"] + dt.timedelta(days=1)
+    rows = [tuple((base | change | {"export_time": came})[name] for name in tables.GCP_EXPORT.fieldNames()) for change in changes for came in (late, base["export_time"])]
+    df = spark.createDataFrame(rows, tables.GCP_EXPORT)
+    first = charges.first_deliveries(df)
+    assert {r["first_export"] for r in first.collect()} == {base["export_time"]}
+    assert first.count() == charges.distinct_charges(df).count() == df.drop("export_time").distinct().count() == len(changes) - 1
+    held = [line for line in plan_of(charges.accrue_late_cost(first), capsys).splitlines() if "Aggregate(" in line]
+    assert held and not any(wide in line.split("functions=")[0] for line in held for wide in ("labels", "credits", "resource", "sku"))
+
+
 def test_late_cost_is_expected_as_it_grew_before(spark):
     """Every day bills 8 at once and 2 three days later, so the last days are expected to reach 10."""
     rows = [(f"vm{d}", d, cost, d + late, "p") for d in range(20) for cost, late in (("8", 0), ("2", 3))]
